@@ -50,13 +50,15 @@ def hot_keys(df: DataFrame, key: str, threshold: int) -> dict[str, int]:
 DEFAULT_SKEW_THRESHOLD = 1_000_000
 
 
-def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, salt_seed: str,
-                         condition: Column | None = None, threshold: int = DEFAULT_SKEW_THRESHOLD) -> DataFrame:
+def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                         salt_seed: str | list[str] | None = None, condition: Column | None = None,
+                         threshold: int = DEFAULT_SKEW_THRESHOLD) -> DataFrame:
     """``left LEFT JOIN right ON left_key = right_key [AND condition]``, with hot
     left keys split over several tasks.
 
     Keys with more than ``threshold`` left rows get ``ceil(rows / threshold)``
-    salts: left rows are spread by a hash of ``salt_seed`` and the (few) right
+    salts: left rows are spread by a hash of ``salt_seed`` columns (default: all
+    left columns, so the salt is deterministic on recomputation) and the right
     rows of those keys are copied once per salt. Other keys join unsalted.
     ``right`` columns must not clash with ``left`` columns.
     """
@@ -67,7 +69,8 @@ def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str, right
     salts = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
     n_left = F.coalesce(F.element_at(salts, F.col(left_key)), F.lit(1))
     n_right = F.coalesce(F.element_at(salts, F.col(right_key)), F.lit(1))
-    lhs = left.withColumn("__salt", F.pmod(F.xxhash64(F.col(salt_seed)), n_left.cast("long")).cast("int"))
+    seed = [salt_seed] if isinstance(salt_seed, str) else (salt_seed or left.columns)
+    lhs = left.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in seed]), n_left.cast("long")).cast("int"))
     rhs = right.withColumn("__rsalt", F.explode(F.sequence(F.lit(0), n_right - 1)))
     cond = (F.col(left_key) == F.col(right_key)) & (F.col("__salt") == F.col("__rsalt"))
     joined = lhs.join(rhs, cond if condition is None else cond & condition, "left")

@@ -15,6 +15,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    # Day-partitioned tables hold about a thousand folders; list them on the
+    # driver instead of launching a listing job per read.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
 }
 
 
@@ -31,6 +34,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tarma
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
