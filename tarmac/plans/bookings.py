@@ -47,3 +47,26 @@ def bookings_changed_since(spark: SparkSession, data_dir: str, cutoff: dt.dateti
 def booking_sync_cutoff(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """Newest booking capture time (load time for NULL) minus the lookback."""
     return sync_cutoff(stage_booking(spark, data_dir, run), SYNC_LOOKBACK_MINUTES)
+
+
+# ---- reference SQL (DuckDB) -------------------------------------------------------------
+
+def _newest_booking_sql(where: str, keep: str) -> str:
+    from tarmac.plans.staging import STAGED_TABLE_SQL
+
+    cols = ["booking_id", "passenger_id", "booking_date", "booking_status", "total_amount", "currency",
+            "booking_channel", "created_at", "_fivetran_deleted", "_fivetran_synced", "_dbt_loaded_at"]
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in cols)
+    return (f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY booking_id ORDER BY "
+            f"coalesce(_fivetran_synced, _dbt_loaded_at) DESC, {ties}) AS rn "
+            f"FROM ({STAGED_TABLE_SQL['booking']}) {where}) WHERE rn = 1 {keep}")
+
+
+LATEST_BOOKING_STATE_SQL = _newest_booking_sql("WHERE NOT _fivetran_deleted", "")
+CURRENT_BOOKINGS_SQL = _newest_booking_sql("", "AND NOT _fivetran_deleted")
+BOOKING_SYNC_CUTOFF_SQL = (
+    "SELECT max(coalesce(_fivetran_synced, TIMESTAMP '2026-07-01 00:00:00')) - INTERVAL 30 MINUTE AS last_source_sync "
+    "FROM booking")
+BOOKINGS_CHANGED_SINCE_SQL = (
+    "SELECT booking_id, booking_status, _fivetran_deleted, _fivetran_synced FROM booking "
+    "WHERE coalesce(_fivetran_synced, TIMESTAMP '2026-07-01 00:00:00') > TIMESTAMP '2025-12-01 00:00:00'")

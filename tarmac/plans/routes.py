@@ -218,3 +218,55 @@ def curation_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT
 def dim_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """Route dimension keyed by the hashed city pair."""
     return route_dimension(curation_route(spark, data_dir, run))
+
+
+# ---- reference SQL (DuckDB): plain distinct aggregates over live legs ---------------------
+
+def _route_sql() -> str:
+    from tarmac.plans.staging import LIVE_SEGMENTS_SQL
+
+    season = "count(DISTINCT CASE WHEN month(departure_date) IN ({m}) THEN segment_id END)"
+    return (
+        "SELECT departure_city, arrival_city, count(DISTINCT segment_id) AS segment_count, "
+        f"{season.format(m='12, 1, 2')} AS winter_flight_count, {season.format(m='3, 4, 5')} AS spring_flight_count, "
+        f"{season.format(m='6, 7, 8')} AS summer_flight_count, {season.format(m='9, 10, 11')} AS autumn_flight_count, "
+        "count(DISTINCT booking_id) AS total_booking_count, count(DISTINCT airline) AS airline_count, "
+        "count(DISTINCT flight_number) AS flight_number_count, avg(duration_minutes) AS avg_duration_minutes, "
+        "min(departure_date) AS first_service_date, max(departure_date) AS last_service_date "
+        f"FROM ({LIVE_SEGMENTS_SQL}) GROUP BY departure_city, arrival_city"
+    )
+
+
+ROUTE_MEASURES_SQL = _route_sql()
+ROUTE_TRAFFIC_COUNTS_SQL = (f"SELECT departure_city, arrival_city, segment_count, total_booking_count, airline_count, "
+                            f"flight_number_count FROM ({ROUTE_MEASURES_SQL})")
+ROUTE_SEASON_COUNTS_SQL = (f"SELECT departure_city, arrival_city, winter_flight_count, spring_flight_count, "
+                           f"summer_flight_count, autumn_flight_count FROM ({ROUTE_MEASURES_SQL})")
+ROUTE_SERVICE_STATS_SQL = (f"SELECT departure_city, arrival_city, avg_duration_minutes, first_service_date, "
+                           f"last_service_date FROM ({ROUTE_MEASURES_SQL})")
+_REGION_SQL = (
+    "CASE WHEN {c} IN ('New York', 'Los Angeles', 'Chicago', 'Miami', 'San Francisco', 'Seattle', 'Boston', 'Denver') "
+    "THEN 'North America' WHEN {c} IN ('London', 'Paris', 'Rome', 'Barcelona', 'Amsterdam', 'Berlin', 'Prague', "
+    "'Vienna') THEN 'Europe' WHEN {c} IN ('Tokyo', 'Singapore', 'Bangkok', 'Hong Kong', 'Seoul') THEN 'Asia' "
+    "WHEN {c} IN ('Sydney', 'Melbourne', 'Auckland') THEN 'Oceania' "
+    "WHEN {c} IN ('São Paulo', 'Buenos Aires', 'Mexico City') THEN 'Americas' ELSE 'Other' END"
+)
+_NULL_TOKEN_SQL = "'_dbt_utils_surrogate_key_null_'"
+DIM_ROUTE_SQL = (
+    "WITH m AS (" + ROUTE_MEASURES_SQL + "), r AS (SELECT *, "
+    f"{_REGION_SQL.format(c='departure_city')} AS departure_region, {_REGION_SQL.format(c='arrival_city')} AS arrival_region, "
+    "greatest(winter_flight_count, spring_flight_count, summer_flight_count, autumn_flight_count) AS top FROM m) "
+    f"SELECT md5(coalesce(departure_city, {_NULL_TOKEN_SQL}) || '-' || coalesce(arrival_city, {_NULL_TOKEN_SQL})) AS dw_route_id, "
+    "departure_city || '-' || arrival_city AS route_code, departure_city, arrival_city, departure_region, arrival_region, "
+    "segment_count, winter_flight_count, spring_flight_count, summer_flight_count, autumn_flight_count, "
+    "total_booking_count, airline_count, flight_number_count, avg_duration_minutes, first_service_date, last_service_date, "
+    "CASE WHEN departure_region = arrival_region THEN 'Domestic' ELSE 'International' END AS route_type, "
+    "CASE WHEN avg_duration_minutes <= 180 THEN 'Short Haul' WHEN avg_duration_minutes <= 420 THEN 'Medium Haul' "
+    "ELSE 'Long Haul' END AS distance_category, "
+    "row_number() OVER (ORDER BY total_booking_count DESC, departure_city ASC NULLS LAST, arrival_city ASC NULLS LAST) "
+    "AS popularity_rank, top * 5 > segment_count * 2 AS is_seasonal_route, "
+    "CASE WHEN winter_flight_count = top THEN 'Winter' WHEN spring_flight_count = top THEN 'Spring' "
+    "WHEN summer_flight_count = top THEN 'Summer' WHEN autumn_flight_count = top THEN 'Autumn' ELSE 'Year Round' END "
+    "AS peak_season, TIMESTAMP '2026-07-01 00:00:00' AS _dbt_created_at, TIMESTAMP '2026-07-01 00:00:00' AS _dbt_updated_at, "
+    "'run-1' AS _dbt_invocation_id FROM r"
+)

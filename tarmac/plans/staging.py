@@ -130,3 +130,45 @@ def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = ["RAW_TABLES", "stage", "staged", "live"]
+
+
+# ---- reference SQL (DuckDB) over the raw tables, used to test staging --------------------
+
+_SQL_DATE = ("CASE WHEN regexp_full_match(CAST({c} AS VARCHAR), '[0-9]{{4}}(-[0-9]{{2}}-[0-9]{{2}}|/[0-9]{{2}}/[0-9]{{2}})') "
+             "THEN CAST(try_strptime(replace(CAST({c} AS VARCHAR), '/', '-'), '%Y-%m-%d') AS DATE) END")
+_SQL_MONEY_TEXT = ("CASE WHEN regexp_full_match({c}, '\\s*-?[0-9]+(\\.[0-9]+)?\\s*') "
+                   "THEN CAST(round(CAST(trim({c}) AS DECIMAL(38,10)), 3) AS DECIMAL(18,3)) END")
+_SQL_MONEY_NUMBER = "CAST(round(CAST({c} AS DECIMAL(38,10)), 3) AS DECIMAL(18,3))"
+_SQL_INT_TEXT = ("CASE WHEN regexp_full_match({c}, '\\s*[-+]?[0-9]+(\\.[0-9]+)?\\s*') "
+                 "THEN CAST(round(CAST(trim({c}) AS DECIMAL(38,10)), 0) AS INTEGER) END")
+_SQL_TIME = ("CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}})?') "
+             "AND CAST(split_part({c}, ':', 1) AS INTEGER) <= 23 AND CAST(split_part({c}, ':', 2) AS INTEGER) <= 59 "
+             "AND CAST(coalesce(nullif(split_part({c}, ':', 3), ''), '0') AS INTEGER) <= 59 "
+             "THEN lpad(split_part({c}, ':', 1), 2, '0') || ':' || split_part({c}, ':', 2) || ':' "
+             "|| coalesce(nullif(split_part({c}, ':', 3), ''), '00') END")
+_SQL_LOADED = "TIMESTAMP '2026-07-01 00:00:00'"
+
+
+def _sql_column(raw: str, staged_name: str, staged_type: str, table: str) -> str:
+    if staged_type == "date":
+        expr = _SQL_DATE.format(c=raw)
+    elif staged_type == "decimal(18,3)":
+        expr = (_SQL_MONEY_NUMBER if table == "ticket" else _SQL_MONEY_TEXT).format(c=raw)
+    elif staged_type == "int" and (table, raw) == ("ticket_segment", "boarding_group"):
+        expr = _SQL_INT_TEXT.format(c=raw)
+    elif staged_type == "time":
+        expr = _SQL_TIME.format(c=raw)
+    else:
+        expr = raw
+    return f"{expr} AS {staged_name}"
+
+
+def staged_table_sql(table: str) -> str:
+    """DuckDB SELECT that stages one raw table as the staging jobs do."""
+    cols = [_sql_column(r, s, t, table) for r, s, t in RAW_COLUMNS[table]]
+    cols += ["_fivetran_deleted", "_fivetran_synced", f"{_SQL_LOADED} AS _dbt_loaded_at"]
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+STAGED_TABLE_SQL = {t: staged_table_sql(t) for t in RAW_COLUMNS}
+LIVE_SEGMENTS_SQL = f"SELECT * FROM ({STAGED_TABLE_SQL['segment']}) WHERE NOT _fivetran_deleted"
