@@ -61,7 +61,7 @@ def lenient_decimal(c: Column, dtype: DataType | None = None, scale: int = 3) ->
     rounded half away from zero to ``scale`` places; numbers are rounded alike."""
     target = DecimalType(18, scale)
     if not _is_text(dtype):
-        return F.round(c.try_cast(DecimalType(38, scale + 1)), scale).try_cast(target)
+        return F.round(c.try_cast(DecimalType(38, 12)), scale).try_cast(target)
     return _rounded_decimal(c.cast("string"), scale + 1, target, DECIMAL_TEXT)
 
 

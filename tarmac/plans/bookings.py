@@ -49,7 +49,7 @@ def booking_sync_cutoff(spark: SparkSession, data_dir: str, run: RunContext = DE
     return sync_cutoff(stage_booking(spark, data_dir, run), SYNC_LOOKBACK_MINUTES)
 
 
-# ---- reference SQL (DuckDB) -------------------------------------------------------------
+# ---- independent SQL (DuckDB) that tests compare with -------------------------------------------------------------
 
 def _newest_booking_sql(where: str, keep: str) -> str:
     from tarmac.plans.staging import STAGED_TABLE_SQL

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.functions import derive
 from tarmac.functions.keys import surrogate_key
+from tarmac.operators.changes import drop_soft_deleted
 from tarmac.operators.joins import left_join_spreading_nulls
 from tarmac.plans.bookings import latest_bookings
 from tarmac.plans.staging import live, staged
@@ -65,8 +66,8 @@ class FactInputs:
     def from_staged(cls, booking: DataFrame, ticket: DataFrame, ticket_segment: DataFrame,
                     segment: DataFrame, ticket_passenger: DataFrame) -> "FactInputs":
         """Soft deletes dropped everywhere; bookings reduced to their newest live row."""
-        drop = lambda df: df.where(~F.col("_fivetran_deleted"))
-        return cls(latest_bookings(booking), drop(ticket), drop(ticket_segment), drop(segment), drop(ticket_passenger))
+        return cls(latest_bookings(booking), drop_soft_deleted(ticket), drop_soft_deleted(ticket_segment),
+                   drop_soft_deleted(segment), drop_soft_deleted(ticket_passenger))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> "FactInputs":
@@ -231,7 +232,7 @@ def confirmed_booking_passenger_counts(spark: SparkSession, data_dir: str, run:
         "booking_id", "booking_date", F.coalesce("passenger_count", F.lit(0)).cast("long").alias("passenger_count"))
 
 
-# ---- reference SQL (DuckDB): the fact as a literal five-way join with window counts -------
+# ---- independent SQL (DuckDB) that tests compare with: the fact as a literal five-way join with window counts -------
 
 def _fact_sql() -> str:
     from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL

@@ -220,7 +220,7 @@ def dim_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN)
     return route_dimension(curation_route(spark, data_dir, run))
 
 
-# ---- reference SQL (DuckDB): plain distinct aggregates over live legs ---------------------
+# ---- independent SQL (DuckDB) that tests compare with: plain distinct aggregates over live legs ---------------------
 
 def _route_sql() -> str:
     from tarmac.plans.staging import LIVE_SEGMENTS_SQL

@@ -120,8 +120,8 @@ def cast_failures(raw: DataFrame, table: str, columns: list[str]) -> DataFrame:
     )
 
 
-def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine report: raw values staging could not type, with their row counts."""
+def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw values staging could not type, per table, column and value, with row counts."""
     parts = [cast_failures(read_raw(spark, data_dir, t), t, cols) for t, cols in PARSED_COLUMNS.items()]
     out = parts[0]
     for p in parts[1:]:
@@ -129,10 +129,22 @@ def staging_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def staging_cast_failures(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Quarantine report: the failing raw values are written to ``quarantine``
+    (default: a new folder under the session's storage root) and read back."""
+    from tarmac.session import fresh_location
+    from tarmac.sources.sinks import read_table, write_table
+
+    report = cast_failure_report(spark, data_dir)
+    path = quarantine or fresh_location(spark, "staging_quarantine")
+    write_table(report, path)
+    return read_table(spark, path, report.schema)
+
+
 __all__ = ["RAW_TABLES", "stage", "staged", "live"]
 
 
-# ---- reference SQL (DuckDB) over the raw tables, used to test staging --------------------
+# ---- independent SQL (DuckDB) that tests compare with over the raw tables, used to test staging --------------------
 
 _SQL_DATE = ("CASE WHEN regexp_full_match(CAST({c} AS VARCHAR), '[0-9]{{4}}(-[0-9]{{2}}-[0-9]{{2}}|/[0-9]{{2}}/[0-9]{{2}})') "
              "THEN CAST(try_strptime(replace(CAST({c} AS VARCHAR), '/', '-'), '%Y-%m-%d') AS DATE) END")

@@ -23,6 +23,11 @@ from tarmac.sources.sinks import read_table, rewrite_partitions
 KEY = "passenger_id"
 
 
+def _deciding_rows(rows: DataFrame) -> DataFrame:
+    """The row that counts per (passenger, capture time): the greatest in column order."""
+    return latest_per_key(rows, [KEY, SYNCED], order=F.col(SYNCED))
+
+
 class PassengerHistoryStore:
     def __init__(self, spark: SparkSession, path: str, staged_schema: StructType, buckets: int = 64):
         self.log = BucketedTable(spark, path + "/log", staged_schema, KEY, buckets)
@@ -32,8 +37,7 @@ class PassengerHistoryStore:
     def apply(self, batch: DataFrame) -> None:
         """Merge one micro-batch; safe to replay."""
         rows = batch.where(F.col(SYNCED).isNotNull() & F.col(DELETED).isNotNull())
-        deciding = lambda df: latest_per_key(df, [KEY, SYNCED], order=F.col(SYNCED))
-        self.log.merge(deciding(rows), deciding)
+        self.log.merge(_deciding_rows(rows), _deciding_rows)
         touched = [r[0] for r in with_bucket(rows, KEY, self.log.buckets).select(BUCKET).distinct().collect()]
         if not touched:
             return

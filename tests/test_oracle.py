@@ -32,6 +32,6 @@ CASES = [
     "bookings_changed_since", "route_traffic_counts", "route_season_counts", "route_service_stats", "dim_route",
     "curate_ticket_segments", "fct_booking"])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, data_root, which, job, sql):
+def test_matches_independent_sql(spark, data_root, which, job, sql):
     data_dir = f"{data_root}/sf0.001" if which == "small" else f"{data_root}/odd"
     assert_same_rows(job(spark, data_dir), duck_rows(data_dir, sql))
