@@ -234,7 +234,8 @@ def confirmed_booking_passenger_counts(spark: SparkSession, data_dir: str, run:
 
 # ---- independent SQL (DuckDB) that tests compare with: the fact as a literal five-way join with window counts -------
 
-def _fact_sql() -> str:
+def _fact_ctes() -> str:
+    """CTEs ``bk``, ``tk``, ``ts``, ``sg``, ``tp``, ``base`` (the join) and ``f`` (the fact)."""
     from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL
     from tarmac.plans.staging import STAGED_TABLE_SQL
 
@@ -252,7 +253,7 @@ def _fact_sql() -> str:
         "sg.departure_time, sg.arrival_date, sg.arrival_time, sg.airline, sg.flight_number, sg.aircraft, "
         "sg.duration_minutes, tp.is_primary, tp.special_requests, tp.miles_earned "
         "FROM bk LEFT JOIN tk ON bk.booking_id = tk.booking_id LEFT JOIN ts ON tk.ticket_id = ts.ticket_id "
-        "LEFT JOIN sg ON ts.segment_id = sg.segment_id LEFT JOIN tp ON tk.ticket_id = tp.ticket_id) "
+        "LEFT JOIN sg ON ts.segment_id = sg.segment_id LEFT JOIN tp ON tk.ticket_id = tp.ticket_id), f AS ("
         f"SELECT md5(coalesce(ticket_id, {token}) || '-' || coalesce(segment_id, {token})) AS dw_booking_id, "
         "booking_id, passenger_id, ticket_id, segment_id, ticket_number, flight_number, booking_date, issue_date, "
         "departure_date, departure_time, departure_city, arrival_date, arrival_time, arrival_city, duration_minutes, "
@@ -265,13 +266,47 @@ def _fact_sql() -> str:
         f"{days} AS booking_to_departure_days, CASE WHEN {days} <= 1 THEN 'Last Minute' WHEN {days} <= 7 "
         f"THEN 'Short Notice' WHEN {days} <= 30 THEN 'Standard' ELSE 'Advance' END AS booking_window_category, "
         "TIMESTAMP '2026-07-01 00:00:00' AS _dw_created_at, TIMESTAMP '2026-07-01 00:00:00' AS _dw_updated_at, "
-        "'INSERT' AS _dbt_operation, 'run-1' AS _dbt_invocation_id FROM base"
+        "'INSERT' AS _dbt_operation, 'run-1' AS _dbt_invocation_id FROM base) "
     )
 
 
-CURATED_FACT_SQL = _fact_sql()
+FACT_CTES_SQL = _fact_ctes()
+CURATED_FACT_SQL = FACT_CTES_SQL + "SELECT * FROM f"
 FCT_BOOKING_SQL = (
-    "SELECT md5(coalesce(passenger_id, '_dbt_utils_surrogate_key_null_')) AS dw_passenger_id, "
+    FACT_CTES_SQL + "SELECT md5(coalesce(passenger_id, '_dbt_utils_surrogate_key_null_')) AS dw_passenger_id, "
     "md5(coalesce(departure_city, '_dbt_utils_surrogate_key_null_') || '-' || "
-    "coalesce(arrival_city, '_dbt_utils_surrogate_key_null_')) AS dw_route_id, * FROM (" + CURATED_FACT_SQL + ")"
+    "coalesce(arrival_city, '_dbt_utils_surrogate_key_null_')) AS dw_route_id, * FROM f"
+)
+ITINERARY_FLATTEN_SQL = (FACT_CTES_SQL + "SELECT booking_id, passenger_id, ticket_id, segment_id, ticket_number, "
+                         "fare_class, departure_city, departure_date, is_primary FROM base")
+BOOKING_TICKET_SEGMENT_COUNTS_SQL = (FACT_CTES_SQL + "SELECT DISTINCT booking_id, ticket_id, pax_per_booking, "
+                                     "tickets_per_booking, segments_per_ticket FROM f")
+ROUTE_BOOKING_WINDOW_MIX_SQL = (FACT_CTES_SQL + "SELECT departure_city, arrival_city, booking_window_category, "
+                                "count(*) AS fact_rows FROM f WHERE segment_id IS NOT NULL GROUP BY ALL")
+
+
+def _booking_side_sql() -> str:
+    from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL
+    from tarmac.plans.staging import STAGED_TABLE_SQL
+
+    return (f"WITH bk AS ({LATEST_BOOKING_STATE_SQL}), "
+            f"tk AS (SELECT * FROM ({STAGED_TABLE_SQL['ticket']}) WHERE NOT _fivetran_deleted), "
+            f"tp AS (SELECT * FROM ({STAGED_TABLE_SQL['ticket_passenger']}) WHERE NOT _fivetran_deleted), "
+            f"sg AS (SELECT * FROM ({STAGED_TABLE_SQL['segment']}) WHERE NOT _fivetran_deleted) ")
+
+
+BOOKING_LEAD_TIME_BANDS_SQL = (
+    _booking_side_sql() + "SELECT sg.booking_id, sg.segment_id, datediff('day', bk.booking_date, sg.departure_date) AS d, "
+    "CASE WHEN d <= 1 THEN 'Last Minute' WHEN d <= 7 THEN 'Short Notice' WHEN d <= 30 THEN 'Standard' "
+    "ELSE 'Advance' END AS booking_window_category FROM sg JOIN bk ON sg.booking_id = bk.booking_id"
+)
+BOOKING_TRAVELLER_COUNTS_SQL = (
+    _booking_side_sql() + "SELECT bk.booking_id, (SELECT count(DISTINCT tk.ticket_id) FROM tk WHERE tk.booking_id = "
+    "bk.booking_id) AS ticket_count, (SELECT count(DISTINCT tp.passenger_id) FROM tk JOIN tp ON tk.ticket_id = "
+    "tp.ticket_id WHERE tk.booking_id = bk.booking_id) AS traveller_count FROM bk"
+)
+CONFIRMED_BOOKING_PASSENGER_COUNTS_SQL = (
+    _booking_side_sql() + "SELECT bk.booking_id, bk.booking_date, (SELECT count(DISTINCT tp.passenger_id) FROM tk "
+    "JOIN tp ON tk.ticket_id = tp.ticket_id WHERE tk.booking_id = bk.booking_id) AS passenger_count FROM bk "
+    "WHERE bk.booking_status = 'confirmed'"
 )

@@ -244,3 +244,104 @@ def booking_passenger_version_join(spark: SparkSession, data_dir: str, run: RunC
 def passenger_current_state(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """Newest row per passenger where a delete wins (the snapshot source)."""
     return current_per_key(staged(spark, data_dir, "passenger", run), [KEY])
+
+
+# ---- independent SQL (DuckDB) that tests compare with -----------------------------------
+# History is derived per scheduled run (newest visible row per passenger and run, then
+# state changes between consecutive runs), unlike the per-arrival window used above.
+
+_STAGED_PASSENGER_COLUMNS = ["passenger_id", "booking_id", "first_name", "last_name", "email", "phone", "date_of_birth",
+                             "gender", "nationality", "passenger_type", "frequent_flyer_number", "_fivetran_deleted",
+                             "_fivetran_synced", "_dbt_loaded_at"]
+_OPEN_END_SQL = "TIMESTAMP '9999-12-31 23:59:59'"
+_SCD_ID_SQL = "md5(passenger_id || '|' || strftime({t}, '%Y-%m-%d %H:%M:%S.%f'))"
+
+
+def _passenger_sql() -> dict[str, str]:
+    from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL
+    from tarmac.plans.staging import STAGED_TABLE_SQL
+
+    ties = ", ".join(f"{c} DESC NULLS LAST" for c in _STAGED_PASSENGER_COLUMNS)
+    business = ", ".join(_STAGED_PASSENGER_COLUMNS[:-1])
+    snapshot = (
+        f"WITH p AS ({STAGED_TABLE_SQL['passenger']}), n AS (SELECT *, row_number() OVER (PARTITION BY passenger_id "
+        f"ORDER BY coalesce(_fivetran_synced, _dbt_loaded_at) DESC, {ties}) AS rn FROM p) "
+        f"SELECT {business}, _dbt_loaded_at, {_SCD_ID_SQL.format(t='coalesce(_fivetran_synced, _dbt_loaded_at)')} AS _dbt_scd_id, "
+        "coalesce(_fivetran_synced, _dbt_loaded_at) AS _dbt_updated_at, coalesce(_fivetran_synced, _dbt_loaded_at) AS "
+        f"_dbt_valid_from, {_OPEN_END_SQL} AS _dbt_valid_to FROM n WHERE rn = 1 AND NOT _fivetran_deleted"
+    )
+    history = (
+        f"WITH p AS ({STAGED_TABLE_SQL['passenger']}), runs AS (SELECT unnest(generate_series(TIMESTAMP '2023-02-01', "
+        "TIMESTAMP '2026-07-01', INTERVAL 1 MONTH)) AS r), ranked AS (SELECT runs.r, p.*, row_number() OVER "
+        f"(PARTITION BY p.passenger_id, runs.r ORDER BY p._fivetran_synced DESC, {ties}) AS rn FROM runs JOIN p ON "
+        "p._fivetran_synced <= runs.r), state AS (SELECT *, coalesce(NOT _fivetran_deleted, false) AS live FROM ranked "
+        "WHERE rn = 1), chg AS (SELECT *, lag(live) OVER w AS plive, lag(_fivetran_synced) OVER w AS psync FROM state "
+        "WINDOW w AS (PARTITION BY passenger_id ORDER BY r)), ev AS (SELECT * FROM chg WHERE (live AND (plive IS NULL "
+        "OR NOT plive OR psync <> _fivetran_synced)) OR (NOT live AND coalesce(plive, false))), nx AS (SELECT *, "
+        "lead(live) OVER w AS nlive, lead(_fivetran_synced) OVER w AS nsync, lead(r) OVER w AS nr FROM ev WINDOW w AS "
+        f"(PARTITION BY passenger_id ORDER BY r)) SELECT {business}, r AS _dbt_loaded_at, "
+        f"{_SCD_ID_SQL.format(t='_fivetran_synced')} AS _dbt_scd_id, _fivetran_synced AS _dbt_updated_at, "
+        f"_fivetran_synced AS _dbt_valid_from, CASE WHEN nr IS NULL THEN {_OPEN_END_SQL} WHEN nlive THEN nsync ELSE nr "
+        "END AS _dbt_valid_to FROM nx WHERE live"
+    )
+    metrics = (
+        f"WITH h AS ({history}), bk AS ({LATEST_BOOKING_STATE_SQL}) SELECT h.passenger_id, h._dbt_valid_from, "
+        "h._dbt_valid_to, count(DISTINCT bk.booking_id) AS total_bookings, min(bk.booking_date) AS first_booking_date, "
+        "max(bk.booking_date) AS last_booking_date, CAST(coalesce(sum(bk.total_amount), 0) AS DECIMAL(38,3)) AS "
+        "lifetime_value, CAST(avg(bk.total_amount) AS DOUBLE) AS avg_booking_value FROM h LEFT JOIN bk ON "
+        "h.passenger_id = bk.passenger_id AND CAST(bk.booking_date AS TIMESTAMP) < h._dbt_valid_to GROUP BY ALL"
+    )
+    age = "year(date_of_birth) - 2026"
+    band = ("CASE WHEN {a} IS NULL THEN 'Unknown' WHEN {a} < 2 THEN 'Infant' WHEN {a} < 12 THEN 'Child' WHEN {a} < 18 "
+            "THEN 'Minor' WHEN {a} <= 24 THEN 'Young Adult' WHEN {a} <= 34 THEN 'Adult' WHEN {a} <= 54 THEN "
+            "'Middle Age' ELSE 'Senior' END")
+    full_name = "coalesce(first_name, '') || ' ' || coalesce(last_name, '')"
+    dim = (
+        f"WITH h AS ({history}), m AS ({metrics}) SELECT md5(h.passenger_id) AS dw_passenger_id, h.passenger_id, "
+        f"booking_id, first_name, last_name, {full_name} AS full_name, email, split_part(email, '@', 2) AS email_domain, "
+        f"phone, date_of_birth, {age} AS age, {band.format(a=age)} AS age_group, gender, nationality, "
+        "passenger_type = 'adult' AS is_adult, passenger_type, frequent_flyer_number IS NOT NULL AS has_frequent_flyer, "
+        "frequent_flyer_number, total_bookings, first_booking_date, last_booking_date, lifetime_value, "
+        f"avg_booking_value, h._dbt_valid_from, h._dbt_valid_to, h._dbt_valid_to = {_OPEN_END_SQL} AS is_current, "
+        "_dbt_updated_at, _dbt_scd_id FROM h JOIN m ON h.passenger_id = m.passenger_id AND h._dbt_valid_from = "
+        "m._dbt_valid_from AND h._dbt_valid_to = m._dbt_valid_to"
+    )
+    current = (f"SELECT passenger_id, dw_passenger_id, full_name, email_domain, age_group, total_bookings, lifetime_value, "
+               f"_dbt_valid_from FROM ({dim}) WHERE is_current")
+    completed = ("(2026 - year(date_of_birth) - CASE WHEN month(date_of_birth) > 7 OR (month(date_of_birth) = 7 AND "
+                 "day(date_of_birth) > 1) THEN 1 ELSE 0 END)")
+    as_of = "TIMESTAMP '2025-01-01 00:00:00'"
+    return {
+        "passenger_snapshot": snapshot,
+        "passenger_history_replay": history,
+        "passenger_version_metrics": metrics,
+        "dim_passenger": dim,
+        "current_passengers": current,
+        "top_passengers_by_lifetime_value": (
+            f"SELECT row_number() OVER (ORDER BY lifetime_value DESC, passenger_id) AS value_rank, passenger_id, "
+            f"lifetime_value, total_bookings FROM ({current}) ORDER BY value_rank LIMIT 20"),
+        "passenger_age_groups": (f"SELECT passenger_id, date_of_birth, {completed} AS age, {band.format(a=completed)} "
+                                 f"AS age_group FROM ({snapshot})"),
+        "passenger_contact_profile": (
+            f"SELECT passenger_id, {full_name} AS full_name, split_part(email, '@', 2) AS email_domain, "
+            f"frequent_flyer_number IS NOT NULL AS has_frequent_flyer, passenger_type = 'adult' AS is_adult "
+            f"FROM ({snapshot})"),
+        "passenger_metrics_as_of": (
+            f"WITH h AS ({history}), bk AS ({LATEST_BOOKING_STATE_SQL}) SELECT h.passenger_id, h._dbt_valid_from, "
+            "count(DISTINCT bk.booking_id) AS total_bookings, CAST(coalesce(sum(bk.total_amount), 0) AS DECIMAL(38,3)) "
+            "AS lifetime_value, max(bk.booking_date) AS last_booking_date FROM h LEFT JOIN bk ON h.passenger_id = "
+            f"bk.passenger_id AND bk.booking_date < DATE '2025-01-01' WHERE h._dbt_valid_from <= {as_of} AND "
+            f"h._dbt_valid_to > {as_of} GROUP BY ALL"),
+        "booking_passenger_version_join": (
+            f"WITH h AS ({history}), bk AS ({LATEST_BOOKING_STATE_SQL}) SELECT bk.booking_id, bk.passenger_id, "
+            "bk.created_at, h._dbt_valid_from, h.email FROM bk LEFT JOIN h ON bk.passenger_id = h.passenger_id AND "
+            "bk.created_at >= h._dbt_valid_from AND bk.created_at < h._dbt_valid_to"),
+        "passenger_history_closures": (
+            f"WITH h AS ({history}) SELECT a.passenger_id, a._dbt_valid_from, a._dbt_valid_to, EXISTS (SELECT 1 FROM h b "
+            "WHERE b.passenger_id = a.passenger_id AND b._dbt_valid_from > a._dbt_valid_to) AS reopened FROM h a WHERE "
+            f"a._dbt_valid_to <> {_OPEN_END_SQL} AND NOT EXISTS (SELECT 1 FROM h b WHERE b.passenger_id = a.passenger_id "
+            "AND b._dbt_valid_from = a._dbt_valid_to)"),
+    }
+
+
+PASSENGER_SQL = _passenger_sql()

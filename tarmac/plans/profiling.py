@@ -61,3 +61,18 @@ def source_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---- independent SQL (DuckDB) that tests compare with -----------------------------------
+
+SOURCE_FRESHNESS_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) FILTER (WHERE _fivetran_deleted = false) AS live_rows, "
+    f"count(*) FILTER (WHERE _fivetran_deleted) AS deleted_rows, count(*) FILTER (WHERE _fivetran_deleted IS NULL) "
+    f"AS null_flag_rows, count(*) FILTER (WHERE _fivetran_synced IS NULL) AS null_synced_rows, "
+    f"count(DISTINCT {k}) AS distinct_keys, max(_fivetran_synced) AS max_synced FROM {t}"
+    for t, k in [("booking", "booking_id"), ("passenger", "passenger_id"), ("segment", "segment_id"),
+                 ("ticket", "ticket_id"), ("ticket_segment", "ticket_id"), ("ticket_passenger", "ticket_id")])
+SOURCE_ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}.{col}->{p}.{k}' AS link, count(*) AS orphan_rows, count(DISTINCT {col}) AS orphan_values "
+    f"FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {k} FROM {p} WHERE {k} IS NOT NULL)"
+    for c, col, p, k in RAW_LINKS)

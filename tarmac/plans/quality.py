@@ -149,3 +149,52 @@ def contract_check_of(spark: SparkSession, fact: DataFrame) -> DataFrame:
 def fact_contract_check(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """The fact checked against its declared contract."""
     return contract_check_of(spark, _fact(spark, data_dir, run))
+
+
+# ---- independent SQL (DuckDB) that tests compare with -----------------------------------
+
+def _quality_sql() -> dict[str, str]:
+    from tarmac.plans.fact import FACT_CTES_SQL
+    from tarmac.plans.staging import STAGED_TABLE_SQL
+
+    parents = {c: f"SELECT {c} FROM ({STAGED_TABLE_SQL[t]})" for c, t in RELATIONSHIPS.items()}
+    tests = [f"SELECT 'not_null__{c}' AS test_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM f" for c in NOT_NULL]
+    tests += [f"SELECT 'relationships__{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({parents[c]})) FROM f"
+              for c in RELATIONSHIPS]
+    for c, values in ACCEPTED_VALUES.items():
+        listed = ", ".join(f"'{v}'" for v in values)
+        tests.append(f"SELECT 'accepted_values__{c}', count(DISTINCT CAST({c} AS VARCHAR)) FILTER "
+                     f"(WHERE {c} IS NOT NULL AND CAST({c} AS VARCHAR) NOT IN ({listed})) FROM f")
+    ranges = {c: " OR ".join(x for x in [f"{c} < {lo}" if lo is not None else "", f"{c} > {hi}" if hi is not None else ""] if x)
+              for c, (lo, hi) in ACCEPTED_RANGES.items()}
+    tests += [f"SELECT 'accepted_range__{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND ({cond})) FROM f"
+              for c, cond in ranges.items()]
+    union = " UNION ALL ".join(tests)
+    values = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n_records FROM f WHERE {c} IS NOT NULL "
+        f"AND CAST({c} AS VARCHAR) NOT IN ({', '.join(repr(v) for v in vs)}) GROUP BY 2" for c, vs in ACCEPTED_VALUES.items())
+    range_rows = " UNION ALL ".join(
+        f"SELECT dw_booking_id, booking_id, '{c}' AS column_name, CAST({c} AS BIGINT) AS value FROM f "
+        f"WHERE {c} IS NOT NULL AND ({cond})" for c, cond in ranges.items())
+    not_null_rows = " UNION ALL ".join(
+        f"SELECT dw_booking_id, booking_id, '{c}' AS column_name FROM f WHERE {c} IS NULL" for c in NOT_NULL)
+    orphans = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS orphan_rows FROM f WHERE {c} IS NOT NULL "
+        f"AND {c} NOT IN ({parents[c]}) GROUP BY {c}" for c in RELATIONSHIPS)
+    return {
+        "quality_report": FACT_CTES_SQL + f"SELECT test_name, failures, failures = 0 AS passed FROM ({union})",
+        "fact_accepted_values_violations": FACT_CTES_SQL + values,
+        "fact_range_violations": FACT_CTES_SQL + range_rows,
+        "fact_not_null_violations": FACT_CTES_SQL + not_null_rows,
+        "fact_orphan_keys": FACT_CTES_SQL + orphans,
+        "fact_key_duplicates": FACT_CTES_SQL + "SELECT dw_booking_id, count(*) AS n_rows FROM f GROUP BY 1 HAVING count(*) > 1",
+    }
+
+
+QUALITY_SQL = _quality_sql()
+QUALITY_REPORT_SQL = QUALITY_SQL["quality_report"]
+FACT_ACCEPTED_VALUES_VIOLATIONS_SQL = QUALITY_SQL["fact_accepted_values_violations"]
+FACT_RANGE_VIOLATIONS_SQL = QUALITY_SQL["fact_range_violations"]
+FACT_NOT_NULL_VIOLATIONS_SQL = QUALITY_SQL["fact_not_null_violations"]
+FACT_ORPHAN_KEYS_SQL = QUALITY_SQL["fact_orphan_keys"]
+FACT_KEY_DUPLICATES_SQL = QUALITY_SQL["fact_key_duplicates"]

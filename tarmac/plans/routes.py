@@ -270,3 +270,14 @@ DIM_ROUTE_SQL = (
     "AS peak_season, TIMESTAMP '2026-07-01 00:00:00' AS _dbt_created_at, TIMESTAMP '2026-07-01 00:00:00' AS _dbt_updated_at, "
     "'run-1' AS _dbt_invocation_id FROM r"
 )
+DISTINCT_ROUTES_SQL = (f"SELECT DISTINCT departure_city, arrival_city, departure_city || '-' || arrival_city AS route_code "
+                       f"FROM ({ROUTE_MEASURES_SQL})")
+ROUTE_REGIONS_SQL = ("SELECT departure_city, arrival_city, departure_region, arrival_region, route_type FROM ("
+                     + DIM_ROUTE_SQL + ")")
+ROUTE_HAUL_CATEGORY_SQL = ("SELECT departure_city, arrival_city, avg_duration_minutes, distance_category FROM ("
+                           + DIM_ROUTE_SQL + ")")
+ROUTE_SEASONALITY_SQL = ("SELECT departure_city, arrival_city, is_seasonal_route, peak_season FROM (" + DIM_ROUTE_SQL + ")")
+ROUTE_POPULARITY_RANK_SQL = ("SELECT departure_city, arrival_city, total_booking_count, popularity_rank FROM ("
+                             + DIM_ROUTE_SQL + ")")
+TOP_ROUTES_BY_BOOKINGS_SQL = ("SELECT popularity_rank, departure_city, arrival_city, route_code, total_booking_count FROM ("
+                              + DIM_ROUTE_SQL + ") WHERE popularity_rank <= 10")

@@ -184,3 +184,18 @@ def staged_table_sql(table: str) -> str:
 
 STAGED_TABLE_SQL = {t: staged_table_sql(t) for t in RAW_COLUMNS}
 LIVE_SEGMENTS_SQL = f"SELECT * FROM ({STAGED_TABLE_SQL['segment']}) WHERE NOT _fivetran_deleted"
+
+
+def _cast_failures_sql() -> str:
+    parts = []
+    for table, cols in PARSED_COLUMNS.items():
+        spec = {s: (r, t) for r, s, t in RAW_COLUMNS[table]}
+        for col in cols:
+            raw, staged_type = spec[col]
+            expr = _sql_column(raw, col, staged_type, table).rsplit(" AS ", 1)[0]
+            parts.append(f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST({raw} AS VARCHAR) AS raw_value, "
+                         f"count(*) AS row_count FROM {table} WHERE {raw} IS NOT NULL AND ({expr}) IS NULL GROUP BY 3")
+    return " UNION ALL ".join(parts)
+
+
+STAGING_CAST_FAILURES_SQL = _cast_failures_sql()

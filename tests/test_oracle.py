@@ -2,36 +2,72 @@
 
 import pytest
 
-from tarmac.plans import bookings, fact, routes, staging
+from tarmac.plans import bookings, fact, passengers, profiling, quality, routes, staging, warehouse
 from tests.conftest import assert_same_rows, duck_rows
 
-CASES = [
-    (lambda s, d: staging.stage_booking(s, d), staging.STAGED_TABLE_SQL["booking"]),
-    (lambda s, d: staging.stage_passenger(s, d), staging.STAGED_TABLE_SQL["passenger"]),
-    (lambda s, d: staging.stage_segment(s, d), staging.STAGED_TABLE_SQL["segment"]),
-    (lambda s, d: staging.stage_ticket(s, d), staging.STAGED_TABLE_SQL["ticket"]),
-    (lambda s, d: staging.stage_ticket_segment(s, d), staging.STAGED_TABLE_SQL["ticket_segment"]),
-    (lambda s, d: staging.stage_ticket_passenger(s, d), staging.STAGED_TABLE_SQL["ticket_passenger"]),
-    (lambda s, d: staging.live_segments(s, d), staging.LIVE_SEGMENTS_SQL),
-    (lambda s, d: bookings.latest_booking_state(s, d), bookings.LATEST_BOOKING_STATE_SQL),
-    (lambda s, d: bookings.current_bookings(s, d), bookings.CURRENT_BOOKINGS_SQL),
-    (lambda s, d: bookings.booking_sync_cutoff(s, d), bookings.BOOKING_SYNC_CUTOFF_SQL),
-    (lambda s, d: bookings.bookings_changed_since(s, d), bookings.BOOKINGS_CHANGED_SINCE_SQL),
-    (lambda s, d: routes.route_traffic_counts(s, d), routes.ROUTE_TRAFFIC_COUNTS_SQL),
-    (lambda s, d: routes.route_season_counts(s, d), routes.ROUTE_SEASON_COUNTS_SQL),
-    (lambda s, d: routes.route_service_stats(s, d), routes.ROUTE_SERVICE_STATS_SQL),
-    (lambda s, d: routes.dim_route(s, d), routes.DIM_ROUTE_SQL),
-    (lambda s, d: fact.curate_ticket_segments(s, d), fact.CURATED_FACT_SQL),
-    (lambda s, d: fact.fct_booking(s, d), fact.FCT_BOOKING_SQL),
-]
+P = passengers.PASSENGER_SQL
 
+CASES = {
+    "stage_booking": (staging.stage_booking, staging.STAGED_TABLE_SQL["booking"]),
+    "stage_passenger": (staging.stage_passenger, staging.STAGED_TABLE_SQL["passenger"]),
+    "stage_segment": (staging.stage_segment, staging.STAGED_TABLE_SQL["segment"]),
+    "stage_ticket": (staging.stage_ticket, staging.STAGED_TABLE_SQL["ticket"]),
+    "stage_ticket_segment": (staging.stage_ticket_segment, staging.STAGED_TABLE_SQL["ticket_segment"]),
+    "stage_ticket_passenger": (staging.stage_ticket_passenger, staging.STAGED_TABLE_SQL["ticket_passenger"]),
+    "live_segments": (staging.live_segments, staging.LIVE_SEGMENTS_SQL),
+    "staging_cast_failures": (staging.cast_failure_report, staging.STAGING_CAST_FAILURES_SQL),
+    "latest_booking_state": (bookings.latest_booking_state, bookings.LATEST_BOOKING_STATE_SQL),
+    "current_bookings": (bookings.current_bookings, bookings.CURRENT_BOOKINGS_SQL),
+    "booking_sync_cutoff": (bookings.booking_sync_cutoff, bookings.BOOKING_SYNC_CUTOFF_SQL),
+    "bookings_changed_since": (bookings.bookings_changed_since, bookings.BOOKINGS_CHANGED_SINCE_SQL),
+    "distinct_routes": (routes.distinct_routes, routes.DISTINCT_ROUTES_SQL),
+    "route_regions": (routes.route_regions, routes.ROUTE_REGIONS_SQL),
+    "route_traffic_counts": (routes.route_traffic_counts, routes.ROUTE_TRAFFIC_COUNTS_SQL),
+    "route_season_counts": (routes.route_season_counts, routes.ROUTE_SEASON_COUNTS_SQL),
+    "route_service_stats": (routes.route_service_stats, routes.ROUTE_SERVICE_STATS_SQL),
+    "route_haul_category": (routes.route_haul_category, routes.ROUTE_HAUL_CATEGORY_SQL),
+    "route_seasonality": (routes.route_seasonality, routes.ROUTE_SEASONALITY_SQL),
+    "route_popularity_rank": (routes.route_popularity_rank, routes.ROUTE_POPULARITY_RANK_SQL),
+    "top_routes_by_bookings": (routes.top_routes_by_bookings, routes.TOP_ROUTES_BY_BOOKINGS_SQL),
+    "dim_route": (routes.dim_route, routes.DIM_ROUTE_SQL),
+    "curate_ticket_segments": (fact.curate_ticket_segments, fact.CURATED_FACT_SQL),
+    "fct_booking": (fact.fct_booking, fact.FCT_BOOKING_SQL),
+    "itinerary_flatten": (fact.itinerary_flatten, fact.ITINERARY_FLATTEN_SQL),
+    "booking_ticket_segment_counts": (fact.booking_ticket_segment_counts, fact.BOOKING_TICKET_SEGMENT_COUNTS_SQL),
+    "route_booking_window_mix": (fact.route_booking_window_mix, fact.ROUTE_BOOKING_WINDOW_MIX_SQL),
+    "booking_lead_time_bands": (fact.booking_lead_time_bands, fact.BOOKING_LEAD_TIME_BANDS_SQL),
+    "booking_traveller_counts": (fact.booking_traveller_counts, fact.BOOKING_TRAVELLER_COUNTS_SQL),
+    "confirmed_booking_passenger_counts": (fact.confirmed_booking_passenger_counts,
+                                           fact.CONFIRMED_BOOKING_PASSENGER_COUNTS_SQL),
+    "quality_report": (quality.quality_report, quality.QUALITY_REPORT_SQL),
+    "fact_accepted_values_violations": (quality.fact_accepted_values_violations,
+                                        quality.FACT_ACCEPTED_VALUES_VIOLATIONS_SQL),
+    "fact_range_violations": (quality.fact_range_violations, quality.FACT_RANGE_VIOLATIONS_SQL),
+    "fact_not_null_violations": (quality.fact_not_null_violations, quality.FACT_NOT_NULL_VIOLATIONS_SQL),
+    "fact_orphan_keys": (quality.fact_orphan_keys, quality.FACT_ORPHAN_KEYS_SQL),
+    "fact_key_duplicates": (quality.fact_key_duplicates, quality.FACT_KEY_DUPLICATES_SQL),
+    "source_freshness_profile": (profiling.source_freshness_profile, profiling.SOURCE_FRESHNESS_PROFILE_SQL),
+    "source_orphan_references": (profiling.source_orphan_references, profiling.SOURCE_ORPHAN_REFERENCES_SQL),
+    "passenger_snapshot": (passengers.passenger_snapshot, P["passenger_snapshot"]),
+    "passenger_history_replay": (passengers.passenger_history_replay, P["passenger_history_replay"]),
+    "passenger_version_metrics": (passengers.passenger_version_metrics, P["passenger_version_metrics"]),
+    "dim_passenger": (passengers.dim_passenger, P["dim_passenger"]),
+    "current_passengers": (passengers.current_passengers, P["current_passengers"]),
+    "top_passengers_by_lifetime_value": (passengers.top_passengers_by_lifetime_value,
+                                         P["top_passengers_by_lifetime_value"]),
+    "passenger_age_groups": (passengers.passenger_age_groups, P["passenger_age_groups"]),
+    "passenger_contact_profile": (passengers.passenger_contact_profile, P["passenger_contact_profile"]),
+    "passenger_metrics_as_of": (passengers.passenger_metrics_as_of, P["passenger_metrics_as_of"]),
+    "booking_passenger_version_join": (passengers.booking_passenger_version_join,
+                                       P["booking_passenger_version_join"]),
+    "passenger_history_closures": (passengers.passenger_history_closures, P["passenger_history_closures"]),
+    "fact_with_dimensions": (warehouse.fact_with_dimensions, warehouse.FACT_WITH_DIMENSIONS_SQL),
+}
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[
-    "stage_booking", "stage_passenger", "stage_segment", "stage_ticket", "stage_ticket_segment",
-    "stage_ticket_passenger", "live_segments", "latest_booking_state", "current_bookings", "booking_sync_cutoff",
-    "bookings_changed_since", "route_traffic_counts", "route_season_counts", "route_service_stats", "dim_route",
-    "curate_ticket_segments", "fct_booking"])
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_independent_sql(spark, data_root, which, job, sql):
-    data_dir = f"{data_root}/sf0.001" if which == "small" else f"{data_root}/odd"
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_matches_independent_sql(spark, data_root, which, name):
+    job, sql = CASES[name]
+    data_dir = f"{data_root}/{which}"
     assert_same_rows(job(spark, data_dir), duck_rows(data_dir, sql))
