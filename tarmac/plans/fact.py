@@ -19,7 +19,7 @@ booking is 1 or 0 because the passenger is the booking's customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_RUN, RunContext
@@ -98,11 +98,12 @@ def flatten_itinerary(inputs: FactInputs) -> DataFrame:
     )
     booked = bookings.join(per_booking, "booking_id", "left").join(tickets, "booking_id", "left")
 
-    # Bridge rows with their legs; segments per ticket counted on the narrow bridge.
-    per_ticket = Window.partitionBy("ticket_id")
+    # Bridge rows with their legs; segments per ticket is a two-phase distinct count on
+    # the narrow bridge (deduplicated per (ticket, leg) before any per-ticket shuffle).
+    per_ticket = bridge.groupBy("ticket_id").agg(F.count_distinct("segment_id").alias("segments_per_ticket"))
     legs_of_ticket = (
         bridge.join(legs, F.col("segment_id") == F.col("sg_segment_id"), "left").drop("sg_segment_id")
-        .withColumn("segments_per_ticket", F.size(F.collect_set("segment_id").over(per_ticket)).cast("long"))
+        .join(per_ticket, "ticket_id", "left")
     )
 
     rows = left_join_spreading_nulls(booked, legs_of_ticket, "tk_ticket_id", "ticket_id", spread="booking_id")

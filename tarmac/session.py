@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     # Day-partitioned tables hold about a thousand folders; list them on the
     # driver instead of launching a listing job per read.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Every table write goes to a private staging folder that is swapped in only
+    # after the job succeeded, so tasks may commit straight into it.
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
 }
 
 
@@ -39,10 +42,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tarma
         .config("spark.driver.memory", "8g")
     )
     for key, value in SESSION_SETTINGS.items():
-        builder = builder.config(key, value)
+        if key.startswith("spark."):
+            builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    return spark
+    return configure(spark)
 
 
 def storage_root(spark: SparkSession) -> str:

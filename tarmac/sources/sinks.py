@@ -51,11 +51,15 @@ def _staging(path: str, tag: str) -> str:
 
 
 def clustered(df: DataFrame, partition_by: str, cluster_by: str, spread: str | None = None) -> DataFrame:
-    """Range-partition on (partition, cluster[, spread]) and sort within tasks, so
-    each day's files hold runs of one cluster value; a busy day or city is split
-    over several tasks by the further range keys."""
+    """Group rows by table partition and sort them by the cluster column inside
+    each task, so each partition's files hold runs of one cluster value.
+
+    The rebalance hint hash-partitions on the table partition column and lets
+    adaptive execution split a partition that is too large (a busy day) over
+    several tasks and merge small ones, without a sampling pass over the input.
+    """
     keys = [partition_by, cluster_by] + ([spread] if spread else [])
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", partition_by).sortWithinPartitions(*keys)
 
 
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, cluster_by: str | None = None,
