@@ -71,3 +71,12 @@ def test_planted_quality_faults_are_counted_exactly(spark):
                       ("B4", "segments_per_ticket", 0), ("B4", "tickets_per_booking", 0)]
     parents = spark.createDataFrame([("S1",)], "segment_id string")
     assert [tuple(r) for r in orphan_values(fact, "segment_id", parents, "segment_id").collect()] == [("S2", 2)]
+
+
+def test_distinct_count_matches_a_window_count(spark):
+    from tarmac.operators.counts import with_distinct_count
+    rows = [("a", "x"), ("a", "x"), ("a", "y"), ("b", None), (None, "z"), (None, "w"), (None, "z")]
+    df = spark.createDataFrame(rows, "k string, v string")
+    got = sorted((tuple(r) for r in with_distinct_count(df, "v", ["k"], "n").collect()), key=repr)
+    assert got == sorted([("a", "x", 2), ("a", "x", 2), ("a", "y", 2), ("b", None, 0), (None, "z", 2),
+                          (None, "w", 2), (None, "z", 2)], key=repr)
