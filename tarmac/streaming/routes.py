@@ -19,6 +19,8 @@ from tarmac.sources.sinks import read_table, write_table
 from tarmac.streaming.common import landing_stream, run_available
 
 ROUTE = ["departure_city", "arrival_city"]
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNTS_SCHEMA = StructType([
     StructField("departure_city", StringType()), StructField("arrival_city", StringType()),
     StructField("segment_count", LongType()), StructField("total_booking_count", LongType())])
@@ -37,7 +39,14 @@ def route_traffic(legs: DataFrame) -> DataFrame:
 def run_route_traffic(spark: SparkSession, landing_dir: str, raw_schema: StructType, target: str,
                       checkpoint: str, run: RunContext = DEFAULT_RUN) -> None:
     """Process all landed leg files; the route table is replaced by the
-    complete running counts after every micro-batch."""
+    complete running counts after every micro-batch.
+
+    The deduplication state grows with the distinct legs and bookings seen, so
+    it is kept in RocksDB on local disk (checkpointed with the query) unless
+    the session already chose a state store.
+    """
+    if not spark.conf.get(STATE_STORE_PROVIDER, None):
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
     counts = route_traffic(stage(landing_stream(spark, landing_dir, raw_schema), "segment", run))
     writer = (counts.writeStream.outputMode("complete")
               .foreachBatch(lambda df, _epoch: write_table(df, target))
