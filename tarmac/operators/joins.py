@@ -23,18 +23,6 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
     return joined.select("__l.*", "__r.*")
 
 
-def salted(df: DataFrame, hot: Column, buckets: int, seed_col: str, name: str = "__salt") -> DataFrame:
-    """Add a salt in ``[0, buckets)`` derived from ``seed_col`` on hot rows, 0 elsewhere."""
-    salt = F.when(hot, F.pmod(F.xxhash64(F.col(seed_col)), F.lit(buckets))).otherwise(F.lit(0))
-    return df.withColumn(name, salt.cast("int"))
-
-
-def replicated(df: DataFrame, hot: Column, buckets: int, name: str = "__salt") -> DataFrame:
-    """Copy hot rows once per salt in ``[0, buckets)``; other rows get salt 0."""
-    salts = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    return df.withColumn(name, F.explode(salts))
-
-
 def hot_keys(df: DataFrame, key: str, threshold: int) -> dict[str, int]:
     """Keys holding more than ``threshold`` rows, with the number of salts each
     needs so that no salt holds more than ``threshold`` rows.

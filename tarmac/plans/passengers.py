@@ -19,7 +19,6 @@ from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.functions import derive
 from tarmac.functions.keys import surrogate_key
 from tarmac.operators import history as hist
-from tarmac.operators.changes import current_per_key
 from tarmac.operators.joins import skew_aware_left_join
 from tarmac.plans.bookings import latest_bookings
 from tarmac.plans.staging import staged
@@ -241,11 +240,6 @@ def booking_passenger_version_join(spark: SparkSession, data_dir: str, run: RunC
     return joined.select("booking_id", KEY, "created_at", hist.VALID_FROM, "email")
 
 
-def passenger_current_state(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Newest row per passenger where a delete wins (the snapshot source)."""
-    return current_per_key(staged(spark, data_dir, "passenger", run), [KEY])
-
-
 # ---- independent SQL (DuckDB) that tests compare with -----------------------------------
 # History is derived per scheduled run (newest visible row per passenger and run, then
 # state changes between consecutive runs), unlike the per-arrival window used above.

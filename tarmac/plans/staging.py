@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.functions import parsing
 from tarmac.operators.changes import DELETED, LOADED, SYNCED, drop_soft_deleted
-from tarmac.sources.raw import RAW_COLUMNS, RAW_TABLES, read_raw
+from tarmac.sources.raw import RAW_COLUMNS, read_raw
 
 PARSERS = {
     "string": parsing.passthrough_text,
@@ -141,8 +141,6 @@ def staging_cast_failures(spark: SparkSession, data_dir: str, quarantine: str |
     return read_table(spark, path, report.schema)
 
 
-__all__ = ["RAW_TABLES", "stage", "staged", "live"]
-
 
 # ---- independent SQL (DuckDB) that tests compare with over the raw tables, used to test staging --------------------
 

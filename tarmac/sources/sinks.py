@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -122,12 +121,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.option("mergeSchema", "true").parquet(path)
 
 
-def publish_view(spark: SparkSession, df: DataFrame, layer: str, name: str) -> str:
-    """Expose a query as a view named ``layer_name`` without storing rows."""
-    view = f"{layer}_{name}"
-    df.createOrReplaceTempView(view)
-    return view
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.select(F.lit(1)).count()
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a query under ``name`` without storing rows (a session view)."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)
