@@ -201,14 +201,38 @@ def top_routes_by_bookings(spark: SparkSession, data_dir: str, top: int = 10) ->
     )
 
 
-def route_distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct segments and bookings per route in one
-    shuffle of fixed-size sketches (relative standard deviation ``rsd``)."""
-    legs = live_segments(spark, data_dir)
-    return legs.groupBy(*ROUTE).agg(
+# Distinct-value estimates at or above this size keep the sketch: with a 1% relative
+# standard deviation, 5% is five deviations. Smaller routes are counted exactly.
+SKETCH_MIN_DISTINCT = 2000
+
+
+def route_distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01,
+                                 sketch_min: int = SKETCH_MIN_DISTINCT) -> DataFrame:
+    """Estimated distinct segments and bookings per route.
+
+    One pass of fixed-size HyperLogLog sketches (one shuffle of sketches, not of
+    values) estimates every route. Where an estimate is small the sketch's
+    relative error is largest and an exact count is cheap, so routes estimated
+    below ``sketch_min`` distinct values are counted exactly from their own legs;
+    the routes that keep their sketch number at most (distinct values /
+    ``sketch_min``) and are the only rows brought to the driver.
+    """
+    legs = live_segments(spark, data_dir).select(*ROUTE, "segment_id", "booking_id")
+    sketched = legs.groupBy(*ROUTE).agg(
         F.approx_count_distinct("segment_id", rsd).cast("double").alias("approx_segment_count"),
         F.approx_count_distinct("booking_id", rsd).cast("double").alias("approx_booking_count"),
     )
+    route_key = F.to_json(F.struct(*ROUTE))
+    big = (F.col("approx_segment_count") >= sketch_min) | (F.col("approx_booking_count") >= sketch_min)
+    large = [r[0] for r in sketched.where(big).select(route_key).collect()]
+    is_large = route_key.isin(large) if large else F.lit(False)
+    exact = route_measures(legs.where(~is_large).select(
+        *ROUTE, "segment_id", "booking_id", F.lit(None).cast("string").alias("airline"),
+        F.lit(None).cast("string").alias("flight_number"), F.lit(None).cast("date").alias("departure_date"),
+        F.lit(None).cast("int").alias("duration_minutes")))
+    tail = exact.select(*ROUTE, F.col("segment_count").cast("double").alias("approx_segment_count"),
+                        F.col("total_booking_count").cast("double").alias("approx_booking_count"))
+    return sketched.where(is_large).unionByName(tail)
 
 
 def curation_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
