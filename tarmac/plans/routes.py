@@ -235,6 +235,25 @@ def route_distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float
     return sketched.where(is_large).unionByName(tail)
 
 
+def monthly_traffic(legs: DataFrame) -> DataFrame:
+    """Distinct live legs and bookings per route and departure month (NULL month
+    for legs without a date), deduplicated per value before the per-route count."""
+    tagged = F.array(F.struct(F.lit(KIND_SEGMENT).alias("kind"), F.col("segment_id").alias("value")),
+                     F.struct(F.lit(KIND_BOOKING).alias("kind"), F.col("booking_id").alias("value")))
+    month = F.trunc("departure_date", "month").alias("departure_month")
+    values = legs.select(*ROUTE, month, F.explode(tagged).alias("t")).where(F.col("t.value").isNotNull())
+    distinct = values.select(*ROUTE, "departure_month", "t.kind", "t.value").distinct()
+    return distinct.groupBy(*ROUTE, "departure_month").agg(
+        F.count_if(F.col("kind") == KIND_SEGMENT).alias("segment_count"),
+        F.count_if(F.col("kind") == KIND_BOOKING).alias("booking_count"))
+
+
+def route_monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct live legs and bookings per route and departure month, the
+    monthly series behind a route's seasonality."""
+    return monthly_traffic(live_segments(spark, data_dir))
+
+
 def curation_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     return curate_routes(live_segments(spark, data_dir, run), run)
 
@@ -305,3 +324,14 @@ ROUTE_POPULARITY_RANK_SQL = ("SELECT departure_city, arrival_city, total_booking
                              + DIM_ROUTE_SQL + ")")
 TOP_ROUTES_BY_BOOKINGS_SQL = ("SELECT popularity_rank, departure_city, arrival_city, route_code, total_booking_count FROM ("
                               + DIM_ROUTE_SQL + ") WHERE popularity_rank <= 10")
+
+
+def _monthly_sql() -> str:
+    from tarmac.plans.staging import LIVE_SEGMENTS_SQL
+
+    return ("SELECT departure_city, arrival_city, CAST(date_trunc('month', departure_date) AS DATE) AS departure_month, "
+            "count(DISTINCT segment_id) AS segment_count, count(DISTINCT booking_id) AS booking_count "
+            f"FROM ({LIVE_SEGMENTS_SQL}) GROUP BY ALL")
+
+
+ROUTE_MONTHLY_TRAFFIC_SQL = _monthly_sql()

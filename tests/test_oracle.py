@@ -30,6 +30,7 @@ CASES = {
     "route_popularity_rank": (routes.route_popularity_rank, routes.ROUTE_POPULARITY_RANK_SQL),
     "top_routes_by_bookings": (routes.top_routes_by_bookings, routes.TOP_ROUTES_BY_BOOKINGS_SQL),
     "dim_route": (routes.dim_route, routes.DIM_ROUTE_SQL),
+    "route_monthly_traffic": (routes.route_monthly_traffic, routes.ROUTE_MONTHLY_TRAFFIC_SQL),
     "curate_ticket_segments": (fact.curate_ticket_segments, fact.CURATED_FACT_SQL),
     "fct_booking": (fact.fct_booking, fact.FCT_BOOKING_SQL),
     "itinerary_flatten": (fact.itinerary_flatten, fact.ITINERARY_FLATTEN_SQL),
