@@ -15,7 +15,7 @@ from tarmac.operators.changes import (
     latest_live_per_key,
     sync_cutoff,
 )
-from tarmac.plans.staging import stage_booking
+from tarmac.plans.staging import STAGED_TABLE_SQL, stage_booking
 
 # Default cutoff of the changed-rows selection.
 DEFAULT_CHANGE_CUTOFF = dt.datetime(2025, 12, 1)
@@ -52,8 +52,6 @@ def booking_sync_cutoff(spark: SparkSession, data_dir: str, run: RunContext = DE
 # ---- independent SQL (DuckDB) that tests compare with -------------------------------------------------------------
 
 def _newest_booking_sql(where: str, keep: str) -> str:
-    from tarmac.plans.staging import STAGED_TABLE_SQL
-
     cols = ["booking_id", "passenger_id", "booking_date", "booking_status", "total_amount", "currency",
             "booking_channel", "created_at", "_fivetran_deleted", "_fivetran_synced", "_dbt_loaded_at"]
     ties = ", ".join(f"{c} DESC NULLS LAST" for c in cols)

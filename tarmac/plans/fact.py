@@ -3,7 +3,8 @@
 Join plan (every input is read once per role, every shuffle is keyed):
 
 1. bookings: newest live version per ``booking_id`` (shuffle on booking_id);
-   tickets join them on ``booking_id`` (co-partitioned).
+   tickets join them on ``booking_id`` (co-partitioned) as an inner join, which
+   adaptive execution can split on either side, plus the ticketless bookings.
 2. ticket-segment bridge LEFT JOIN legs on ``segment_id``; this narrow pair is
    built before meeting the wide booking rows, so the widest rows are never
    shuffled on the leg key.
@@ -27,8 +28,10 @@ from tarmac.functions import derive
 from tarmac.functions.keys import surrogate_key
 from tarmac.operators.changes import drop_soft_deleted
 from tarmac.operators.joins import left_join_spreading_nulls
-from tarmac.plans.bookings import latest_bookings
-from tarmac.plans.staging import live, staged
+from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL, latest_bookings
+from tarmac.plans.staging import STAGED_TABLE_SQL, live, staged
+from tarmac.session import fresh_location
+from tarmac.sources.sinks import publish_view, read_table, write_table
 
 BUSINESS_COLUMNS = [
     "dw_booking_id", "booking_id", "passenger_id", "ticket_id", "segment_id", "ticket_number", "flight_number",
@@ -96,7 +99,13 @@ def flatten_itinerary(inputs: FactInputs) -> DataFrame:
         tickets.select("booking_id", "tk_ticket_id").join(bridged, "tk_ticket_id", "left_semi")
         .groupBy("booking_id").agg(F.count_distinct("tk_ticket_id").alias("tickets_per_booking"))
     )
-    booked = bookings.join(per_booking, "booking_id", "left").join(tickets, "booking_id", "left")
+    # Bookings LEFT JOIN tickets, written as an inner join (adaptive execution can split a
+    # booking with very many tickets on either side) plus the ticketless bookings, found
+    # against the deduplicated ticket booking ids.
+    counted = bookings.join(per_booking, "booking_id", "left")
+    ticketed = counted.join(tickets, "booking_id", "inner")
+    ticketless = counted.join(tickets.select("booking_id").distinct(), "booking_id", "left_anti")
+    booked = ticketed.unionByName(ticketless, allowMissingColumns=True)
 
     # Bridge rows with their legs; segments per ticket is a two-phase distinct count on
     # the narrow bridge (deduplicated per (ticket, leg) before any per-ticket shuffle).
@@ -156,14 +165,26 @@ def fact_mart(fact: DataFrame) -> DataFrame:
 # ---- jobs -----------------------------------------------------------------------------
 
 
-def curate_ticket_segments(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Full build of the curated ticket-segment fact."""
+def curated_fact(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
+    """Full build of the curated ticket-segment fact (not stored)."""
     return build_fact(FactInputs.read(spark, data_dir, run), run)
 
 
-def fct_booking(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Booking fact mart with hashed passenger and route keys."""
-    return fact_mart(curate_ticket_segments(spark, data_dir, run))
+def curate_ticket_segments(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN,
+                           target: str | None = None) -> DataFrame:
+    """Build the curated fact and store it as the table ``curation_segment_ticket``
+    (day partitions on booking date, clustered by departure city) at ``target``
+    (default: a new folder under the session's storage root); returns the stored rows."""
+    fact = curated_fact(spark, data_dir, run)
+    path = target or fresh_location(spark, "curation_segment_ticket")
+    write_table(fact, path, "booking_date", "departure_city", "dw_booking_id")
+    return read_table(spark, path, fact.schema)
+
+
+def fct_booking(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN, target: str | None = None) -> DataFrame:
+    """Booking fact mart: the view ``fct_booking`` over the stored curated fact,
+    hashed passenger and route keys first."""
+    return publish_view(fact_mart(curate_ticket_segments(spark, data_dir, run, target)), "fct_booking")
 
 
 def itinerary_flatten(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
@@ -237,9 +258,6 @@ def confirmed_booking_passenger_counts(spark: SparkSession, data_dir: str, run:
 
 def _fact_ctes() -> str:
     """CTEs ``bk``, ``tk``, ``ts``, ``sg``, ``tp``, ``base`` (the join) and ``f`` (the fact)."""
-    from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL
-    from tarmac.plans.staging import STAGED_TABLE_SQL
-
     live = {t: f"SELECT * FROM ({STAGED_TABLE_SQL[t]}) WHERE NOT _fivetran_deleted"
             for t in ("ticket", "ticket_segment", "segment", "ticket_passenger")}
     token = "'_dbt_utils_surrogate_key_null_'"
@@ -287,9 +305,6 @@ ROUTE_BOOKING_WINDOW_MIX_SQL = (FACT_CTES_SQL + "SELECT departure_city, arrival_
 
 
 def _booking_side_sql() -> str:
-    from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL
-    from tarmac.plans.staging import STAGED_TABLE_SQL
-
     return (f"WITH bk AS ({LATEST_BOOKING_STATE_SQL}), "
             f"tk AS (SELECT * FROM ({STAGED_TABLE_SQL['ticket']}) WHERE NOT _fivetran_deleted), "
             f"tp AS (SELECT * FROM ({STAGED_TABLE_SQL['ticket_passenger']}) WHERE NOT _fivetran_deleted), "

@@ -20,8 +20,10 @@ from tarmac.functions import derive
 from tarmac.functions.keys import surrogate_key
 from tarmac.operators import history as hist
 from tarmac.operators.joins import skew_aware_left_join
-from tarmac.plans.bookings import latest_bookings
-from tarmac.plans.staging import staged
+from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL, latest_bookings
+from tarmac.plans.staging import STAGED_TABLE_SQL, staged
+from tarmac.session import fresh_location
+from tarmac.sources.sinks import publish_view, read_table, write_table
 
 KEY = "passenger_id"
 # Monthly snapshot schedule used to rebuild history from the change log.
@@ -143,14 +145,23 @@ def _bookings(spark: SparkSession, data_dir: str, run: RunContext) -> DataFrame:
     return latest_bookings(staged(spark, data_dir, "booking", run))
 
 
-def passenger_snapshot(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """One snapshot run over the current source with no earlier history."""
-    return snapshot_now(spark, data_dir, run)
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    write_table(df, path)
+    return read_table(df.sparkSession, path, df.schema)
 
 
-def passenger_history_replay(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Passenger history after monthly snapshot runs over the change log."""
-    return passenger_history(spark, data_dir, run)
+def passenger_snapshot(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN,
+                       target: str | None = None) -> DataFrame:
+    """One snapshot run over the current source with no earlier history, stored
+    as the table ``passenger_history`` (swapped in only after a complete write)."""
+    return _stored(snapshot_now(spark, data_dir, run), target or fresh_location(spark, "passenger_history"))
+
+
+def passenger_history_replay(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN,
+                             target: str | None = None) -> DataFrame:
+    """Passenger history after monthly snapshot runs over the change log, stored
+    as the table ``passenger_history`` (swapped in only after a complete write)."""
+    return _stored(passenger_history(spark, data_dir, run), target or fresh_location(spark, "passenger_history"))
 
 
 def passenger_history_checks(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
@@ -169,14 +180,22 @@ def passenger_version_metrics(spark: SparkSession, data_dir: str, run: RunContex
     return version_metrics(versions, _bookings(spark, data_dir, run))
 
 
-def dim_passenger(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Every passenger version with profile fields and point-in-time metrics."""
+def passenger_dimension(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
+    """Every passenger version with profile fields and point-in-time metrics (not stored)."""
     return build_dimension(passenger_history(spark, data_dir, run), _bookings(spark, data_dir, run), run)
 
 
+def dim_passenger(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN, target: str | None = None) -> DataFrame:
+    """The passenger dimension written in full as the table ``curation_passenger``
+    at ``target`` (default: a new folder under the session's storage root) and
+    exposed unchanged as the view ``dim_passenger``."""
+    stored = _stored(passenger_dimension(spark, data_dir, run), target or fresh_location(spark, "curation_passenger"))
+    return publish_view(stored, "dim_passenger")
+
+
 def current_passengers(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """The open version of each passenger from the dimension."""
-    dim = dim_passenger(spark, data_dir, run)
+    dim = passenger_dimension(spark, data_dir, run)
     return dim.where("is_current").select(KEY, "dw_passenger_id", "full_name", "email_domain", "age_group",
                                           "total_bookings", "lifetime_value", hist.VALID_FROM)
 
@@ -252,9 +271,6 @@ _SCD_ID_SQL = "md5(passenger_id || '|' || strftime({t}, '%Y-%m-%d %H:%M:%S.%f'))
 
 
 def _passenger_sql() -> dict[str, str]:
-    from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL
-    from tarmac.plans.staging import STAGED_TABLE_SQL
-
     ties = ", ".join(f"{c} DESC NULLS LAST" for c in _STAGED_PASSENGER_COLUMNS)
     business = ", ".join(_STAGED_PASSENGER_COLUMNS[:-1])
     snapshot = (

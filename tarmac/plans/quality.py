@@ -8,8 +8,8 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.operators import quality
-from tarmac.plans.fact import FactInputs, build_fact
-from tarmac.plans.staging import staged
+from tarmac.plans.fact import FACT_CTES_SQL, FactInputs, build_fact
+from tarmac.plans.staging import STAGED_TABLE_SQL, staged
 
 NOT_NULL = ["passenger_id", "issue_date", "base_price"]
 RELATIONSHIPS = {"booking_id": "booking", "ticket_id": "ticket", "segment_id": "segment"}
@@ -154,9 +154,6 @@ def fact_contract_check(spark: SparkSession, data_dir: str, run: RunContext = DE
 # ---- independent SQL (DuckDB) that tests compare with -----------------------------------
 
 def _quality_sql() -> dict[str, str]:
-    from tarmac.plans.fact import FACT_CTES_SQL
-    from tarmac.plans.staging import STAGED_TABLE_SQL
-
     parents = {c: f"SELECT {c} FROM ({STAGED_TABLE_SQL[t]})" for c, t in RELATIONSHIPS.items()}
     tests = [f"SELECT 'not_null__{c}' AS test_name, count(*) FILTER (WHERE {c} IS NULL) AS failures FROM f" for c in NOT_NULL]
     tests += [f"SELECT 'relationships__{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN ({parents[c]})) FROM f"

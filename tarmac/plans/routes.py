@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.functions import derive
 from tarmac.functions.keys import surrogate_key
-from tarmac.plans.staging import live_segments
+from tarmac.plans.staging import LIVE_SEGMENTS_SQL, live_segments
+from tarmac.session import fresh_location
+from tarmac.sources.sinks import publish_view, read_table, write_table
 
 ROUTE = ["departure_city", "arrival_city"]
 SEASON_COLUMNS = ["winter_flight_count", "spring_flight_count", "summer_flight_count", "autumn_flight_count"]
@@ -258,16 +260,19 @@ def curation_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT
     return curate_routes(live_segments(spark, data_dir, run), run)
 
 
-def dim_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Route dimension keyed by the hashed city pair."""
-    return route_dimension(curation_route(spark, data_dir, run))
+def dim_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN, target: str | None = None) -> DataFrame:
+    """Route dimension: the curated routes are written in full as the table
+    ``curation_route`` at ``target`` (default: a new folder under the session's
+    storage root) and exposed as the view ``dim_route``, hashed route key first."""
+    curated = curation_route(spark, data_dir, run)
+    path = target or fresh_location(spark, "curation_route")
+    write_table(curated, path)
+    return publish_view(route_dimension(read_table(spark, path, curated.schema)), "dim_route")
 
 
 # ---- independent SQL (DuckDB) that tests compare with: plain distinct aggregates over live legs ---------------------
 
 def _route_sql() -> str:
-    from tarmac.plans.staging import LIVE_SEGMENTS_SQL
-
     season = "count(DISTINCT CASE WHEN month(departure_date) IN ({m}) THEN segment_id END)"
     return (
         "SELECT departure_city, arrival_city, count(DISTINCT segment_id) AS segment_count, "
@@ -327,8 +332,6 @@ TOP_ROUTES_BY_BOOKINGS_SQL = ("SELECT popularity_rank, departure_city, arrival_c
 
 
 def _monthly_sql() -> str:
-    from tarmac.plans.staging import LIVE_SEGMENTS_SQL
-
     return ("SELECT departure_city, arrival_city, CAST(date_trunc('month', departure_date) AS DATE) AS departure_month, "
             "count(DISTINCT segment_id) AS segment_count, count(DISTINCT booking_id) AS booking_count "
             f"FROM ({LIVE_SEGMENTS_SQL}) GROUP BY ALL")

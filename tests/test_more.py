@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tarmac.config import RunContext
 from tarmac.operators.merge import merge_audit
 from tarmac.plans import routes
-from tarmac.plans.fact import FACT_COLUMNS, curate_ticket_segments
+from tarmac.plans.fact import FACT_COLUMNS, curated_fact
 from tarmac.plans.incremental import FACT_INPUTS, FactStore, fact_partitioned_write, refresh_fact
 from tarmac.plans.quality import contract_check_of
 from tarmac.plans.staging import staged
@@ -32,7 +32,7 @@ def test_approximate_route_counts_within_five_percent(spark, data_root, scale, s
 
 def test_partitioned_write_round_trip(spark, small_dir):
     listing = fact_partitioned_write(spark, small_dir)
-    fact = curate_ticket_segments(spark, small_dir)
+    fact = curated_fact(spark, small_dir)
     expected = fact.groupBy("booking_date").agg(F.count(F.lit(1)).alias("row_count"),
                                                 F.count_distinct("departure_city").alias("departure_city_count"))
     assert listing.exceptAll(expected).count() == 0 and expected.exceptAll(listing).count() == 0
@@ -62,7 +62,7 @@ def test_schema_evolution_appends_new_columns(spark, small_dir):
 
 
 def test_contract_check_flags_a_wrong_type(spark, small_dir):
-    fact = curate_ticket_segments(spark, small_dir).withColumn("duration_minutes", F.col("duration_minutes").cast("long"))
+    fact = curated_fact(spark, small_dir).withColumn("duration_minutes", F.col("duration_minutes").cast("long"))
     rows = {(r.rule, r.column_name): r for r in contract_check_of(spark, fact).collect()}
     assert not rows[("type", "duration_minutes")].passed and rows[("type", "fare_class")].passed
     assert rows[("not_null", "ticket_id")].failing_rows == fact.where("ticket_id is null").count()
@@ -79,3 +79,17 @@ def test_route_stream_restarts_without_double_counting(spark, small_dir):
     got = read_route_traffic(spark, target)
     exact = routes.route_traffic_counts(spark, small_dir).select(got.columns)
     assert got.exceptAll(exact).count() == 0 and exact.exceptAll(got).count() == 0
+
+
+def test_salted_join_equals_plain_join(spark, small_dir):
+    from tarmac.operators.joins import skew_aware_left_join
+    from tarmac.plans.bookings import latest_booking_state
+    from tarmac.plans.passengers import passenger_history
+    bookings = latest_booking_state(spark, small_dir).select("booking_id", "passenger_id", "created_at")
+    versions = passenger_history(spark, small_dir).select(F.col("passenger_id").alias("__pid"), "_dbt_valid_from",
+                                                          "_dbt_valid_to", "email")
+    within = (F.col("created_at") >= F.col("_dbt_valid_from")) & (F.col("created_at") < F.col("_dbt_valid_to"))
+    plain = bookings.join(versions, (F.col("passenger_id") == F.col("__pid")) & within, "left")
+    salted = skew_aware_left_join(bookings, versions, "passenger_id", "__pid", "booking_id", within, threshold=5)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+    assert salted.count() == bookings.count()

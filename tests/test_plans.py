@@ -9,7 +9,7 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [fact.curate_ticket_segments, routes.dim_route, passengers.dim_passenger,
+@pytest.mark.parametrize("job", [fact.curated_fact, routes.curation_route, passengers.passenger_dimension,
                                  bookings.latest_booking_state])
 def test_no_python_and_no_cartesian(spark, small_dir, job):
     text = plan_text(job(spark, small_dir))
