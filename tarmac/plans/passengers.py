@@ -259,6 +259,35 @@ def booking_passenger_version_join(spark: SparkSession, data_dir: str, run: RunC
     return joined.select("booking_id", KEY, "created_at", hist.VALID_FROM, "email")
 
 
+# Profile attributes whose changes between consecutive versions are counted.
+PROFILE_ATTRIBUTES = ["first_name", "last_name", "email", "phone", "date_of_birth", "gender", "nationality",
+                      "passenger_type", "frequent_flyer_number"]
+
+
+def change_frequency(history: DataFrame) -> DataFrame:
+    """Per profile attribute: consecutive version pairs in which it changed
+    (NULL-safe) and the passengers with at least one such change.
+
+    The per-passenger window holds that passenger's versions only; the
+    per-attribute counts are partial aggregates.
+    """
+    w = Window.partitionBy(KEY).orderBy(hist.VALID_FROM, hist.VALID_TO)
+    pairs = history.select(KEY, *[F.lag(c).over(w).alias(f"__prev_{c}") for c in PROFILE_ATTRIBUTES],
+                           *PROFILE_ATTRIBUTES, F.lag(hist.VALID_FROM).over(w).alias("__prev_from"))
+    pairs = pairs.where(F.col("__prev_from").isNotNull())
+    flags = F.array(*[F.struct(F.lit(c).alias("attribute"), (~F.col(c).eqNullSafe(F.col(f"__prev_{c}"))).alias("changed"))
+                      for c in PROFILE_ATTRIBUTES])
+    per_attribute = pairs.select(KEY, F.explode(flags).alias("f"))
+    return per_attribute.groupBy(F.col("f.attribute").alias("attribute")).agg(
+        F.count_if(F.col("f.changed")).alias("changes"),
+        F.count_distinct(F.when(F.col("f.changed"), F.col(KEY))).alias("passengers"))
+
+
+def passenger_change_frequency(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
+    """How often each profile attribute changes between consecutive passenger versions."""
+    return change_frequency(passenger_history(spark, data_dir, run))
+
+
 # ---- independent SQL (DuckDB) that tests compare with -----------------------------------
 # History is derived per scheduled run (newest visible row per passenger and run, then
 # state changes between consecutive runs), unlike the per-arrival window used above.
@@ -355,3 +384,17 @@ def _passenger_sql() -> dict[str, str]:
 
 
 PASSENGER_SQL = _passenger_sql()
+
+
+def _change_frequency_sql() -> str:
+    lagged = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in PROFILE_ATTRIBUTES)
+    parts = " UNION ALL ".join(
+        f"SELECT '{c}' AS attribute, passenger_id, {c} IS DISTINCT FROM p_{c} AS changed FROM pairs" for c in PROFILE_ATTRIBUTES)
+    return (f"WITH h AS ({PASSENGER_SQL['passenger_history_replay']}), pairs AS (SELECT *, {lagged}, "
+            "lag(_dbt_valid_from) OVER w AS p_from FROM h WINDOW w AS (PARTITION BY passenger_id ORDER BY "
+            "_dbt_valid_from, _dbt_valid_to) QUALIFY p_from IS NOT NULL) "
+            f"SELECT attribute, count(*) FILTER (WHERE changed) AS changes, count(DISTINCT passenger_id) FILTER "
+            f"(WHERE changed) AS passengers FROM ({parts}) GROUP BY attribute")
+
+
+PASSENGER_SQL["passenger_change_frequency"] = _change_frequency_sql()

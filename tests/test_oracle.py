@@ -62,6 +62,7 @@ CASES = {
     "booking_passenger_version_join": (passengers.booking_passenger_version_join,
                                        P["booking_passenger_version_join"]),
     "passenger_history_closures": (passengers.passenger_history_closures, P["passenger_history_closures"]),
+    "passenger_change_frequency": (passengers.passenger_change_frequency, P["passenger_change_frequency"]),
     "fact_with_dimensions": (warehouse.fact_with_dimensions, warehouse.FACT_WITH_DIMENSIONS_SQL),
 }
 
