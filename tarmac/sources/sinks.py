@@ -2,9 +2,12 @@
 
 Tables are Parquet folders. A table is never overwritten in place: new content
 is written to a staging folder beside it and swapped in by rename once the
-write has succeeded, so a failed write leaves the old table readable. Folder
-operations go through the Hadoop file-system API of the session, so the same
-code works on local disks, HDFS and object stores.
+write has succeeded, so a failed write leaves the old table readable. The
+replaced contents are not deleted: they move beside the table as
+``<table>.__previous-<id>`` for the storage's retention policy to expire. Only
+staging folders written in the same call are removed. Folder operations go
+through the Hadoop file-system API of the session, so the same code works on
+local disks, HDFS and object stores.
 """
 
 from __future__ import annotations
@@ -73,12 +76,9 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, clust
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(staging)
-    old = _staging(path, "old")
     if fs.exists(path):
-        fs.rename(path, old)
+        fs.rename(path, _staging(path, "previous"))
     fs.rename(staging, path)
-    if fs.exists(old):
-        fs.delete(old)
     return path
 
 
@@ -92,24 +92,26 @@ def rewrite_partitions(content: DataFrame, path: str, partition_by: str, partiti
 
     ``content`` must hold the complete new rows of exactly those partitions.
     It is written to a staging folder first; then each listed partition is
-    swapped in, or removed when the new content leaves it empty (dynamic
+    swapped in, or taken out when the new content leaves it empty (dynamic
     partition overwrite alone would keep such a partition and its stale rows).
+    Replaced partitions move to ``<table>.__previous-<id>``.
     """
     spark = content.sparkSession
     fs = file_system(spark, path)
     staging = _staging(path, "staging")
     data = clustered(content, partition_by, cluster_by, spread) if cluster_by else content
     data.write.mode("errorifexists").partitionBy(partition_by).parquet(staging)
+    previous = _staging(path, "previous")
     done = []
     for value in partitions:
         folder = partition_folder(partition_by, value)
-        target, fresh, old = f"{path}/{folder}", f"{staging}/{folder}", f"{staging}/__old/{folder}"
+        target, fresh = f"{path}/{folder}", f"{staging}/{folder}"
         if fs.exists(target):
-            fs.rename(target, old)
+            fs.rename(target, f"{previous}/{folder}")
         if fs.exists(fresh):
             fs.rename(fresh, target)
         done.append(value)
-    fs.delete(staging)
+    fs.delete(staging)  # written by this call; its partitions have all moved out
     return done
 
 
