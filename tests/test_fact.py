@@ -80,3 +80,15 @@ def test_distinct_count_matches_a_window_count(spark):
     got = sorted((tuple(r) for r in with_distinct_count(df, "v", ["k"], "n").collect()), key=repr)
     assert got == sorted([("a", "x", 2), ("a", "x", 2), ("a", "y", 2), ("b", None, 0), (None, "z", 2),
                           (None, "w", 2), (None, "z", 2)], key=repr)
+
+
+def test_null_spreading_left_join_equals_plain_left_join(spark):
+    from tarmac.operators.joins import left_join_spreading_nulls
+    left = spark.createDataFrame([("B1", "T1"), ("B2", None), ("B3", None), ("B4", "T9"), ("B5", "T1")],
+                                 "booking_id string, tk string")
+    right = spark.createDataFrame([("T1", "S1"), ("T1", "S2"), (None, "S3"), ("T2", "S4")], "ticket_id string, seg string")
+    got = left_join_spreading_nulls(left, right, "tk", "ticket_id", spread="booking_id")
+    plain = left.join(right, left.tk == right.ticket_id, "left")
+    assert got.columns == plain.columns
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0
+    assert got.count() == 7
