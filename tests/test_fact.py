@@ -84,7 +84,8 @@ def test_distinct_count_matches_a_window_count(spark):
 
 def test_null_spreading_left_join_equals_plain_left_join(spark):
     from tarmac.operators.joins import left_join_spreading_nulls
-    left = spark.createDataFrame([("B1", "T1"), ("B2", None), ("B3", None), ("B4", "T9"), ("B5", "T1")],
+    # "T2" as a booking id collides with a ticket id once NULL keys are spread by booking.
+    left = spark.createDataFrame([("B1", "T1"), ("B2", None), ("T2", None), ("B4", "T9"), ("B5", "T1")],
                                  "booking_id string, tk string")
     right = spark.createDataFrame([("T1", "S1"), ("T1", "S2"), (None, "S3"), ("T2", "S4")], "ticket_id string, seg string")
     got = left_join_spreading_nulls(left, right, "tk", "ticket_id", spread="booking_id")
