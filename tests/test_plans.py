@@ -17,6 +17,10 @@ def test_no_python_and_no_cartesian(spark, small_dir, job):
         assert bad not in text
 
 
-def test_changed_since_reaches_the_scan(spark, small_dir):
-    text = bookings.bookings_changed_since(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in text or "GreaterThan(_fivetran_synced" in text
+def test_changed_since_reaches_the_scan_and_prunes_columns(spark, small_dir):
+    text = plan_text(bookings.bookings_changed_since(spark, small_dir))
+    scan = next(line for line in text.splitlines() if "PushedFilters" in line)
+    pushed = scan[scan.index("PushedFilters"):scan.index("ReadSchema")]
+    assert "GreaterThan(_fivetran_synced" in pushed
+    read_schema = scan[scan.index("ReadSchema"):]
+    assert "total_amount" not in read_schema and "booking_status" in read_schema
