@@ -24,3 +24,8 @@ def test_changed_since_reaches_the_scan_and_prunes_columns(spark, small_dir):
     assert "GreaterThan(_fivetran_synced" in pushed
     read_schema = scan[scan.index("ReadSchema"):]
     assert "total_amount" not in read_schema and "booking_status" in read_schema
+
+
+def test_route_counts_avoid_the_distinct_expand(spark, small_dir):
+    text = plan_text(routes.route_traffic_counts(spark, small_dir))
+    assert "Expand" not in text and "Generate" in text
