@@ -29,3 +29,14 @@ def test_changed_since_reaches_the_scan_and_prunes_columns(spark, small_dir):
 def test_route_counts_avoid_the_distinct_expand(spark, small_dir):
     text = plan_text(routes.route_traffic_counts(spark, small_dir))
     assert "Expand" not in text and "Generate" in text
+
+
+def test_fact_spreads_null_ticket_keys_and_limits_before_the_shuffle(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(fact.curated_fact(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(coalesce(tk_ticket_id" in text
+    limits = [line for line in text.splitlines() if "WindowGroupLimit" in line]
+    assert any("Partial" in line for line in limits)
