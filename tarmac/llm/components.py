@@ -13,16 +13,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     one type that can be compared. Edges with a null end and edges from a node to itself are ignored,
     so a node that has no others isn't in the result. Repeated edges do no harm.
 
-    Each round merges every node into the neighbour that comes first in a pseudo-random order, or
-    keeps it if it comes first itself, and goes on with the graph of what is left. The number of
-    rounds grows with the logarithm of the largest component; nothing but the question whether edges
-    are left reaches the driver. Each round is checkpointed, so lost executors cost one round at most.
+    Each round merges every node into the neighbour that comes first in some order, or keeps it if it
+    comes first itself, and goes on with the graph of what is left. Rounds by the order of the nodes
+    themselves, which clear stars around a least node at once, take turns with pseudo-random ones, so the
+    number of rounds grows with the logarithm of the largest component. Nothing but the question whether edges are
+    left reaches the driver. Each round is checkpointed, so lost executors cost one round at most.
     """
     a, b = edges.columns
     left = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct().checkpoint()
     merges: list[DataFrame] = []
     while not left.isEmpty():
-        order = lambda node, salt=len(merges) // 2: F.xxhash64(F.lit(salt), node)
+        order = (lambda node: node) if len(merges) % 2 == 0 else (lambda node, salt=len(merges): F.xxhash64(F.lit(salt), node))
         into = (
             left.union(left.select("b", "a"))
             .groupBy(F.col("a").alias("node"))

@@ -271,7 +271,10 @@ def _compare(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _block_links(one: dict[int, np.ndarray], other: dict[int, np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Confirmed links; a pair that earlier links connect already isn't compared."""
+    """Links from the least node of each component to its others, by confirmed pairs.
+
+    A pair that earlier ones connect already isn't compared.
+    """
     if len(one) + len(other) < 2:
         return
     bits = bitmap_bits(max(len(s) for side in (one, other) for s in side.values()))
@@ -292,8 +295,8 @@ def _block_links(one: dict[int, np.ndarray], other: dict[int, np.ndarray], perce
         for i, j in zip(a.tolist(), b.tolist(), strict=True):
             x, y = find(nodes[i]), find(right_nodes[j])
             if x != y and similar(sets[i], right_sets[j], percent):
-                root[x] = y
-                yield nodes[i], right_nodes[j]
+                root[max(x, y)] = min(x, y)
+    yield from ((find(n), n) for n in root if find(n) != n)
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:
