@@ -20,24 +20,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     left reaches the driver. Each round is checkpointed, so lost executors cost one round at most.
     """
     a, b = edges.columns
-    left = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a <> b").distinct().checkpoint()
+    left = edges.select(F.col(a).alias("a"), F.col(b).alias("b"), F.lit(0).alias("round")).where("a <> b").distinct().checkpoint()
     merges: list[DataFrame] = []
+    # The round is a column and not a literal, so that all rounds run the same generated code.
+    rank = lambda node: F.struct(
+        F.when(F.col("round") % 2 == 0, 0).otherwise(F.xxhash64("round", node)).alias("order"), F.col(node).alias("node"))
     while not left.isEmpty():
-        order = (lambda node: node) if len(merges) % 2 == 0 else (lambda node, salt=len(merges): F.xxhash64(F.lit(salt), node))
         into = (
-            left.union(left.select("b", "a"))
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min(F.struct(order(F.col("b")).alias("rank"), F.col("b").alias("node"))).alias("first"))
-            .select("node", F.when(F.col("first.rank") < order(F.col("node")), F.col("first.node"))
-                    .otherwise(F.col("node")).alias("component"))
+            left.union(left.select("b", "a", "round"))
+            .groupBy("a", "round")
+            .agg(F.min(rank("b")).alias("first"))
+            .select(F.col("a").alias("node"), F.least("first", rank("a"))["node"].alias("component"))
             .checkpoint()
         )
         merges.append(into)
+        into = into.hint("merge")  # keeps the tables of all rounds out of the driver
         left = (
             left.join(into.select(F.col("node").alias("a"), F.col("component").alias("a_into")), "a")
             .join(into.select(F.col("node").alias("b"), F.col("component").alias("b_into")), "b")
             .where("a_into <> b_into")
-            .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"))
+            .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"),
+                    (F.col("round") + 1).alias("round"))
             .distinct()
             .checkpoint()
         )
@@ -46,6 +49,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = merges.pop()
     while merges:
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merges.pop().join(later, "component", "left").select(
+        labels = merges.pop().join(later.hint("merge"), "component", "left").select(
             "node", F.coalesce("final", "component").alias("component"))
     return labels.checkpoint()

@@ -27,6 +27,9 @@ BLOCK = 1024
 
 CLASS_RATIO = 1.6
 
+#: Most bits (a power of two) of the filter that spares texts without a candidate the way to a join.
+FILTER_BITS = 28
+
 
 def ngram_jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Link documents whose sets of `words`-grams have a Jaccard similarity of `percent` or more.
@@ -220,9 +223,9 @@ def _links_within(rows: DataFrame, sets: DataFrame, candidates: DataFrame, words
     )
     blocks = members.groupBy("candidate").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).checkpoint()
     placed = members.join(blocks, "candidate").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    rows = _likely(rows.select("row_key", "text"), members)
     texts = (
-        rows.select("row_key", "text")
-        .join(placed, "row_key")
+        rows.join(placed, "row_key")
         .select("candidate", "block", F.lit(0).alias("against"), F.lit(0).alias("side"), "node", "text", "blocks")
     )
     within = _compare(texts.drop("blocks"), words, percent).checkpoint()
@@ -247,11 +250,33 @@ def _links_within(rows: DataFrame, sets: DataFrame, candidates: DataFrame, words
         .unionByName(found.join(fronts, "candidate").select("candidate", "row_key", "node", "block", "against", F.lit(1).alias("side")))
         .where("block <> against")
     )
-    across = rows.select("row_key", "text").join(meeting, "row_key").select(
+    across = rows.join(meeting, "row_key").select(
         "candidate", "block", "against", "side", "node", "text")
     return within.union(_compare(across, words, percent))
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows whose row_key may be in `wanted`, told by a bitmap of the keys' last bits.
+
+    The bitmap has some 16 bits for each wanted key, up to a fixed size; beyond it more rows pass that a join then drops.
+    """
+    bits = min(FILTER_BITS, max(15, (16 * wanted.count()).bit_length()))
+    place = F.col("row_key").bitwiseAND(F.lit((1 << bits) - 1))
+    marks = wanted.groupBy(F.shiftright(place, 15).alias("at")).agg(
+        F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("marks")).toArrow()
+    table = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
+    for at, marked in zip(marks.column("at").to_pylist(), marks.column("marks").to_pylist(), strict=True):
+        table[at] = np.frombuffer(marked, np.uint8)
+    shared = rows.sparkSession.sparkContext.broadcast(table.ravel())
+
+    def choose(batches):
+        for batch in batches:
+            at = batch.column("row_key").to_numpy() & ((1 << bits) - 1)
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return rows.mapInArrow(choose, rows.schema)
+
+
 def _compare(texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within each block: among all its sets, or between its two sides if it has two."""
 
