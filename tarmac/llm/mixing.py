@@ -20,6 +20,14 @@ TOLERANCE = 1e-6
 ROUNDS = 60
 
 
+#: Sources up to which their table is sent to all executors; with more, Spark joins by shuffling.
+FEW_SOURCES = 100_000
+
+
+def if_few(sources: DataFrame) -> DataFrame:
+    return F.broadcast(sources) if sources.count() <= FEW_SOURCES else sources
+
+
 def word_count(text: Column) -> Column:
     """Words separated by ASCII blanks; 0 for a null text."""
     return F.coalesce(F.size(F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")), F.lit(0)).cast("long")
@@ -111,14 +119,14 @@ def with_copies(docs: DataFrame, targets: DataFrame, most: float = 2.0) -> DataF
         return F.floor(document_rate(F.col("size"), F.col("tilt"), F.col("unit"), most) + chance).cast("int")
 
     same = F.col("of").eqNullSafe(F.col("source"))
-    totals = narrow.join(solved, same).groupBy("of").agg(
+    totals = narrow.join(if_few(solved), same).groupBy("of").agg(
         F.first("target").alias("wanted"),
         *(F.sum(F.col("size") * copies(F.col("row"), F.lit(k))).alias(f"total_{k}") for k in range(ROUNDINGS)))
     nearest = reduce(F.least, [
         F.struct(F.abs(F.col(f"total_{k}") - F.col("wanted")).alias("miss"), F.lit(k).alias("rounding")) for k in range(ROUNDINGS)])
     chosen = totals.select(F.col("of").alias("source"), nearest["rounding"].alias("rounding"))
     plan = solved.join(chosen, same).drop("source").checkpoint()
-    return docs.join(plan, same).withColumn(
+    return docs.join(if_few(plan), same).withColumn(
         "copies", copies(F.xxhash64("doc_id", "text"), F.col("rounding"))).drop("of", "tilt", "unit", "rounding")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.ans import Coder, scaled_frequencies
-from tarmac.llm.tokens import TextEncoder
+from tarmac.llm.tokens import text_encoder
 from tarmac.session import fresh_location
 
 BLOCK = 1 << 20
@@ -39,10 +39,10 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> N
     """
 
     def encode(batches):
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                some = batch.slice(first, 1000)
+            for first in range(0, batch.num_rows, 500):
+                some = batch.slice(first, 500)
                 ids = [np.append(i, np.uint32(end_id)) for i in encoder.encode(some.column("text"))]
                 small = [i.astype("<u2") if i.max() < 1 << 16 else i.astype("<u4") for i in ids]
                 yield pa.RecordBatch.from_arrays(
@@ -73,9 +73,12 @@ def _count(encoded: DataFrame) -> DataFrame:
     def count(batches):
         total = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            for packed, size in zip(batch.column("ids").to_pylist(), batch.column("n_tokens").to_pylist(), strict=True):
-                own = np.bincount(_ids(packed, size), minlength=len(total))
-                total = np.pad(total, (0, len(own) - len(total))) + own
+            packed = batch.column("ids").to_pylist()
+            sizes = batch.column("n_tokens").to_pylist()
+            for first in range(0, len(packed), 500):
+                own = np.bincount(np.concatenate([_ids(p, n) for p, n in zip(packed[first : first + 500], sizes[first : first + 500], strict=True)]))
+                total = np.pad(total, (0, max(0, len(own) - len(total))))
+                total[: len(own)] += own
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "times"])
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-SLICE_TEXTS = 1000
+SLICE_TEXTS = 500
 
-#: Words whose ids a task keeps for later texts; beyond them it starts afresh.
-KNOWN_WORDS = 400_000
+#: Words whose ids a worker keeps for later texts; beyond them it forgets those that came only once.
+KNOWN_WORDS = 250_000
 
 _MARK = "^"
 
@@ -29,14 +31,21 @@ class TextEncoder:
         self.by_word = len(self.mark) == 1 and all(
             self._ids(whole) == [i for word in whole.split() for i in self._ids(word)]
             for whole in ("a b", " a  b ", "a\nb\n\n c", "A^ ^b 'S s", "é ́e, 12 3."))
-        self._forget()
+        self.known: dict[str, int] = {}
+        self.flat, self.ends, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        keep = np.flatnonzero(self.uses > 1)
+        if len(keep) > KNOWN_WORDS // 2:
+            keep = keep[:0]
+        words, sizes = list(self.known), np.diff(self.ends)[keep]
+        self.flat = self.flat[_ranges(self.ends[keep], sizes)]
+        self.ends = np.concatenate([[0], np.cumsum(sizes)])
+        self.known = {words[k]: i for i, k in enumerate(keep.tolist())}
+        self.uses = np.ones(len(keep), np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of each text; a null text is an empty one."""
@@ -52,12 +61,13 @@ class TextEncoder:
         if len(self.known) > KNOWN_WORDS:
             self._forget()
         self._learn(list({w: None for words in split for w in words if w not in self.known}))
-        sizes = np.diff(self.ends)
-        for words in split:
-            which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            size = sizes[which]
-            skipped = np.cumsum(size) - size
-            yield self.flat[np.repeat(self.ends[which] - skipped, size) + np.arange(size.sum())]
+        which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        self.uses += np.bincount(which, minlength=len(self.uses))
+        sizes = np.diff(self.ends)[which]
+        ids = self.flat[_ranges(self.ends[which], sizes)]
+        words = np.cumsum([0, *map(len, split)])
+        ends = np.concatenate([[0], np.cumsum(sizes)])[words].tolist()
+        yield from (ids[start:end] for start, end in pairwise(ends))
 
     def _learn(self, words: list[str]) -> None:
         """Encode many words in a row, with a mark between them that tells their ids apart."""
@@ -76,4 +86,16 @@ class TextEncoder:
             pieces.append(np.array(encoded.ids, dtype=np.uint32))
         self.known.update(zip([*plain, *marked], range(len(self.known), len(self.known) + len(words)), strict=True))
         self.flat = np.concatenate(pieces)
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *lengths]))])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places start, start + 1, ... of each range, one range after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The worker's encoder, which later tasks go on using."""
+    return TextEncoder(path)
