@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 SLICE_TEXTS = 500
 
 #: Words whose ids a worker keeps for later texts; beyond them it forgets those that came only once.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 500_000
 
 _MARK = "^"
 
@@ -30,7 +30,8 @@ class TextEncoder:
         self.mark = self._ids(_MARK)
         self.by_word = len(self.mark) == 1 and all(
             self._ids(whole) == [i for word in whole.split() for i in self._ids(word)]
-            for whole in ("a b", " a  b ", "a\nb\n\n c", "A^ ^b 'S s", "é ́e, 12 3."))
+            for whole in ("a b", " a  b ", "a\nb\n\n c", "A^ ^b 'S s", "é ́e, 12 3.")) and all(
+            self._ids(word + stop) == self._ids(word) + self._ids(stop) for word in ("ab", "é") for stop in ",.")
         self.known: dict[str, int] = {}
         self.flat, self.ends, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
@@ -70,12 +71,27 @@ class TextEncoder:
         yield from (ids[start:end] for start, end in pairwise(ends))
 
     def _learn(self, words: list[str]) -> None:
+        """Learn new words; those that end in a comma or full stop from the word before it and the stop."""
+        ends_in_stop = [len(w) > 1 and w[-1] in ",." and w[-2].isalpha() for w in words]
+        bare = [w[:-1] if stop else w for w, stop in zip(words, ends_in_stop, strict=True)]
+        self._encode_words(list(dict.fromkeys(w for w in chain(bare, ",.") if w not in self.known)))
+        stopped = [w for w, stop in zip(words, ends_in_stop, strict=True) if stop]
+        parts = np.array([(self.known[w[:-1]], self.known[w[-1]]) for w in stopped], np.int64).reshape(-1)
+        sizes = np.diff(self.ends)[parts]
+        self._add(stopped, self.flat[_ranges(self.ends[parts], sizes)], sizes.reshape(-1, 2).sum(axis=1))
+
+    def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
+        self.flat = np.concatenate([self.flat, ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+
+    def _encode_words(self, words: list[str]) -> None:
         """Encode many words in a row, with a mark between them that tells their ids apart."""
         plain = [w for w in words if _MARK not in w]
         marked = [w for w in words if _MARK in w]
         groups = [f" {_MARK} ".join(plain[i : i + 500]) for i in range(0, len(plain), 500)]
-        pieces = [self.flat]
-        lengths = []
+        pieces, lengths = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for encoded in self.tokenizer.encode_batch_fast(groups, add_special_tokens=False):
             ids = np.array([*encoded.ids, *self.mark], dtype=np.uint32)
             is_mark = ids == self.mark[0]
@@ -84,10 +100,7 @@ class TextEncoder:
         for encoded in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False):
             lengths.append(np.array([len(encoded.ids)]))
             pieces.append(np.array(encoded.ids, dtype=np.uint32))
-        self.known.update(zip([*plain, *marked], range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.flat = np.concatenate(pieces)
-        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate([np.zeros(0, np.int64), *lengths]))])
+        self._add([*plain, *marked], np.concatenate(pieces), np.concatenate(lengths))
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
