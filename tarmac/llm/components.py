@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.scratch import ScratchTables
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of `edges`, whose two columns name the ends of each edge.
@@ -17,38 +19,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
     comes first itself, and goes on with the graph of what is left. Rounds by the order of the nodes
     themselves, which clear stars around a least node at once, take turns with pseudo-random ones, so the
     number of rounds grows with the logarithm of the largest component. Nothing but the question whether edges are
-    left reaches the driver. Each round is checkpointed, so lost executors cost one round at most.
+    left reaches the driver.
+    Each round is written to the shared folder, so lost executors cost one round at most.
     """
     a, b = edges.columns
-    left = edges.select(F.col(a).alias("a"), F.col(b).alias("b"), F.lit(0).alias("round")).where("a <> b").distinct().checkpoint()
+    scratch = ScratchTables(edges.sparkSession, "components")
+    left = scratch.keep(edges.select(F.col(a).alias("a"), F.col(b).alias("b"), F.lit(0).alias("round")).where("a <> b").distinct())
     merges: list[DataFrame] = []
     # The round is a column and not a literal, so that all rounds run the same generated code.
     rank = lambda node: F.struct(
         F.when(F.col("round") % 2 == 0, 0).otherwise(F.xxhash64("round", node)).alias("order"), F.col(node).alias("node"))
     while not left.isEmpty():
-        into = (
+        into = scratch.keep(
             left.union(left.select("b", "a", "round"))
             .groupBy("a", "round")
             .agg(F.min(rank("b")).alias("first"))
             .select(F.col("a").alias("node"), F.least("first", rank("a"))["node"].alias("component"))
-            .checkpoint()
         )
         merges.append(into)
-        into = into.hint("merge")  # keeps the tables of all rounds out of the driver
-        left = (
+        left = scratch.keep(
             left.join(into.select(F.col("node").alias("a"), F.col("component").alias("a_into")), "a")
             .join(into.select(F.col("node").alias("b"), F.col("component").alias("b_into")), "b")
             .where("a_into <> b_into")
             .select(F.least("a_into", "b_into").alias("a"), F.greatest("a_into", "b_into").alias("b"),
                     (F.col("round") + 1).alias("round"))
             .distinct()
-            .checkpoint()
         )
-    if not merges:
-        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    labels = merges.pop()
+    labels = merges.pop() if merges else left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     while merges:
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = merges.pop().join(later.hint("merge"), "component", "left").select(
+        labels = merges.pop().join(later, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component"))
-    return labels.checkpoint()
+    labels = labels.checkpoint()
+    scratch.remove()
+    return labels

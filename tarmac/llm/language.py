@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.subwords import SubwordModel, labelled_sample, softmax, train
+from tarmac.llm.subwords import SubwordModel, learn, softmax, train
 from tarmac.llm.toxicity import held_out
 
 #: Texts of each language that the model learns from, at most by a small chance excess.
@@ -26,13 +26,13 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> SubwordModel |
     A fifth of the sample is kept out of the training. It sets the temperature that makes the model's
     probabilities match how often its answers are right.
     """
-    texts, answers = labelled_sample(labelled, F.col("lang"), sample, 0)
-    if not texts:
-        return None
-    order = sorted(range(len(texts)), key=lambda i: texts[i][0])
-    rest = [i for k, i in enumerate(order) if k % 5 or len(order) < 50]
+    return learn(labelled, F.col("lang"), sample, 0, _fit)
+
+
+def _fit(texts: list, answers: list) -> SubwordModel:
+    rest = [i for i in range(len(texts)) if i % 5 or len(texts) < 50]
     model = train([texts[i] for i in rest], [answers[i] for i in rest], 0, epochs=4)
-    checks = [i for i in set(order) - set(rest) if answers[i] in model.labels]
+    checks = [i for i in sorted(set(range(len(texts))) - set(rest)) if answers[i] in model.labels]
     if not checks:
         return model
     logits = np.stack([

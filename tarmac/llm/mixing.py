@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.scratch import ScratchTables
+
 #: Pseudo-random roundings of the rates that compete to come nearest to a source's target.
 ROUNDINGS = 64
 
@@ -77,8 +79,9 @@ def balance(sizes: DataFrame, targets: DataFrame, most: float = 2.0) -> DataFram
             "full": F.col("target") >= F.col("source_size") * most * (1 - TOLERANCE),
             "low": F.lit(-1e6), "high": F.coalesce(F.lit(most), F.lit(0)) * F.col("unit") / F.coalesce("least", F.lit(1)),
             "tilt": F.lit(0.0), "gap": F.lit(None).cast("double")})
-        .checkpoint()
     )
+    scratch = ScratchTables(sizes.sparkSession, "balance")
+    state = scratch.keep(state)
     rate = document_rate(F.col("size"), F.col("tilt"), F.col("unit"), most)
     words = F.col("size") * F.col("documents")
     for _ in range(ROUNDS):
@@ -94,11 +97,13 @@ def balance(sizes: DataFrame, targets: DataFrame, most: float = 2.0) -> DataFram
         newton = F.when(F.col("slope") > 0, F.col("tilt") - F.col("gap") / F.col("slope"))
         done = F.col("full") | (F.abs("gap") <= F.col("target") * TOLERANCE)
         step = F.when(done, F.col("tilt")).when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
-        state = moved.withColumns({"low": low, "high": high, "tilt": step, "done": done}).select(
-            *state.columns[: state.columns.index("gap") + 1], "done").checkpoint()
+        state = scratch.keep(moved.withColumns({"low": low, "high": high, "tilt": step, "done": done}).select(
+            *state.columns[: state.columns.index("gap") + 1], "done"))
         if not state.where("not done").take(1):
             break
-    return state.select("source", "target", "source_size", "unit", F.when(~F.col("full"), F.col("tilt")).alias("tilt"))
+    solved = state.select("source", "target", "source_size", "unit", F.when(~F.col("full"), F.col("tilt")).alias("tilt")).checkpoint()
+    scratch.remove()
+    return solved
 
 
 def with_copies(docs: DataFrame, targets: DataFrame, most: float = 2.0) -> DataFrame:
@@ -112,7 +117,7 @@ def with_copies(docs: DataFrame, targets: DataFrame, most: float = 2.0) -> DataF
     docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
     narrow = docs.select("source", "size", F.xxhash64("doc_id", "text").alias("row")).checkpoint()
     solved = balance(narrow.groupBy("source", "size").agg(F.count("*").alias("documents")).checkpoint(), targets, most)
-    solved = solved.withColumnRenamed("source", "of").checkpoint()
+    solved = solved.withColumnRenamed("source", "of")
 
     def copies(row: Column, rounding: Column) -> Column:
         chance = F.pmod(F.xxhash64(row, rounding), F.lit(1 << 40)) / F.lit(float(1 << 40))

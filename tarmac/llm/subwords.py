@@ -1,4 +1,4 @@
-"""Linear softmax over averaged subword embeddings, trained in numpy and applied to whole texts in tasks.
+"""Linear softmax over averaged subword embeddings, trained in numpy by one task and applied to whole texts in all.
 
 A text is the mean of the embeddings of all its character n-grams. Words carry a mark at both ends, so
 an n-gram knows whether it begins or ends one. N-grams share a table by their hash, which gives
@@ -7,7 +7,8 @@ words that were never seen the vectors of the parts they have in common with kno
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,11 +110,12 @@ def gram_counts(column: pa.Array, neutral: int) -> Iterator[tuple[bytes, bytes]]
             yield ids.astype(np.uint32).tobytes(), (counts / max(1, len(own) + neutral)).astype(np.float32).tobytes()
 
 
-def labelled_sample(rows: DataFrame, label: Column, per_label: dict | int, neutral: int) -> tuple[list, list]:
-    """N-gram shares and labels of about `per_label` texts of each label, a number or one for each.
+def learn(rows: DataFrame, label: Column, per_label: dict | int, neutral: int,
+          fit: Callable[[list, list], SubwordModel]) -> SubwordModel | None:
+    """Fit a model to about `per_label` texts of each label, a number or one for each; None without any.
 
-    `rows` has a text column. The sample follows a hash of the text, so it is the same in every run, and no
-    more than it reaches the driver. Null texts and labels are left out.
+    `rows` has a text column. The sample follows a hash of the text, so it is the same in every run. One task gets the
+    n-gram shares of the whole sample and fits; only the model reaches the driver. Null texts and labels are left out.
     """
     rows = rows.select("text", label.alias("label")).where("text is not null and label is not null")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
@@ -129,10 +131,18 @@ def labelled_sample(rows: DataFrame, label: Column, per_label: dict | int, neutr
                 [batch.column("label"), *(pa.array([x[k] for x in packed], pa.binary()) for k in (0, 1))],
                 ["label", "ids", "shares"])
 
+    def run(batches):
+        texts, labels = [], []
+        for batch in batches:
+            texts += zip(batch.column("ids").to_pylist(), batch.column("shares").to_pylist(), strict=True)
+            labels += batch.column("label").to_pylist()
+        order = sorted(range(len(texts)), key=lambda i: texts[i])
+        model = fit([texts[i] for i in order], [labels[i] for i in order]) if texts else None
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
     kind = rows.schema["label"].dataType.simpleString()
-    found = rows.where(wanted).mapInArrow(pack, f"label {kind}, ids binary, shares binary").toArrow()
-    ids, shares = found.column("ids").to_pylist(), found.column("shares").to_pylist()
-    return list(zip(ids, shares, strict=True)), found.column("label").to_pylist()
+    found = rows.where(wanted).mapInArrow(pack, f"label {kind}, ids binary, shares binary").repartition(1).mapInArrow(run, "model binary")
+    return pickle.loads(found.first()["model"]) if counts else None
 
 
 def train(texts: list[tuple[bytes, bytes]], answers: list, neutral: int, *, dimensions: int = 4, epochs: int | None = None,

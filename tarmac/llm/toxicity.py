@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.subwords import SubwordModel, labelled_sample, train
+from tarmac.llm.subwords import SubwordModel, learn, train
 
 #: Texts of each label that the model learns from, at most by a small chance excess.
 SAMPLE = {1: 2000, 0: 5000}
@@ -18,8 +18,8 @@ NEUTRAL = 800
 
 def learn_toxicity(labelled: DataFrame, sample: dict[int, int] = SAMPLE) -> SubwordModel | None:
     """Learn from text and toxic (0 or 1; other rows are ignored); None if there is nothing to learn from."""
-    texts, answers = labelled_sample(labelled.where("toxic in (0, 1)"), F.col("toxic").cast("int"), sample, NEUTRAL)
-    return train(texts, answers, NEUTRAL) if texts else None
+    return learn(labelled.where("toxic in (0, 1)"), F.col("toxic").cast("int"), sample, NEUTRAL,
+                 lambda texts, answers: train(texts, answers, NEUTRAL))
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel | None) -> DataFrame:
