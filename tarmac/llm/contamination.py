@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.hashing import ALPHANUMERIC, U64, hashed_words, windows
+from tarmac.llm.hashing import ALPHANUMERIC, U64, hashed_words, lookup, windows
 
 SHINGLE = 3
 
@@ -98,7 +98,7 @@ def _by_rarest_shingle(docs: DataFrame, some: pa.Table) -> Windows:
         for batch in batches:
             for part in hashed_words(batch.column("text"), ALPHANUMERIC):
                 for size in sizes:
-                    at, there = _lookup(shared.value, windows(part.words, size))
+                    at, there = lookup(shared.value, windows(part.words, size))
                     total += np.bincount(at[there], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["shingle", "times"])
@@ -112,25 +112,12 @@ def _by_rarest_shingle(docs: DataFrame, some: pa.Table) -> Windows:
     return Windows(anchors[order], places[order], lengths[order], padded[order], items[order], names)
 
 
-def _lookup(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each value in the sorted `known`, and whether it is there. Most aren't, and a small table of hash bits tells."""
-    bits = min(22, max(10, (8 * len(known)).bit_length()))
-    maybe = np.zeros(1 << bits, dtype=bool)
-    maybe[known >> U64(64 - bits)] = True
-    some = np.flatnonzero(maybe[values >> U64(64 - bits)])
-    at = np.zeros(len(values), np.int64)
-    there = np.zeros(len(values), dtype=bool)
-    at[some] = np.minimum(np.searchsorted(known, values[some]), len(known) - 1)
-    there[some] = known[at[some]] == values[some]
-    return at, there
-
-
 def occurrences(words: np.ndarray, offsets: np.ndarray, table: Windows) -> tuple[np.ndarray, np.ndarray]:
     """(start, window) of every place where a window occurs within one text."""
     anchors, first, many = np.unique(table.anchors, return_index=True, return_counts=True)
     starts, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for size in sorted({min(SHINGLE, int(n)) for n in set(table.lengths.tolist())}):
-        at, there = _lookup(anchors, windows(words, size))
+        at, there = lookup(anchors, windows(words, size))
         place = np.flatnonzero(there)
         at = at[place]
         repeats = many[at]

@@ -125,3 +125,18 @@ def distinct_sets(hashes: np.ndarray, owners: np.ndarray, texts: int) -> tuple[n
     new = np.ones(len(hashes), dtype=bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
     return hashes[new], np.searchsorted(owners[new], np.arange(texts + 1))
+
+
+def lookup(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each value in the sorted `known`, and whether it is there. Most aren't, and a small table of hash bits tells."""
+    if not len(known):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), dtype=bool)
+    bits = min(22, max(10, (8 * len(known)).bit_length()))
+    maybe = np.zeros(1 << bits, dtype=bool)
+    maybe[known >> U64(64 - bits)] = True
+    some = np.flatnonzero(maybe[values >> U64(64 - bits)])
+    at = np.zeros(len(values), np.int64)
+    there = np.zeros(len(values), dtype=bool)
+    at[some] = np.minimum(np.searchsorted(known, values[some]), len(known) - 1)
+    there[some] = known[at[some]] == values[some]
+    return at, there

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
-from tarmac.llm.hashing import U64, distinct_sets, hashed_words, mix, shingles
+from tarmac.llm.hashing import U64, distinct_sets, hashed_words, lookup, mix, shingles
 from tarmac.llm.signature_tree import SignatureTree, bitmap_bits, possible_pairs, similar
 
 #: Sets that one block of a candidate group compares among each other.
@@ -27,6 +27,9 @@ BLOCK = 1024
 
 CLASS_RATIO = 1.6
 
+#: Share of all documents from which on an n-gram is common. At most (mean set size / share) n-grams can be.
+COMMON = 0.001
+
 #: Most bits (a power of two) of the filter that spares texts without a candidate the way to a join.
 FILTER_BITS = 28
 
@@ -117,16 +120,39 @@ def _size_classes(percent: int) -> list[tuple[int, int, int]]:
     return classes
 
 
-def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _common_ngrams(rows: DataFrame, words: int) -> np.ndarray:
+    """Sorted n-grams of about COMMON of all documents or more, found by counting within batches first.
+
+    Only the work depends on how well they are found: their parts say little about similarity.
+    """
+
+    def count(batches):
+        for batch in batches:
+            hashes = [np.zeros(0, U64), *(h for _, _, h, _ in _text_sets(batch.column("text"), words))]
+            found, times = np.unique(np.concatenate(hashes), return_counts=True)
+            often = times >= max(2, COMMON * batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["ngram", "times"])
+
+    least = max(10, int(COMMON * rows.count() / 2))
+    found = rows.select("text").mapInArrow(count, "ngram long, times long").groupBy("ngram").agg(
+        F.sum("times").alias("times")).where(F.col("times") >= least).select("ngram").toArrow()
+    return np.sort(found.column("ngram").to_numpy().view(U64))
+
+
+def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int, common: np.ndarray = np.zeros(0, U64)
+                    ) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the parts of each set, with the set's number. Similar sets that aren't equal share one at least.
 
-    A set signs the parts of its own size class, and of the next if a similar set can be in it.
+    A set signs the parts of its own size class, and of the next if a similar set can be in it. It leaves out empty
+    parts and those of `common` hashes alone, unless they are so many that a similar set might agree in no others.
     """
     classes = _size_classes(percent)
     low, differ, parts = (np.array(x) for x in zip(*classes, strict=True))
     sizes = np.diff(offsets)
     own = np.searchsorted(low, sizes, side="right") - 1
     content = mix(hashes + U64(1))
+    telling = ~lookup(common, hashes)[1]
+    place = lambda classes, parts: mix((classes.astype(U64) << U64(44)) + parts.astype(U64))
     signatures, owners = [], []
     for step in (0, 1):
         at = np.minimum(own + step, len(classes) - 1)
@@ -137,15 +163,15 @@ def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int) -> tu
         owner = np.repeat(np.arange(len(sizes)), sizes)[members]
         part = ((hashes[members] >> U64(32)) * parts[at][owner].astype(U64)) >> U64(32)
         starts = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
-        place = lambda classes, parts: mix((classes.astype(U64) << U64(44)) + parts.astype(U64))
-        signatures.append(mix(np.add.reduceat(content[members], starts) + place(at[owner[starts]], part[starts])))
-        owners.append(owner[starts])
-        filled = np.bincount(owner[starts], minlength=len(sizes))
-        for i in np.flatnonzero(signs & (filled <= differ[at])):  # all the parts that agree may be empty ones
-            mine = part[starts][owner[starts] == i]
-            rest = np.setdiff1d(np.arange(parts[at[i]], dtype=U64), mine)
-            signatures.append(mix(place(np.full(len(rest), at[i]), rest)))
-            owners.append(np.full(len(rest), i))
+        part, owner, tells = part[starts], owner[starts], np.logical_or.reduceat(telling[members], starts)
+        few = np.bincount(owner[tells], minlength=len(sizes)) <= differ[at]
+        signed = tells | few[owner]
+        signatures.append(mix(np.add.reduceat(content[members], starts) + place(at[owner], part))[signed])
+        owners.append(owner[signed])
+        for i in np.flatnonzero(signs & few):
+            empty = np.setdiff1d(np.arange(parts[at[i]], dtype=U64), part[owner == i])
+            signatures.append(mix(place(np.full(len(empty), at[i]), empty)))
+            owners.append(np.full(len(empty), i))
     if not signatures:
         return np.zeros(0, U64), np.zeros(0, np.int64)
     return np.concatenate(signatures), np.concatenate(owners)
@@ -157,13 +183,14 @@ def _sharing_a_part(rows: DataFrame, words: int, percent: int) -> DataFrame:
     Signatures travel in packed bundles, one for each bucket and batch. A frequent part fills no bucket:
     every set has many parts, and they fall into as many buckets.
     """
+    common = rows.sparkSession.sparkContext.broadcast(_common_ngrams(rows, words))
     buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sign(batches):
         for batch in batches:
             signatures, nodes = [np.zeros(0, U64)], [np.zeros(0, U64)]
             for _, _, hashes, offsets in _text_sets(batch.column("text"), words):
-                found, owners = part_signatures(hashes, offsets, percent)
+                found, owners = part_signatures(hashes, offsets, percent, common.value)
                 signatures.append(found)
                 nodes.append(_nodes(hashes, offsets)[owners])
             signature, node = np.concatenate(signatures), np.concatenate(nodes)
