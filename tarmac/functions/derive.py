@@ -122,4 +122,4 @@ def peak_season(season_counts: list[Column]) -> Column:
     expr = None
     for (label, _), count in zip(SEASONS, season_counts):
         expr = F.when(count == top, F.lit(label)) if expr is None else expr.when(count == top, F.lit(label))
-    return expr.otherwise(F.lit("Year Round"))
+    return expr

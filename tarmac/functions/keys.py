@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from pyspark.sql import functions as F
 NULL_KEY_TOKEN = "_dbt_utils_surrogate_key_null_"
 
 
+def null_key(parts: int, separator: str = "-") -> str:
+    """The :func:`surrogate_key` of that many NULL parts, which all rows without them share."""
+    return hashlib.md5(separator.join([NULL_KEY_TOKEN] * parts).encode()).hexdigest()
+
+
 def surrogate_key(*cols: Column | str, separator: str = "-") -> Column:
     """Lower-case hex MD5 of the parts as text joined by ``separator``.
 

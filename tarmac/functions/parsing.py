@@ -24,13 +24,13 @@ from pyspark.sql.types import (
 MONEY = DecimalType(18, 3)
 
 # Calendar date as four-digit year, month and day, all '-' or all '/'.
-DATE_TEXT = r"^[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2})$"
+DATE_TEXT = r"^[0-9]{4}(-[0-9]{2}-[0-9]{2}|/[0-9]{2}/[0-9]{2})\z"
 # Optionally negative decimal number with surrounding white space.
-DECIMAL_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?\s*$"
+DECIMAL_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?\s*\z"
 # Optionally signed whole or decimal number with surrounding white space.
-SIGNED_NUMBER_TEXT = r"^\s*[-+]?[0-9]+(\.[0-9]+)?\s*$"
+SIGNED_NUMBER_TEXT = r"^\s*[-+]?[0-9]+(\.[0-9]+)?\s*\z"
 # Time of day H:MM or HH:MM with optional :SS.
-TIME_TEXT = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?$"
+TIME_TEXT = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
 
 
 def _is_text(dtype: DataType | None) -> bool:

@@ -55,7 +55,9 @@ def snapshot_run(history: DataFrame | None, source: DataFrame, key: str, run_ts:
 
     Per key the newest source row is chosen (a NULL capture time counting as
     the run time when ``null_updated_as_run``; ties to the greatest row in
-    column order) and the key is present when that row is not deleted.
+    column order) and the key is present when that row is not deleted. For a key
+    with an open version a NULL capture time says nothing new: there the newest row
+    with a capture time decides, unless it is older than the version.
 
     * present, no open version: open one from its capture time, but never
       before the key's last close, so a returning key cannot overlap itself;
@@ -82,8 +84,18 @@ def snapshot_run(history: DataFrame | None, source: DataFrame, key: str, run_ts:
                         (~F.col(deleted)).alias("__present"))
     cur = opened.select(F.col(key).alias("__k"), F.struct(*history.columns).alias("__ver"),
                         F.col(UPDATED_AT).alias("__ver_upd"))
-    both = cur.join(src, "__k", "full").join(last_close, "__k", "left")
-    has_open, present_now = F.col("__ver").isNotNull(), F.coalesce(F.col("__present"), F.lit(False))
+    timed = latest_per_key(source.where(F.col(updated_at).isNotNull()), [key], order=F.col(updated_at)).select(
+        F.col(key).alias("__k"), F.struct(*columns).alias("__timed"))
+    both = cur.join(src, "__k", "full").join(last_close, "__k", "left").join(timed, "__k", "left")
+    has_open = F.col("__ver").isNotNull()
+    timed_upd, untimed = F.col(f"__timed.{updated_at}"), F.col(f"__row.{updated_at}").isNull()
+    stale = has_open & untimed & F.col("__row").isNotNull() & (timed_upd.isNull() | (timed_upd <= F.col("__ver_upd")))
+    swap = has_open & untimed & ~stale
+    both = both.withColumns({
+        "__upd": F.when(stale, F.col("__ver_upd")).when(swap, timed_upd).otherwise(F.col("__upd")),
+        "__present": F.when(stale, ~F.col(f"__row.{deleted}")).when(swap, ~F.col(f"__timed.{deleted}")).otherwise(F.col("__present")),
+        "__row": F.when(swap, F.col("__timed")).otherwise(F.col("__row"))})
+    present_now = F.coalesce(F.col("__present"), F.lit(False))
     newer = present_now & (F.col("__upd") > F.col("__ver_upd"))
 
     # Open versions: kept, or closed by a newer row (at its time) or by absence (at the run time).
@@ -126,7 +138,7 @@ def replay_runs(changes: DataFrame, key: str, run_times: Sequence[dt.datetime],
     columns = changes.columns
     run_array = F.array(*[_ts(r) for r in runs])
     upd = F.col(updated_at)
-    arrival = F.element_at(F.filter(run_array, lambda r: r >= upd), 1)
+    arrival = F.try_element_at(F.filter(run_array, lambda r: r >= upd), F.lit(1))
     rows = changes.where(upd.isNotNull()).withColumn("__run", arrival).where(F.col("__run").isNotNull())
     per_run = latest_per_key(rows, [key, "__run"], order=upd, tie_columns=columns)
     w = Window.partitionBy(key).orderBy("__run")

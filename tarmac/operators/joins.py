@@ -1,8 +1,8 @@
-"""Join helpers that keep NULL and hot keys from piling into one task."""
+"""Join helper that keeps NULL keys from piling into one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,45 +21,3 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
     cond = (routed == F.col(f"__r.{right_key}")) & lk.isNotNull()
     joined = left.alias("__l").join(right.alias("__r"), cond, "left")
     return joined.select("__l.*", "__r.*")
-
-
-def hot_keys(df: DataFrame, key: str, threshold: int) -> dict[str, int]:
-    """Keys holding more than ``threshold`` rows, with the number of salts each
-    needs so that no salt holds more than ``threshold`` rows.
-
-    Counting is a partial aggregate; only keys above the threshold reach the
-    driver, at most ``rows / threshold`` of them.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    return {r[0]: int(-(-r[1] // threshold)) for r in counts.where(F.col("n") > threshold).collect()}
-
-
-# Rows per key above which a key is split across tasks by salting.
-DEFAULT_SKEW_THRESHOLD = 1_000_000
-
-
-def skew_aware_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                         salt_seed: str | list[str] | None = None, condition: Column | None = None,
-                         threshold: int = DEFAULT_SKEW_THRESHOLD) -> DataFrame:
-    """``left LEFT JOIN right ON left_key = right_key [AND condition]``, with hot
-    left keys split over several tasks.
-
-    Keys with more than ``threshold`` left rows get ``ceil(rows / threshold)``
-    salts: left rows are spread by a hash of ``salt_seed`` columns (default: all
-    left columns, so the salt is deterministic on recomputation) and the right
-    rows of those keys are copied once per salt. Other keys join unsalted.
-    ``right`` columns must not clash with ``left`` columns.
-    """
-    hot = hot_keys(left, left_key, threshold)
-    if not hot:
-        cond = F.col(left_key) == F.col(right_key)
-        return left.join(right, cond if condition is None else cond & condition, "left")
-    salts = F.create_map(*[x for k, n in hot.items() for x in (F.lit(k), F.lit(n))])
-    n_left = F.coalesce(F.element_at(salts, F.col(left_key)), F.lit(1))
-    n_right = F.coalesce(F.element_at(salts, F.col(right_key)), F.lit(1))
-    seed = [salt_seed] if isinstance(salt_seed, str) else (salt_seed or left.columns)
-    lhs = left.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in seed]), n_left.cast("long")).cast("int"))
-    rhs = right.withColumn("__rsalt", F.explode(F.sequence(F.lit(0), n_right - 1)))
-    cond = (F.col(left_key) == F.col(right_key)) & (F.col("__salt") == F.col("__rsalt"))
-    joined = lhs.join(rhs, cond if condition is None else cond & condition, "left")
-    return joined.drop("__salt", "__rsalt")

@@ -254,55 +254,7 @@ def confirmed_booking_passenger_counts(spark: SparkSession, data_dir: str, run:
         "booking_id", "booking_date", F.coalesce("passenger_count", F.lit(0)).cast("long").alias("passenger_count"))
 
 
-# ---- independent SQL (DuckDB) that tests compare with: the fact as a literal five-way join with window counts -------
-
-def _fact_ctes() -> str:
-    """CTEs ``bk``, ``tk``, ``ts``, ``sg``, ``tp``, ``base`` (the join) and ``f`` (the fact)."""
-    live = {t: f"SELECT * FROM ({STAGED_TABLE_SQL[t]}) WHERE NOT _fivetran_deleted"
-            for t in ("ticket", "ticket_segment", "segment", "ticket_passenger")}
-    token = "'_dbt_utils_surrogate_key_null_'"
-    days = "datediff('day', booking_date, departure_date)"
-    return (
-        f"WITH bk AS ({LATEST_BOOKING_STATE_SQL}), tk AS ({live['ticket']}), ts AS ({live['ticket_segment']}), "
-        f"sg AS ({live['segment']}), tp AS ({live['ticket_passenger']}), base AS ("
-        "SELECT bk.booking_id, bk.passenger_id, ts.ticket_id, ts.segment_id, bk.booking_date, bk.booking_status, "
-        "bk.booking_channel, tk.ticket_number, tk.fare_class, tk.ticket_type, tk.base_price, tk.taxes, tk.fees, "
-        "tk.total_price, tk.currency, tk.issue_date, tk.is_refundable, tk.is_changeable, ts.seat_number, "
-        "ts.boarding_group, ts.checkin_status, sg.departure_city, sg.arrival_city, sg.departure_date, "
-        "sg.departure_time, sg.arrival_date, sg.arrival_time, sg.airline, sg.flight_number, sg.aircraft, "
-        "sg.duration_minutes, tp.is_primary, tp.special_requests, tp.miles_earned "
-        "FROM bk LEFT JOIN tk ON bk.booking_id = tk.booking_id LEFT JOIN ts ON tk.ticket_id = ts.ticket_id "
-        "LEFT JOIN sg ON ts.segment_id = sg.segment_id LEFT JOIN tp ON tk.ticket_id = tp.ticket_id), f AS ("
-        f"SELECT md5(coalesce(ticket_id, {token}) || '-' || coalesce(segment_id, {token})) AS dw_booking_id, "
-        "booking_id, passenger_id, ticket_id, segment_id, ticket_number, flight_number, booking_date, issue_date, "
-        "departure_date, departure_time, departure_city, arrival_date, arrival_time, arrival_city, duration_minutes, "
-        "base_price, taxes, fees, total_price, currency, airline, aircraft, fare_class, ticket_type, miles_earned, "
-        "booking_channel, booking_status, seat_number, checkin_status, boarding_group, is_refundable, is_changeable, "
-        "is_primary, special_requests IS NOT NULL AS has_special_requests, special_requests, "
-        "count(DISTINCT passenger_id) OVER (PARTITION BY booking_id) AS pax_per_booking, "
-        "count(DISTINCT ticket_id) OVER (PARTITION BY booking_id) AS tickets_per_booking, "
-        "count(DISTINCT segment_id) OVER (PARTITION BY ticket_id) AS segments_per_ticket, "
-        f"{days} AS booking_to_departure_days, CASE WHEN {days} <= 1 THEN 'Last Minute' WHEN {days} <= 7 "
-        f"THEN 'Short Notice' WHEN {days} <= 30 THEN 'Standard' ELSE 'Advance' END AS booking_window_category, "
-        "TIMESTAMP '2026-07-01 00:00:00' AS _dw_created_at, TIMESTAMP '2026-07-01 00:00:00' AS _dw_updated_at, "
-        "'INSERT' AS _dbt_operation, 'run-1' AS _dbt_invocation_id FROM base) "
-    )
-
-
-FACT_CTES_SQL = _fact_ctes()
-CURATED_FACT_SQL = FACT_CTES_SQL + "SELECT * FROM f"
-FCT_BOOKING_SQL = (
-    FACT_CTES_SQL + "SELECT md5(coalesce(passenger_id, '_dbt_utils_surrogate_key_null_')) AS dw_passenger_id, "
-    "md5(coalesce(departure_city, '_dbt_utils_surrogate_key_null_') || '-' || "
-    "coalesce(arrival_city, '_dbt_utils_surrogate_key_null_')) AS dw_route_id, * FROM f"
-)
-ITINERARY_FLATTEN_SQL = (FACT_CTES_SQL + "SELECT booking_id, passenger_id, ticket_id, segment_id, ticket_number, "
-                         "fare_class, departure_city, departure_date, is_primary FROM base")
-BOOKING_TICKET_SEGMENT_COUNTS_SQL = (FACT_CTES_SQL + "SELECT DISTINCT booking_id, ticket_id, pax_per_booking, "
-                                     "tickets_per_booking, segments_per_ticket FROM f")
-ROUTE_BOOKING_WINDOW_MIX_SQL = (FACT_CTES_SQL + "SELECT departure_city, arrival_city, booking_window_category, "
-                                "count(*) AS fact_rows FROM f WHERE segment_id IS NOT NULL GROUP BY ALL")
-
+# ---- independent SQL (DuckDB) that tests compare with
 
 def _booking_side_sql() -> str:
     return (f"WITH bk AS ({LATEST_BOOKING_STATE_SQL}), "

@@ -19,7 +19,6 @@ from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.functions import derive
 from tarmac.functions.keys import surrogate_key
 from tarmac.operators import history as hist
-from tarmac.operators.joins import skew_aware_left_join
 from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL, latest_bookings
 from tarmac.plans.staging import STAGED_TABLE_SQL, staged
 from tarmac.session import fresh_location
@@ -255,7 +254,7 @@ def booking_passenger_version_join(spark: SparkSession, data_dir: str, run: RunC
     versions = passenger_history(spark, data_dir, run).select(
         F.col(KEY).alias("__pid"), hist.VALID_FROM, hist.VALID_TO, "email")
     within = (F.col("created_at") >= F.col(hist.VALID_FROM)) & (F.col("created_at") < F.col(hist.VALID_TO))
-    joined = skew_aware_left_join(bookings, versions, KEY, "__pid", salt_seed="booking_id", condition=within)
+    joined = bookings.join(versions, (F.col(KEY) == F.col("__pid")) & within, "left")
     return joined.select("booking_id", KEY, "created_at", hist.VALID_FROM, "email")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.operators import quality
-from tarmac.plans.fact import FACT_CTES_SQL, FactInputs, build_fact
+from tarmac.plans.fact import FactInputs, build_fact
 from tarmac.plans.staging import STAGED_TABLE_SQL, staged
 
 NOT_NULL = ["passenger_id", "issue_date", "base_price"]
@@ -151,7 +151,7 @@ def fact_contract_check(spark: SparkSession, data_dir: str, run: RunContext = DE
     return contract_check_of(spark, _fact(spark, data_dir, run))
 
 
-# ---- independent SQL (DuckDB) that tests compare with -----------------------------------
+# ---- independent SQL (DuckDB) that tests compare with; the view f holds the fact ---------
 
 def _quality_sql() -> dict[str, str]:
     parents = {c: f"SELECT {c} FROM ({STAGED_TABLE_SQL[t]})" for c, t in RELATIONSHIPS.items()}
@@ -179,12 +179,12 @@ def _quality_sql() -> dict[str, str]:
         f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS orphan_rows FROM f WHERE {c} IS NOT NULL "
         f"AND {c} NOT IN ({parents[c]}) GROUP BY {c}" for c in RELATIONSHIPS)
     return {
-        "quality_report": FACT_CTES_SQL + f"SELECT test_name, failures, failures = 0 AS passed FROM ({union})",
-        "fact_accepted_values_violations": FACT_CTES_SQL + values,
-        "fact_range_violations": FACT_CTES_SQL + range_rows,
-        "fact_not_null_violations": FACT_CTES_SQL + not_null_rows,
-        "fact_orphan_keys": FACT_CTES_SQL + orphans,
-        "fact_key_duplicates": FACT_CTES_SQL + "SELECT dw_booking_id, count(*) AS n_rows FROM f GROUP BY 1 HAVING count(*) > 1",
+        "quality_report": f"SELECT test_name, failures, failures = 0 AS passed FROM ({union})",
+        "fact_accepted_values_violations": values,
+        "fact_range_violations": range_rows,
+        "fact_not_null_violations": not_null_rows,
+        "fact_orphan_keys": orphans,
+        "fact_key_duplicates": "SELECT dw_booking_id, count(*) AS n_rows FROM f GROUP BY 1 HAVING count(*) > 1",
     }
 
 

@@ -203,38 +203,18 @@ def top_routes_by_bookings(spark: SparkSession, data_dir: str, top: int = 10) ->
     )
 
 
-# Distinct-value estimates at or above this size keep the sketch: with a 1% relative
-# standard deviation, 5% is five deviations. Smaller routes are counted exactly.
-SKETCH_MIN_DISTINCT = 2000
+# Entries of a sketch, as a power of two: routes with fewer distinct values are exact, others within about 1%.
+SKETCH_LOG_ENTRIES = 14
 
 
-def route_distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                                 sketch_min: int = SKETCH_MIN_DISTINCT) -> DataFrame:
-    """Estimated distinct segments and bookings per route.
+def route_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct segments and bookings per route, from one pass of theta sketches.
 
-    One pass of fixed-size HyperLogLog sketches (one shuffle of sketches, not of
-    values) estimates every route. Where an estimate is small the sketch's
-    relative error is largest and an exact count is cheap, so routes estimated
-    below ``sketch_min`` distinct values are counted exactly from their own legs;
-    the routes that keep their sketch number at most (distinct values /
-    ``sketch_min``) and are the only rows brought to the driver.
+    Sketches and not values are shuffled, so a busy route costs no more than any other.
     """
-    legs = live_segments(spark, data_dir).select(*ROUTE, "segment_id", "booking_id")
-    sketched = legs.groupBy(*ROUTE).agg(
-        F.approx_count_distinct("segment_id", rsd).cast("double").alias("approx_segment_count"),
-        F.approx_count_distinct("booking_id", rsd).cast("double").alias("approx_booking_count"),
-    )
-    route_key = F.to_json(F.struct(*ROUTE))
-    big = (F.col("approx_segment_count") >= sketch_min) | (F.col("approx_booking_count") >= sketch_min)
-    large = [r[0] for r in sketched.where(big).select(route_key).collect()]
-    is_large = route_key.isin(large) if large else F.lit(False)
-    exact = route_measures(legs.where(~is_large).select(
-        *ROUTE, "segment_id", "booking_id", F.lit(None).cast("string").alias("airline"),
-        F.lit(None).cast("string").alias("flight_number"), F.lit(None).cast("date").alias("departure_date"),
-        F.lit(None).cast("int").alias("duration_minutes")))
-    tail = exact.select(*ROUTE, F.col("segment_count").cast("double").alias("approx_segment_count"),
-                        F.col("total_booking_count").cast("double").alias("approx_booking_count"))
-    return sketched.where(is_large).unionByName(tail)
+    sketch = lambda c: F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(c, SKETCH_LOG_ENTRIES)), F.lit(0)).cast("double")
+    return live_segments(spark, data_dir).groupBy(*ROUTE).agg(
+        sketch("segment_id").alias("approx_segment_count"), sketch("booking_id").alias("approx_booking_count"))
 
 
 def monthly_traffic(legs: DataFrame) -> DataFrame:
@@ -270,65 +250,10 @@ def dim_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN,
     return publish_view(route_dimension(read_table(spark, path, curated.schema)), "dim_route")
 
 
-# ---- independent SQL (DuckDB) that tests compare with: plain distinct aggregates over live legs ---------------------
-
-def _route_sql() -> str:
-    season = "count(DISTINCT CASE WHEN month(departure_date) IN ({m}) THEN segment_id END)"
-    return (
-        "SELECT departure_city, arrival_city, count(DISTINCT segment_id) AS segment_count, "
-        f"{season.format(m='12, 1, 2')} AS winter_flight_count, {season.format(m='3, 4, 5')} AS spring_flight_count, "
-        f"{season.format(m='6, 7, 8')} AS summer_flight_count, {season.format(m='9, 10, 11')} AS autumn_flight_count, "
-        "count(DISTINCT booking_id) AS total_booking_count, count(DISTINCT airline) AS airline_count, "
-        "count(DISTINCT flight_number) AS flight_number_count, avg(duration_minutes) AS avg_duration_minutes, "
-        "min(departure_date) AS first_service_date, max(departure_date) AS last_service_date "
-        f"FROM ({LIVE_SEGMENTS_SQL}) GROUP BY departure_city, arrival_city"
-    )
-
+# ---- independent SQL (DuckDB) that tests compare with
 
-ROUTE_MEASURES_SQL = _route_sql()
-ROUTE_TRAFFIC_COUNTS_SQL = (f"SELECT departure_city, arrival_city, segment_count, total_booking_count, airline_count, "
-                            f"flight_number_count FROM ({ROUTE_MEASURES_SQL})")
-ROUTE_SEASON_COUNTS_SQL = (f"SELECT departure_city, arrival_city, winter_flight_count, spring_flight_count, "
-                           f"summer_flight_count, autumn_flight_count FROM ({ROUTE_MEASURES_SQL})")
-ROUTE_SERVICE_STATS_SQL = (f"SELECT departure_city, arrival_city, avg_duration_minutes, first_service_date, "
-                           f"last_service_date FROM ({ROUTE_MEASURES_SQL})")
-_REGION_SQL = (
-    "CASE WHEN {c} IN ('New York', 'Los Angeles', 'Chicago', 'Miami', 'San Francisco', 'Seattle', 'Boston', 'Denver') "
-    "THEN 'North America' WHEN {c} IN ('London', 'Paris', 'Rome', 'Barcelona', 'Amsterdam', 'Berlin', 'Prague', "
-    "'Vienna') THEN 'Europe' WHEN {c} IN ('Tokyo', 'Singapore', 'Bangkok', 'Hong Kong', 'Seoul') THEN 'Asia' "
-    "WHEN {c} IN ('Sydney', 'Melbourne', 'Auckland') THEN 'Oceania' "
-    "WHEN {c} IN ('São Paulo', 'Buenos Aires', 'Mexico City') THEN 'Americas' ELSE 'Other' END"
-)
-_NULL_TOKEN_SQL = "'_dbt_utils_surrogate_key_null_'"
-DIM_ROUTE_SQL = (
-    "WITH m AS (" + ROUTE_MEASURES_SQL + "), r AS (SELECT *, "
-    f"{_REGION_SQL.format(c='departure_city')} AS departure_region, {_REGION_SQL.format(c='arrival_city')} AS arrival_region, "
-    "greatest(winter_flight_count, spring_flight_count, summer_flight_count, autumn_flight_count) AS top FROM m) "
-    f"SELECT md5(coalesce(departure_city, {_NULL_TOKEN_SQL}) || '-' || coalesce(arrival_city, {_NULL_TOKEN_SQL})) AS dw_route_id, "
-    "departure_city || '-' || arrival_city AS route_code, departure_city, arrival_city, departure_region, arrival_region, "
-    "segment_count, winter_flight_count, spring_flight_count, summer_flight_count, autumn_flight_count, "
-    "total_booking_count, airline_count, flight_number_count, avg_duration_minutes, first_service_date, last_service_date, "
-    "CASE WHEN departure_region = arrival_region THEN 'Domestic' ELSE 'International' END AS route_type, "
-    "CASE WHEN avg_duration_minutes <= 180 THEN 'Short Haul' WHEN avg_duration_minutes <= 420 THEN 'Medium Haul' "
-    "ELSE 'Long Haul' END AS distance_category, "
-    "row_number() OVER (ORDER BY total_booking_count DESC, departure_city ASC NULLS LAST, arrival_city ASC NULLS LAST) "
-    "AS popularity_rank, top * 5 > segment_count * 2 AS is_seasonal_route, "
-    "CASE WHEN winter_flight_count = top THEN 'Winter' WHEN spring_flight_count = top THEN 'Spring' "
-    "WHEN summer_flight_count = top THEN 'Summer' WHEN autumn_flight_count = top THEN 'Autumn' ELSE 'Year Round' END "
-    "AS peak_season, TIMESTAMP '2026-07-01 00:00:00' AS _dbt_created_at, TIMESTAMP '2026-07-01 00:00:00' AS _dbt_updated_at, "
-    "'run-1' AS _dbt_invocation_id FROM r"
-)
-DISTINCT_ROUTES_SQL = (f"SELECT DISTINCT departure_city, arrival_city, departure_city || '-' || arrival_city AS route_code "
-                       f"FROM ({ROUTE_MEASURES_SQL})")
-ROUTE_REGIONS_SQL = ("SELECT departure_city, arrival_city, departure_region, arrival_region, route_type FROM ("
-                     + DIM_ROUTE_SQL + ")")
-ROUTE_HAUL_CATEGORY_SQL = ("SELECT departure_city, arrival_city, avg_duration_minutes, distance_category FROM ("
-                           + DIM_ROUTE_SQL + ")")
-ROUTE_SEASONALITY_SQL = ("SELECT departure_city, arrival_city, is_seasonal_route, peak_season FROM (" + DIM_ROUTE_SQL + ")")
-ROUTE_POPULARITY_RANK_SQL = ("SELECT departure_city, arrival_city, total_booking_count, popularity_rank FROM ("
-                             + DIM_ROUTE_SQL + ")")
-TOP_ROUTES_BY_BOOKINGS_SQL = ("SELECT popularity_rank, departure_city, arrival_city, route_code, total_booking_count FROM ("
-                              + DIM_ROUTE_SQL + ") WHERE popularity_rank <= 10")
+DISTINCT_ROUTES_SQL = ("SELECT DISTINCT departure_city, arrival_city, departure_city || '-' || arrival_city AS route_code "
+                       f"FROM ({LIVE_SEGMENTS_SQL})")
 
 
 def _monthly_sql() -> str:

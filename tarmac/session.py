@@ -15,12 +15,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    # Day-partitioned tables hold about a thousand folders; list them on the
-    # driver instead of launching a listing job per read.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    # Every table write goes to a private staging folder that is swapped in only
-    # after the job succeeded, so tasks may commit straight into it.
-    "mapreduce.fileoutputcommitter.algorithm.version": "2",
 }
 
 

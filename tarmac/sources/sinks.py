@@ -12,6 +12,7 @@ local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Iterable
 
@@ -43,6 +44,20 @@ class _Fs:
     def delete(self, path: str) -> None:
         self.fs.delete(self.p(path), True)
 
+    def write_text(self, path: str, text: str) -> None:
+        """Create the file whole: readers see all of it or nothing."""
+        out = self.fs.create(self.p(path + ".tmp"), True)
+        out.write(bytearray(text, "utf-8"))
+        out.close()
+        self.rename(path + ".tmp", path)
+
+    def read_text(self, path: str) -> str:
+        stream = self.fs.open(self.p(path))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
 
 def file_system(spark: SparkSession, path: str) -> _Fs:
     return _Fs(spark, path)
@@ -64,21 +79,49 @@ def clustered(df: DataFrame, partition_by: str, cluster_by: str, spread: str | N
     return df.hint("rebalance", partition_by).sortWithinPartitions(*keys)
 
 
+def _moves_file(path: str) -> str:
+    return f"{path.rstrip('/')}.__moves"
+
+
+def move_all(spark: SparkSession, path: str, moves: list[tuple[str, str]]) -> None:
+    """Carry out the renames that swap new content into the table at ``path``.
+
+    The list is stored beside the table first. If the run stops at any point, whoever
+    opens the table next carries out the rest, see :func:`finish_moves`.
+    """
+    file_system(spark, path).write_text(_moves_file(path), json.dumps(moves))
+    finish_moves(spark, path)
+
+
+def finish_moves(spark: SparkSession, path: str) -> None:
+    """Complete a table swap that an earlier run began; does nothing if there is none."""
+    fs, listed = file_system(spark, path), _moves_file(path)
+    if not fs.exists(listed):
+        return
+    for source, target in json.loads(fs.read_text(listed)):
+        if fs.exists(source) and not fs.exists(target):
+            fs.rename(source, target)
+    fs.delete(listed)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    finish_moves(spark, path)
+    return file_system(spark, path).exists(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, cluster_by: str | None = None,
                 spread: str | None = None) -> str:
     """Replace the table at ``path`` with ``df``: written to a staging folder,
-    then swapped in; the old folder is removed only after the swap."""
+    then swapped in. A stop at any point leaves the old or the new content."""
     spark = df.sparkSession
-    fs = file_system(spark, path)
     staging = _staging(path, "staging")
     data = clustered(df, partition_by, cluster_by, spread) if partition_by and cluster_by else df
     writer = data.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(staging)
-    if fs.exists(path):
-        fs.rename(path, _staging(path, "previous"))
-    fs.rename(staging, path)
+    old = [(path, _staging(path, "previous"))] if table_exists(spark, path) else []
+    move_all(spark, path, [*old, (staging, path)])
     return path
 
 
@@ -101,23 +144,21 @@ def rewrite_partitions(content: DataFrame, path: str, partition_by: str, partiti
     staging = _staging(path, "staging")
     data = clustered(content, partition_by, cluster_by, spread) if cluster_by else content
     data.write.mode("errorifexists").partitionBy(partition_by).parquet(staging)
-    previous = _staging(path, "previous")
-    done = []
-    for value in partitions:
-        folder = partition_folder(partition_by, value)
+    finish_moves(spark, path)
+    previous, done, moves = _staging(path, "previous"), list(partitions), []
+    for folder in (partition_folder(partition_by, value) for value in done):
         target, fresh = f"{path}/{folder}", f"{staging}/{folder}"
-        if fs.exists(target):
-            fs.rename(target, f"{previous}/{folder}")
-        if fs.exists(fresh):
-            fs.rename(fresh, target)
-        done.append(value)
+        moves += [(target, f"{previous}/{folder}")] if fs.exists(target) else []
+        moves += [(fresh, target)] if fs.exists(fresh) else []
+    move_all(spark, path, moves)
     fs.delete(staging)  # written by this call; its partitions have all moved out
     return done
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a table folder; with ``schema`` the columns come back in its order
-    and partition values in its types."""
+    and partition values in its types. A swap that a stopped run left open is finished first."""
+    finish_moves(spark, path)
     if schema is not None:
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
     return spark.read.option("mergeSchema", "true").parquet(path)

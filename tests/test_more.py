@@ -17,10 +17,10 @@ from tarmac.streaming.routes import read_route_traffic, run_route_traffic
 import pytest
 
 
-@pytest.mark.parametrize("scale,sketch_min", [("sf0.01", routes.SKETCH_MIN_DISTINCT), ("sf0.1", 300)])
-def test_approximate_route_counts_within_five_percent(spark, data_root, scale, sketch_min):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_approximate_route_counts_within_five_percent(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
-    approx = routes.route_distinct_counts_approx(spark, data_dir, sketch_min=sketch_min)
+    approx = routes.route_distinct_counts_approx(spark, data_dir)
     exact = routes.route_traffic_counts(spark, data_dir)
     j = approx.join(exact, [exact.departure_city.eqNullSafe(approx.departure_city),
                             exact.arrival_city.eqNullSafe(approx.arrival_city)], "full")
@@ -43,7 +43,7 @@ def test_merge_audit_keeps_first_creation_and_tags_operations(spark):
     t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)
     stored = spark.createDataFrame([("k1", t2), ("k1", t1), ("k2", t2)], "dw_booking_id string, _dw_created_at timestamp_ntz")
     batch = spark.createDataFrame([("k1", 1), ("k1", 2), ("k3", 3)], "dw_booking_id string, v int")
-    got = sorted(tuple(r) for r in merge_audit(batch, stored, "dw_booking_id", t3, skew_threshold=1).collect())
+    got = sorted(tuple(r) for r in merge_audit(batch, stored, "dw_booking_id", t3, hot_key="k1", spread_by="v").collect())
     assert got == [("k1", 1, t1, "UPDATE"), ("k1", 2, t1, "UPDATE"), ("k3", 3, t3, "INSERT")]
 
 
@@ -79,17 +79,3 @@ def test_route_stream_restarts_without_double_counting(spark, small_dir):
     got = read_route_traffic(spark, target)
     exact = routes.route_traffic_counts(spark, small_dir).select(got.columns)
     assert got.exceptAll(exact).count() == 0 and exact.exceptAll(got).count() == 0
-
-
-def test_salted_join_equals_plain_join(spark, small_dir):
-    from tarmac.operators.joins import skew_aware_left_join
-    from tarmac.plans.bookings import latest_booking_state
-    from tarmac.plans.passengers import passenger_history
-    bookings = latest_booking_state(spark, small_dir).select("booking_id", "passenger_id", "created_at")
-    versions = passenger_history(spark, small_dir).select(F.col("passenger_id").alias("__pid"), "_dbt_valid_from",
-                                                          "_dbt_valid_to", "email")
-    within = (F.col("created_at") >= F.col("_dbt_valid_from")) & (F.col("created_at") < F.col("_dbt_valid_to"))
-    plain = bookings.join(versions, (F.col("passenger_id") == F.col("__pid")) & within, "left")
-    salted = skew_aware_left_join(bookings, versions, "passenger_id", "__pid", "booking_id", within, threshold=5)
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
-    assert salted.count() == bookings.count()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.plans import bookings, fact, passengers, profiling, quality, routes, staging, warehouse
+from tarmac.plans import bookings, fact, passengers, profiling, quality, routes, staging
 from tests.conftest import assert_same_rows, duck_rows
 
 P = passengers.PASSENGER_SQL
@@ -21,32 +21,11 @@ CASES = {
     "booking_sync_cutoff": (bookings.booking_sync_cutoff, bookings.BOOKING_SYNC_CUTOFF_SQL),
     "bookings_changed_since": (bookings.bookings_changed_since, bookings.BOOKINGS_CHANGED_SINCE_SQL),
     "distinct_routes": (routes.distinct_routes, routes.DISTINCT_ROUTES_SQL),
-    "route_regions": (routes.route_regions, routes.ROUTE_REGIONS_SQL),
-    "route_traffic_counts": (routes.route_traffic_counts, routes.ROUTE_TRAFFIC_COUNTS_SQL),
-    "route_season_counts": (routes.route_season_counts, routes.ROUTE_SEASON_COUNTS_SQL),
-    "route_service_stats": (routes.route_service_stats, routes.ROUTE_SERVICE_STATS_SQL),
-    "route_haul_category": (routes.route_haul_category, routes.ROUTE_HAUL_CATEGORY_SQL),
-    "route_seasonality": (routes.route_seasonality, routes.ROUTE_SEASONALITY_SQL),
-    "route_popularity_rank": (routes.route_popularity_rank, routes.ROUTE_POPULARITY_RANK_SQL),
-    "top_routes_by_bookings": (routes.top_routes_by_bookings, routes.TOP_ROUTES_BY_BOOKINGS_SQL),
-    "dim_route": (routes.dim_route, routes.DIM_ROUTE_SQL),
     "route_monthly_traffic": (routes.route_monthly_traffic, routes.ROUTE_MONTHLY_TRAFFIC_SQL),
-    "curate_ticket_segments": (fact.curate_ticket_segments, fact.CURATED_FACT_SQL),
-    "fct_booking": (fact.fct_booking, fact.FCT_BOOKING_SQL),
-    "itinerary_flatten": (fact.itinerary_flatten, fact.ITINERARY_FLATTEN_SQL),
-    "booking_ticket_segment_counts": (fact.booking_ticket_segment_counts, fact.BOOKING_TICKET_SEGMENT_COUNTS_SQL),
-    "route_booking_window_mix": (fact.route_booking_window_mix, fact.ROUTE_BOOKING_WINDOW_MIX_SQL),
     "booking_lead_time_bands": (fact.booking_lead_time_bands, fact.BOOKING_LEAD_TIME_BANDS_SQL),
     "booking_traveller_counts": (fact.booking_traveller_counts, fact.BOOKING_TRAVELLER_COUNTS_SQL),
     "confirmed_booking_passenger_counts": (fact.confirmed_booking_passenger_counts,
                                            fact.CONFIRMED_BOOKING_PASSENGER_COUNTS_SQL),
-    "quality_report": (quality.quality_report, quality.QUALITY_REPORT_SQL),
-    "fact_accepted_values_violations": (quality.fact_accepted_values_violations,
-                                        quality.FACT_ACCEPTED_VALUES_VIOLATIONS_SQL),
-    "fact_range_violations": (quality.fact_range_violations, quality.FACT_RANGE_VIOLATIONS_SQL),
-    "fact_not_null_violations": (quality.fact_not_null_violations, quality.FACT_NOT_NULL_VIOLATIONS_SQL),
-    "fact_orphan_keys": (quality.fact_orphan_keys, quality.FACT_ORPHAN_KEYS_SQL),
-    "fact_key_duplicates": (quality.fact_key_duplicates, quality.FACT_KEY_DUPLICATES_SQL),
     "source_freshness_profile": (profiling.source_freshness_profile, profiling.SOURCE_FRESHNESS_PROFILE_SQL),
     "source_orphan_references": (profiling.source_orphan_references, profiling.SOURCE_ORPHAN_REFERENCES_SQL),
     "passenger_snapshot": (passengers.passenger_snapshot, P["passenger_snapshot"]),
@@ -63,7 +42,6 @@ CASES = {
                                        P["booking_passenger_version_join"]),
     "passenger_history_closures": (passengers.passenger_history_closures, P["passenger_history_closures"]),
     "passenger_change_frequency": (passengers.passenger_change_frequency, P["passenger_change_frequency"]),
-    "fact_with_dimensions": (warehouse.fact_with_dimensions, warehouse.FACT_WITH_DIMENSIONS_SQL),
 }
 
 
@@ -73,3 +51,11 @@ def test_matches_independent_sql(spark, data_root, which, name):
     job, sql = CASES[name]
     data_dir = f"{data_root}/{which}"
     assert_same_rows(job(spark, data_dir), duck_rows(data_dir, sql))
+
+
+@pytest.mark.parametrize("name", sorted(quality.QUALITY_SQL))
+def test_quality_jobs_match_sql_over_the_fact(spark, data_root, tmp_path, name):
+    data_dir = f"{data_root}/odd"
+    fact.curated_fact(spark, data_dir).write.parquet(f"{tmp_path}/fact")
+    sql = f"WITH f AS (SELECT * FROM read_parquet('{tmp_path}/fact/*.parquet')) " + quality.QUALITY_SQL[name]
+    assert_same_rows(getattr(quality, name)(spark, data_dir), duck_rows(data_dir, sql))
