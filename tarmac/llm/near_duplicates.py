@@ -128,10 +128,14 @@ def _common_ngrams(rows: DataFrame, words: int) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            hashes = [np.zeros(0, U64), *(h for _, _, h, _ in _text_sets(batch.column("text"), words))]
-            found, times = np.unique(np.concatenate(hashes), return_counts=True)
-            often = times >= max(2, COMMON * batch.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["ngram", "times"])
+            hashes = np.concatenate([np.zeros(0, U64), *(h for _, _, h, _ in _text_sets(batch.column("text"), words))])
+            hashes.sort()
+            # A value that is there `least` times in a row of sorted ones is a frequent one.
+            least = max(2, math.ceil(COMMON * batch.num_rows))
+            later = hashes[least - 1 :]
+            often = np.unique(later[later == hashes[: len(later)]])
+            times = np.searchsorted(hashes, often, side="right") - np.searchsorted(hashes, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(times)], ["ngram", "times"])
 
     least = max(10, int(COMMON * rows.count() / 2))
     found = rows.select("text").mapInArrow(count, "ngram long, times long").groupBy("ngram").agg(

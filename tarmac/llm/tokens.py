@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -12,8 +11,8 @@ from tokenizers import Tokenizer
 
 SLICE_TEXTS = 500
 
-#: Words whose ids a worker keeps for later texts; beyond them it forgets those that came only once.
-KNOWN_WORDS = 500_000
+#: Words whose ids a task keeps for later texts; beyond them it forgets those that came only once.
+KNOWN_WORDS = 250_000
 
 _MARK = "^"
 
@@ -106,9 +105,3 @@ class TextEncoder:
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Places start, start + 1, ... of each range, one range after the other."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
-@lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    """The worker's encoder, which later tasks go on using."""
-    return TextEncoder(path)
