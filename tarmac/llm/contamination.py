@@ -66,18 +66,17 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> Data
     or words are ignored, and repeated items count once.
     """
     table = benchmark_windows(benchmark, size).withColumn("at", F.xxhash64("words")).checkpoint()
-    passes = -(-table.count() // WINDOWS_AT_ONCE)
-    added = ["n_words", "n_hit", "n_items", "items_sha256"]
-    marked = docs.drop(*added).withColumns({"__hits": F.lit(None).cast("binary"), "__items": F.array().cast("array<string>")})
-    for k in range(max(1, passes)):
-        some = table.where(F.pmod("at", F.lit(max(1, passes))) == k).select("item_id", "words").toArrow()
-        if some.num_rows:
-            shared = docs.sparkSession.sparkContext.broadcast(_by_rarest_shingle(docs, some))
-            marked = marked.mapInArrow(_mark(shared), marked.schema)
-    extra = ", n_words long, n_hit long, n_items long, items_sha256 string"
-    kept = marked.drop("__hits", "__items")
-    schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
-    return marked.mapInArrow(_summarise, schema + extra)
+    passes = max(1, -(-table.count() // WINDOWS_AT_ONCE))
+    added = {"n_words": F.lit(0), "n_hit": F.lit(0), "n_items": F.lit(0), "items_sha256": F.lit("")}
+    docs = docs.drop(*added)
+    result = docs.withColumns({k: v if k == "items_sha256" else v.cast("long") for k, v in added.items()}).schema
+    marked = docs.withColumns({"__hits": F.lit(None).cast("binary"), "__items": F.array().cast("array<string>")})
+    for k in range(passes):
+        some = table.where(F.pmod("at", F.lit(passes)) == k).select("item_id", "words").toArrow()
+        shared = docs.sparkSession.sparkContext.broadcast(_by_rarest_shingle(docs, some) if some.num_rows else None)
+        last = k == passes - 1
+        marked = marked.mapInArrow(_mark(shared, last), result if last else marked.schema)
+    return marked
 
 
 def _by_rarest_shingle(docs: DataFrame, some: pa.Table) -> Windows:
@@ -137,14 +136,17 @@ def occurrences(words: np.ndarray, offsets: np.ndarray, table: Windows) -> tuple
     return np.concatenate(starts), np.concatenate(found)
 
 
-def _mark(shared):
-    """Add the hit words (a bitmap) and the items found to those of earlier passes."""
+def _mark(shared, last: bool):
+    """Add the hit words (a bitmap) and the items found to those of earlier passes; the last pass sums them up."""
 
     def run(batches):
         for batch in batches:
             hits, items = batch.column("__hits").to_pylist(), batch.column("__items").to_pylist()
-            table = shared.value
+            table, sizes = shared.value, [np.zeros(0, np.int64)]
             for part in hashed_words(batch.column("text"), ALPHANUMERIC):
+                sizes.append(np.diff(part.offsets))
+                if table is None:
+                    continue
                 start, window = occurrences(part.words, part.offsets, table)
                 edge = np.zeros(len(part.words) + 1, np.int64)
                 np.add.at(edge, start, 1)
@@ -155,25 +157,23 @@ def _mark(shared):
                     own, row = np.packbits(hit[part.offsets[i] : part.offsets[i + 1]]), part.first + i
                     hits[row] = (own | np.frombuffer(hits[row], np.uint8) if hits[row] else own).tobytes()
                     items[row] = sorted({*items[row], *table.names[table.items[window[text == i]]]})
+            if last:
+                yield _summary(batch, np.concatenate(sizes), hits, items)
+                continue
             columns = {"__hits": pa.array(hits, pa.binary()), "__items": pa.array(items, pa.list_(pa.string()))}
             yield pa.RecordBatch.from_arrays([columns.get(n, batch.column(n)) for n in batch.schema.names], batch.schema.names)
 
     return run
 
 
-def _summarise(batches):
-    for batch in batches:
-        words = [np.zeros(0, np.int64)]
-        for part in hashed_words(batch.column("text"), ALPHANUMERIC):
-            words.append(np.diff(part.offsets))
-        hits = [int(np.bitwise_count(np.frombuffer(h or b"", np.uint8)).sum()) for h in batch.column("__hits").to_pylist()]
-        items = batch.column("__items").to_pylist()
-        digest = [hashlib.sha256(",".join(x).encode()).hexdigest() for x in items]
-        names = [n for n in batch.schema.names if n not in ("__hits", "__items")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in names), pa.array(np.concatenate(words)), pa.array(hits, pa.int64()),
-             pa.array([len(x) for x in items], pa.int64()), pa.array(digest)],
-            [*names, "n_words", "n_hit", "n_items", "items_sha256"])
+def _summary(batch: pa.RecordBatch, sizes: np.ndarray, hits: list[bytes | None], items: list[list[str]]) -> pa.RecordBatch:
+    names = [n for n in batch.schema.names if n not in ("__hits", "__items")]
+    n_hit = [int(np.bitwise_count(np.frombuffer(h or b"", np.uint8)).sum()) for h in hits]
+    digests = [hashlib.sha256(",".join(x).encode()).hexdigest() for x in items]
+    return pa.RecordBatch.from_arrays(
+        [*(batch.column(n) for n in names), pa.array(sizes), pa.array(n_hit, pa.int64()),
+         pa.array([len(x) for x in items], pa.int64()), pa.array(digests, pa.string())],
+        [*names, "n_words", "n_hit", "n_items", "items_sha256"])
 
 
 def contaminated_documents(spark, sf_dir: str) -> DataFrame:
