@@ -261,12 +261,25 @@ def _links_within(rows: DataFrame, sets: DataFrame, candidates: DataFrame, words
     )
     within = _compare(texts.drop("blocks"), words, percent).checkpoint()
 
-    # Groups of several blocks: whatever isn't in the group's largest component yet meets all the others.
     wide = placed.where("blocks > 1").checkpoint()
     if wide.isEmpty():
         return within
-    found = wide.join(connected_components(within), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")).checkpoint()
+
+    def with_component(links: DataFrame) -> DataFrame:
+        return wide.join(connected_components(links), "node", "left").withColumn(
+            "component", F.coalesce("component", "node")).checkpoint()
+
+    # In groups of several blocks, one set of each component found in a block meets those of the other blocks first.
+    heads = with_component(within).groupBy("candidate", "block", "component").agg(
+        F.min(F.struct("node", "row_key")).alias("head")).select("candidate", "head.*")
+    count = heads.groupBy("candidate").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    heads = heads.join(count, "candidate").select(
+        "candidate", F.pmod(F.xxhash64("node"), "blocks").alias("block"), F.lit(0).alias("against"), F.lit(0).alias("side"), "node", "row_key")
+    text_of = lambda chosen: rows.join(chosen, "row_key").select("candidate", "block", "against", "side", "node", "text")
+    within = within.union(_compare(text_of(heads), words, percent)).checkpoint()
+
+    # Then whatever isn't in the group's largest component meets all the others.
+    found = with_component(within)
     largest = (
         found.groupBy("candidate", "component").count()
         .groupBy("candidate").agg(F.max(F.struct("count", "component")).alias("most"))
@@ -281,9 +294,7 @@ def _links_within(rows: DataFrame, sets: DataFrame, candidates: DataFrame, words
         .unionByName(found.join(fronts, "candidate").select("candidate", "row_key", "node", "block", "against", F.lit(1).alias("side")))
         .where("block <> against")
     )
-    across = rows.join(meeting, "row_key").select(
-        "candidate", "block", "against", "side", "node", "text")
-    return within.union(_compare(across, words, percent))
+    return within.union(_compare(text_of(meeting), words, percent))
 
 
 def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
