@@ -248,13 +248,18 @@ def grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tupl
 def _links_within(rows: DataFrame, sets: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between nodes of the same candidate group, enough of them to connect all that are linked."""
     members = (
-        sets.join(candidates, "node").groupBy("node", F.col("component").alias("candidate"))
-        .agg(F.min("row_key").alias("row_key"))
-        .checkpoint()
+        sets.join(candidates, "node").groupBy("node", "component")
+        .agg(F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size"))
     )
-    blocks = members.groupBy("candidate").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).checkpoint()
-    placed = members.join(blocks, "candidate").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    rows = _likely(rows.select("row_key", "text"), members)
+    # Similar sets are of similar size: of the same step on a logarithmic scale, or of the next. So each group falls into
+    # smaller ones by step, and each set is in its own and the next.
+    step = F.floor(F.log(F.col("size")) / math.log(100.001 / percent))
+    members = members.withColumn("step", F.explode(F.array(step, step + 1))).select(
+        "node", "row_key", F.xxhash64("component", "step").alias("candidate")).checkpoint()
+    groups = members.groupBy("candidate").count().where("count > 1")
+    blocks = groups.select("candidate", F.ceil(F.col("count") / BLOCK).alias("blocks")).checkpoint()
+    placed = members.join(blocks, "candidate").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).checkpoint()
+    rows = _likely(rows.select("row_key", "text"), placed)
     texts = (
         rows.join(placed, "row_key")
         .select("candidate", "block", F.lit(0).alias("against"), F.lit(0).alias("side"), "node", "text", "blocks")
