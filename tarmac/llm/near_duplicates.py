@@ -27,8 +27,9 @@ BLOCK = 1024
 
 CLASS_RATIO = 1.6
 
-#: Share of all documents from which on an n-gram is common. At most (mean set size / share) n-grams can be.
-COMMON = 0.001
+#: Documents from which on an n-gram is common, and how many common ones a task keeps in mind, the most frequent first.
+COMMON = 25
+MOST_COMMON = 2_000_000
 
 #: Most bits (a power of two) of the filter that spares texts without a candidate the way to a join.
 FILTER_BITS = 28
@@ -121,7 +122,7 @@ def _size_classes(percent: int) -> list[tuple[int, int, int]]:
 
 
 def _common_ngrams(rows: DataFrame, words: int) -> np.ndarray:
-    """Sorted n-grams of about COMMON of all documents or more, found by counting within batches first.
+    """Sorted n-grams that about COMMON documents or more share, found by counting within batches first.
 
     Only the work depends on how well they are found: their parts say little about similarity.
     """
@@ -130,16 +131,13 @@ def _common_ngrams(rows: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             hashes = np.concatenate([np.zeros(0, U64), *(h for _, _, h, _ in _text_sets(batch.column("text"), words))])
             hashes.sort()
-            # A value that is there `least` times in a row of sorted ones is a frequent one.
-            least = max(2, math.ceil(COMMON * batch.num_rows))
-            later = hashes[least - 1 :]
+            later = hashes[1:]
             often = np.unique(later[later == hashes[: len(later)]])
             times = np.searchsorted(hashes, often, side="right") - np.searchsorted(hashes, often)
             yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(times)], ["ngram", "times"])
 
-    least = max(10, int(COMMON * rows.count() / 2))
     found = rows.select("text").mapInArrow(count, "ngram long, times long").groupBy("ngram").agg(
-        F.sum("times").alias("times")).where(F.col("times") >= least).select("ngram").toArrow()
+        F.sum("times").alias("times")).where(F.col("times") >= COMMON).orderBy(F.desc("times")).limit(MOST_COMMON).select("ngram").toArrow()
     return np.sort(found.column("ngram").to_numpy().view(U64))
 
 
@@ -147,8 +145,8 @@ def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int, commo
                     ) -> tuple[np.ndarray, np.ndarray]:
     """Signatures of the parts of each set, with the set's number. Similar sets that aren't equal share one at least.
 
-    A set signs the parts of its own size class, and of the next if a similar set can be in it. It leaves out empty
-    parts and those of `common` hashes alone, unless they are so many that a similar set might agree in no others.
+    A set signs the parts of its own size class, and of the next if a similar set can be in it. It leaves out parts
+    of `common` hashes alone, and empty ones, unless they are so many that a similar set might agree in no others.
     """
     classes = _size_classes(percent)
     low, differ, parts = (np.array(x) for x in zip(*classes, strict=True))
@@ -172,7 +170,8 @@ def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int, commo
         signed = tells | few[owner]
         signatures.append(mix(np.add.reduceat(content[members], starts) + place(at[owner], part))[signed])
         owners.append(owner[signed])
-        for i in np.flatnonzero(signs & few):
+        bare = np.bincount(owner, minlength=len(sizes)) <= differ[at]
+        for i in np.flatnonzero(signs & bare):
             empty = np.setdiff1d(np.arange(parts[at[i]], dtype=U64), part[owner == i])
             signatures.append(mix(place(np.full(len(empty), at[i]), empty)))
             owners.append(np.full(len(empty), i))
