@@ -1,78 +1,46 @@
-"""Passages that several documents share, found as content-defined chunks of lines and cut out of all but one.
+"""Passages that several documents share, found as runs of repeated lines and cut out of all but one.
 
-Texts are cut into chunks of whole lines. Whether a chunk ends between two lines follows from a rolling hash over
-the two alone, so the same passage is cut in the same places wherever it stands, and lines
-added elsewhere don't shift anything.
+Each line is matched by itself, so a passage is found whole wherever it stands, whatever surrounds it.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words from which on a repeated passage is removed. A line of so many words is a chunk by itself.
+#: Words from which on a run of repeated lines is removed.
 LEAST_WORDS = 40
 
 
-def line_chunks(text: str) -> Iterator[tuple[int, int]]:
-    """(first line, line after the last) of each chunk of a text's lines."""
-    lines = text.split("\n")
-    start, before, long_before = 0, 0, True
-    for i, line in enumerate(lines):
-        own, is_long = zlib.crc32(line.encode("utf-8", "replace")), len(line.split()) >= LEAST_WORDS
-        # Either line alone can end the chunk, so a passage mostly starts and ends one, whatever surrounds it.
-        if i > start and (is_long or long_before or before & 1 or own & 2):
-            yield start, i
-            start = i
-        before, long_before = own, is_long
-    yield start, len(lines)
-
-
-def _explode(batches):
-    for batch in batches:
-        rows = []
-        for doc, key, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "row_key", "text")), strict=True):
-            lines = (text or "").split("\n")
-            for number, (start, end) in enumerate(line_chunks(text or "")):
-                chunk = "\n".join(lines[start:end])
-                if chunk.strip():
-                    rows.append((doc, key, number, chunk))
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in rows], kind) for k, kind in enumerate(kinds)], ["doc_id", "row_key", "chunk", "lines"])
-
-
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Cut passages that other documents have too out of the text column of `docs`.
 
-    A passage is one repeated chunk or several in a row, of LEAST_WORDS words or more together. The document with the
-    least doc_id keeps it, with every occurrence in it. Chunks are equal if all their bytes are; blank ones never count.
-    Rows with equal doc_id and text are one document. Null texts stay null, and a text that is repeated
-    as a whole becomes empty.
+    A passage is one repeated line or several in a row, of LEAST_WORDS words or more together. Of each line, the document
+    with the least doc_id keeps every occurrence. Lines are equal if all their bytes are, told by 128 bits of their SHA-256.
+    Blank lines never count, and go with the passage that they stand in or after. Rows with equal doc_id and text are
+    one document. Null texts stay null, and a text that is repeated as a whole becomes empty.
 
     Returns all columns of `docs` and n_lines and n_removed_lines, replacing columns of these names.
     """
     keyed = docs.drop("n_lines", "n_removed_lines").withColumn("row_key", F.xxhash64("doc_id", "text"))
-    chunks = keyed.select("doc_id", "row_key", "text").mapInArrow(_explode, "doc_id long, row_key long, chunk int, lines string")
+    lines = (
+        keyed.select("doc_id", "row_key", F.posexplode(F.split("text", "\n")).alias("line", "words"))
+        .where(F.col("words").rlike(r"\S"))
+        .select("doc_id", "row_key", "line", F.unhex(F.substring(F.sha2("words", 256), 1, 32)).alias("digest"))
+    )
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
-    texts = chunks.groupBy("lines").agg(F.min(place).alias("first"), F.max(place).alias("final"))
-    # A hash stands for its text from here on, where no other text has the same hash.
     shared = (
-        texts.groupBy(F.xxhash64("lines").alias("hash"))
-        .agg(F.count("*").alias("texts"), F.first("first").alias("first"), F.max("final").alias("final"))
-        .where("texts = 1 and first.row_key <> final.row_key")
-        .select("hash", F.col("first.row_key").alias("keeper"))
+        lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("final"))
+        .where("first.row_key <> final.row_key")
+        .select("digest", F.col("first.row_key").alias("keeper"))
         .checkpoint()
     )
     repeated = (
-        chunks.select("row_key", "chunk", F.xxhash64("lines").alias("hash"))
-        .join(shared, "hash")
+        lines.select("row_key", "line", "digest")
+        .join(shared, "digest")
         .where("row_key <> keeper")
-        .groupBy("row_key").agg(F.collect_set("chunk").alias("__repeated"))
+        .groupBy("row_key").agg(F.collect_set("line").alias("__repeated"))
         .checkpoint()
     )
     marked = keyed.join(repeated, "row_key", "left").drop("row_key")
@@ -80,23 +48,23 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     return marked.mapInArrow(_cut, schema)
 
 
-def without_chunks(text: str, repeated: set[int]) -> str:
-    """The text without the runs of these chunks that have LEAST_WORDS words."""
-    lines, kept, run = text.split("\n"), [], []
-    for number, (start, end) in enumerate(line_chunks(text)):
-        if number in repeated:
-            run += lines[start:end]
+def without_lines(text: str, repeated: set[int]) -> str:
+    """The text without the runs of these lines that have LEAST_WORDS words."""
+    kept, run = [], []
+    unless_long = lambda run: [] if sum(len(x.split()) for x in run) >= LEAST_WORDS else run
+    for number, line in enumerate(text.split("\n")):
+        if number in repeated or not line.strip() and (run or not kept):
+            run.append(line)
             continue
-        kept += [] if sum(len(x.split()) for x in run) >= LEAST_WORDS else run
-        kept += lines[start:end]
+        kept += [*unless_long(run), line]
         run = []
-    return "\n".join(kept + ([] if sum(len(x.split()) for x in run) >= LEAST_WORDS else run))
+    return "\n".join(kept + unless_long(run))
 
 
 def _cut(batches):
     for batch in batches:
         before = batch.column("text").to_pylist()
-        after = [without_chunks(t, set(r)) if t and r else t for t, r in zip(before, batch.column("__repeated").to_pylist(), strict=True)]
+        after = [without_lines(t, set(r)) if t and r else t for t, r in zip(before, batch.column("__repeated").to_pylist(), strict=True)]
         count = lambda t: len(t.split("\n")) if t else 0
         names = [n for n in batch.schema.names if n != "__repeated"]
         yield pa.RecordBatch.from_arrays(

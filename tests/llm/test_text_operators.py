@@ -197,6 +197,16 @@ def test_repeated_passages_stay_once(spark):
     assert got == {0: f"{own[0]}\n{passage}", **{i: f"{own[i]}\n{own[i]} end" for i in (1, 2, 3)}, 9: own[0] + " x", 10: None}
 
 
+@pytest.mark.parametrize("lines", [2, 3, 5])
+def test_passages_of_short_lines_go_whole(spark, lines):
+    r = random.Random(lines)
+    passage = "\n".join(" ".join(words(r, 55 // lines)) for _ in range(lines))
+    own = [[" ".join(words(r, 12)) for _ in range(2)] for _ in range(40)]
+    docs = spark.createDataFrame([(i, f"{a}\n{passage}\n\n{b}") for i, (a, b) in enumerate(own)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()}
+    assert got == {i: f"{a}\n{passage}\n\n{b}" if i == 0 else f"{a}\n{b}" for i, (a, b) in enumerate(own)}
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, 0, "system", "x")]
     got = {r.participant: r for r in rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
