@@ -111,18 +111,21 @@ def gram_counts(column: pa.Array, neutral: int) -> Iterator[tuple[bytes, bytes]]
 
 
 def learn(rows: DataFrame, label: Column, per_label: dict | int, neutral: int,
-          fit: Callable[[list, list], SubwordModel]) -> SubwordModel | None:
+          fit: Callable[[list, list], SubwordModel], text_hash: Column | None = None) -> SubwordModel | None:
     """Fit a model to about `per_label` texts of each label, a number or one for each; None without any.
 
-    `rows` has a text column. The sample follows a hash of the text, so it is the same in every run. One task gets the
-    n-gram shares of the whole sample and fits; only the model reaches the driver. Null texts and labels are left out.
+    `rows` has a text column. Copies of a text with the same label count once. The sample follows a hash of the text, so it
+    is the same in every run. One task gets the n-gram shares of the whole sample and fits; only the model reaches the
+    driver. Null texts and labels are left out. `text_hash` is the xxhash64 of the text if `rows` has it already; taken before
+    a join, it spares the texts the way through the join for counting.
     """
-    rows = rows.select("text", label.alias("label")).where("text is not null and label is not null")
-    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    text_hash = F.xxhash64("text") if text_hash is None else text_hash
+    rows = rows.select("text", label.alias("label"), text_hash.alias("hash")).where("text is not null and label is not null")
+    counts = {r["label"]: r["count"] for r in rows.select("label", "hash").distinct().groupBy("label").count().collect()}
     wanted = F.lit(False)
     for value, count in counts.items():
         most = per_label[value] if isinstance(per_label, dict) else per_label
-        wanted |= (F.col("label") == value) & (F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1, most / count)))
+        wanted |= (F.col("label") == value) & (F.pmod("hash", F.lit(1 << 30)) < int((1 << 30) * min(1, most / count)))
 
     def pack(batches):
         for batch in batches:
@@ -141,7 +144,8 @@ def learn(rows: DataFrame, label: Column, per_label: dict | int, neutral: int,
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
 
     kind = rows.schema["label"].dataType.simpleString()
-    found = rows.where(wanted).mapInArrow(pack, f"label {kind}, ids binary, shares binary").repartition(1).mapInArrow(run, "model binary")
+    sample = rows.where(wanted).dropDuplicates(["label", "hash"]).select("text", "label")
+    found = sample.mapInArrow(pack, f"label {kind}, ids binary, shares binary").repartition(1).mapInArrow(run, "model binary")
     return pickle.loads(found.first()["model"]) if counts else None
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.subwords import SubwordModel, learn, train
@@ -16,10 +16,10 @@ SAMPLE = {1: 2000, 0: 5000}
 NEUTRAL = 800
 
 
-def learn_toxicity(labelled: DataFrame, sample: dict[int, int] = SAMPLE) -> SubwordModel | None:
-    """Learn from text and toxic (0 or 1; other rows are ignored); None if there is nothing to learn from."""
+def learn_toxicity(labelled: DataFrame, sample: dict[int, int] = SAMPLE, text_hash: Column | None = None) -> SubwordModel | None:
+    """Learn from text and toxic (0 or 1; other rows are ignored); None if there is nothing to learn from. See learn() for text_hash."""
     return learn(labelled.where("toxic in (0, 1)"), F.col("toxic").cast("int"), sample, NEUTRAL,
-                 lambda texts, answers: train(texts, answers, NEUTRAL))
+                 lambda texts, answers: train(texts, answers, NEUTRAL), text_hash)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel | None) -> DataFrame:
@@ -50,6 +50,7 @@ def toxic_documents(spark, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of three quarters of them; 0.3 or more counts as toxic."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~held_out()).join(labels, "doc_id"))
+    hashed = docs.where(~held_out()).withColumn("text_hash", F.xxhash64("text"))
+    model = learn_toxicity(hashed.join(labels, "doc_id"), text_hash=F.col("text_hash"))
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

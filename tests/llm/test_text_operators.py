@@ -20,6 +20,7 @@ from tarmac.llm.mixing import mix_documents, weighted_targets
 from tarmac.llm.near_duplicates import keep_one_of_each, ngram_jaccard_join
 from tarmac.llm.quality import judge_quality
 from tarmac.llm.repeated_lines import remove_repeated_passages
+from tarmac.llm.subwords import learn
 from tarmac.llm.token_files import read_tokens, write_tokens
 from tarmac.llm.toxicity import learn_toxicity, score_toxicity
 from tarmac.llm.url_filters import RULES, judge_pages
@@ -225,6 +226,15 @@ def test_models_on_held_out_documents(spark, mid_dir):
     assert dict(map(tuple, scored))[1] > 5 * dict(map(tuple, scored))[0]
 
 
+def test_copies_leave_room_for_other_texts_to_learn_from(spark):
+    r = random.Random(4)
+    texts = [(" ".join(words(r, 9)), "a") for _ in range(200)]
+    copies = spark.range(40_000).select(F.lit("the same text over and over").alias("text"), F.lit("a").alias("lang"))
+    rows = spark.createDataFrame([*texts, ("another label", "b")], "text string, lang string").union(copies)
+    sizes = learn(rows, F.col("lang"), 100, 0, lambda texts, labels: {x: labels.count(x) for x in labels})
+    assert 60 < sizes["a"] < 140 and sizes["b"] == 1
+
+
 def test_empty_tables(spark, varied):
     none = varied.limit(0)
     results = [ngram_jaccard_join(none), keep_one_of_each(none), judge_quality(none), remove_repeated_passages(none), mix_documents(none),
