@@ -17,8 +17,13 @@ END_ID = 49407
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told, those without letters among them."""
+    """Drop documents whose language can't be told, those without letters among them.
+
+    If no document names its language, there is nothing to learn from, and every text with a letter stays.
+    """
     model = learn_languages(docs.select("text", "lang"))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\pL"))
     return identify_language(docs, model).where("not lang_rejected").select(*docs.columns)
 
 

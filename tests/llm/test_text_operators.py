@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from tarmac.llm import near_duplicates
 from tarmac.llm.ans import SEGMENT, Coder, scaled_frequencies
 from tarmac.llm.chat import rotate_perspectives
@@ -244,3 +245,8 @@ def test_empty_tables(spark, varied):
     folder = fresh_location(spark, "tokens")
     write_tokens(none, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
     assert read_tokens(spark, folder).count() == 0
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "\u4f60", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 2]
+
+
