@@ -25,6 +25,7 @@ from tarmac.llm.signature_tree import SignatureTree, bitmap_bits, possible_pairs
 #: Sets that one block of a candidate group compares among each other.
 BLOCK = 1024
 
+#: Ratio of the bounds of a class of set sizes, at least. It grows where sets of less similar sizes can be linked.
 CLASS_RATIO = 1.6
 
 #: Documents from which on an n-gram is common, and how many common ones a task keeps in mind, the most frequent first.
@@ -108,11 +109,11 @@ def _size_classes(percent: int) -> list[tuple[int, int, int]]:
     """(least size, most differing hashes, parts) of ranges of set sizes.
 
     Parts outnumber the differences that two similar sets of the range can have, with some to spare
-    for parts that stay empty.
+    for parts that stay empty. Similar sets are of the same range or of neighbouring ones.
     """
     bounds = [1]
     while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, math.ceil(bounds[-1] * CLASS_RATIO)))
+        bounds.append(max(bounds[-1] + 1, math.ceil(bounds[-1] * CLASS_RATIO), -(-100 * bounds[-1] // percent)))
     classes = []
     for low, above in pairwise(bounds):
         differ = 2 * (above - 1) * (100 - percent) // (100 + percent)

@@ -85,6 +85,13 @@ def test_jaccard_join_equals_brute_force(varied, monkeypatch, size, percent, blo
     assert got == brute_components(rows, size, percent)
 
 
+def test_half_similar_sets_of_unlike_sizes_are_linked(spark):
+    text = [f"w{i}" for i in range(100)]
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:51])), (3, " ".join(text[:49]) + " x y")], "doc_id long, text string")
+    rows = [tuple(r) for r in docs.collect()]
+    assert sorted(map(tuple, ngram_jaccard_join(docs, 1, 50).collect())) == brute_components(rows, 1, 50)
+
+
 def test_one_of_each_component_stays(varied):
     rows = [tuple(r) for r in varied.select("doc_id", "text").collect()]
     components = brute_components(rows, 5, 80)
