@@ -34,21 +34,43 @@ def address(url: Column) -> Column:
     return F.when(host(url) != "", F.concat(host(url), path(url), query))
 
 
+def resolve(target: Column, page: Column) -> Column:
+    """The absolute address of a link's target on a page; null for empty ones, places in the page and schemes without a host."""
+    scheme = F.regexp_extract(page, r"\A([^:/?#]+)://", 1)
+    origin = F.concat(scheme, F.lit("://"), host(page))
+    page_path = F.when(path(page) == "", "/").otherwise(path(page))
+    own_path, rest = (F.regexp_extract(target, r"(?s)\A([^?#]*)(.*)", k) for k in (1, 2))
+    full = F.when(target.startswith("/"), own_path).otherwise(F.concat(F.regexp_extract(page_path, r"(?s)\A.*/", 0), own_path))
+    steps = F.split(F.regexp_replace(full, r"(/\.\.?)\z", "$1/"), "/")
+    walked = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step)))))
+    return (
+        F.when(target.rlike(r"\A[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"\A([A-Za-z][A-Za-z0-9+.-]*:|#|\z)"), None)
+        .when(target.startswith("//"), F.concat(scheme, F.lit(":"), target))
+        .when(target.startswith("?"), F.concat(origin, page_path, target))
+        .otherwise(F.concat(origin, F.lit("/"), F.array_join(walked, "/"), rest))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """(url, target) of the canonical links and immediate redirects in the html column of `pages`.
 
-    Targets may be absolute, or relative to the host or scheme. Others are left out.
+    Relative targets start from the page's address, or from its base tag if it has one.
     """
     attribute = lambda tag, name: F.regexp_extract(tag, rf"(?is)\b{name}\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
+    base = F.regexp_extract("html", r"(?is)<base\b[^>]*>", 0)
     canonical = F.regexp_extract("html", r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>", 0)
     refresh = F.regexp_extract("html", r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>", 0)
     targets = F.array(attribute(canonical, "href"), attribute(refresh, "url"))
-    scheme = F.regexp_extract("url", r"\A([^:/?#]+)://", 1)
-    return pages.select("url", F.explode(targets).alias("target")).select("url", (
-        F.when(F.col("target").contains("://"), F.col("target"))
-        .when(F.col("target").startswith("//"), F.concat(scheme, F.lit(":"), "target"))
-        .when(F.col("target").startswith("/"), F.concat(scheme, F.lit("://"), host(F.col("url")), "target"))
-    ).alias("target")).where("target is not null")
+    return (
+        pages.select("url", attribute(base, "href").alias("base"), F.explode(targets).alias("target"))
+        .where("target <> ''")
+        .withColumn("base", F.coalesce(resolve(F.col("base"), F.col("url")), "url"))
+        .select("url", resolve(F.col("target"), F.col("base")).alias("target"))
+        .where("target is not null")
+    )
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tarmac.llm.repeated_lines import remove_repeated_passages
 from tarmac.llm.subwords import learn
 from tarmac.llm.token_files import read_tokens, write_tokens
 from tarmac.llm.toxicity import learn_toxicity, score_toxicity
-from tarmac.llm.url_filters import RULES, judge_pages
+from tarmac.llm.url_filters import RULES, judge_pages, page_links
 from tarmac.session import fresh_location
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, component string"
@@ -196,6 +196,17 @@ def test_redirects_carry_blocks_and_allows_win(spark):
         "http://c.com/1": "allow", "http://c.com/2": "allow", "http://c.com/3": "allow"}
 
 
+def test_relative_links_start_from_the_page(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    pages = [("http://a.com/x/y.html?q", link(t)) for t in (
+        "next.html", "../z/./n", "?p=2", "..", "/k/../m?u=http://b.com/", "//c.com/", "https://d.com/e", "#top", "mailto:me", "../../../up")]
+    pages += [("http://a.com", link("n")), ("http://a.com/x", '<base href="/b/">' + link("n")), ("http://a.com/x", "<p>"), (None, link("n"))]
+    got = page_links(spark.createDataFrame(pages, "url string, html string")).where("url is not null").collect()
+    assert [r.target for r in got] == [
+        "http://a.com/x/next.html", "http://a.com/z/n", "http://a.com/x/y.html?p=2", "http://a.com/", "http://a.com/m?u=http://b.com/",
+        "http://c.com/", "https://d.com/e", "http://a.com/up", "http://a.com/n", "http://a.com/b/n"]
+
+
 def test_repeated_passages_stay_once(spark):
     r = random.Random(2)
     passage = "\n".join(" ".join(words(r, 60)) for _ in range(2))
@@ -243,6 +254,11 @@ def test_copies_leave_room_for_other_texts_to_learn_from(spark):
     assert 60 < sizes["a"] < 140 and sizes["b"] == 1
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "\u4f60", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 2]
+
+
 def test_empty_tables(spark, varied):
     none = varied.limit(0)
     results = [ngram_jaccard_join(none), keep_one_of_each(none), judge_quality(none), remove_repeated_passages(none), mix_documents(none),
@@ -252,8 +268,3 @@ def test_empty_tables(spark, varied):
     folder = fresh_location(spark, "tokens")
     write_tokens(none, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
     assert read_tokens(spark, folder).count() == 0
-def test_texts_stay_if_no_language_is_known(spark):
-    docs = spark.createDataFrame([(1, "some words", None), (2, "\u4f60", None), (3, "12 !", None), (4, None, None)], "doc_id long, text string, lang string")
-    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [1, 2]
-
-
