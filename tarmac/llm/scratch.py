@@ -18,10 +18,10 @@ class ScratchTables:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.folder, self.count = spark, fresh_location(spark, name), 0
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, *partition_by: str) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def remove(self) -> None:
