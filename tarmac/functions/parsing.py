@@ -30,7 +30,7 @@ DECIMAL_TEXT = r"^\s*-?[0-9]+(\.[0-9]+)?\s*\z"
 # Optionally signed whole or decimal number with surrounding white space.
 SIGNED_NUMBER_TEXT = r"^\s*[-+]?[0-9]+(\.[0-9]+)?\s*\z"
 # Time of day H:MM or HH:MM with optional :SS.
-TIME_TEXT = r"^([0-9]{1,2}):([0-9]{2})(:([0-9]{2}))?\z"
+TIME_TEXT = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
 def _is_text(dtype: DataType | None) -> bool:
@@ -77,11 +77,8 @@ def lenient_int(c: Column, dtype: DataType | None = None) -> Column:
 def lenient_time_of_day(c: Column, dtype: DataType | None = None) -> Column:
     """Time of day ``H:MM`` / ``HH:MM`` / ``HH:MM:SS`` as zero-padded ``HH:MM:SS`` text."""
     text = c.cast("string")
-    hour = F.regexp_extract(text, TIME_TEXT, 1).try_cast("int")
-    minute = F.regexp_extract(text, TIME_TEXT, 2).try_cast("int")
-    second = F.coalesce(F.nullif(F.regexp_extract(text, TIME_TEXT, 4), F.lit("")).try_cast("int"), F.lit(0))
-    valid = text.rlike(TIME_TEXT) & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", hour, minute, second))
+    part = lambda group: F.regexp_extract(text, TIME_TEXT, group)
+    return F.when(text.rlike(TIME_TEXT), F.concat_ws(":", F.lpad(part(1), 2, "0"), part(2), F.coalesce(F.nullif(part(4), F.lit("")), F.lit("00"))))
 
 
 def lenient_boolean(c: Column, dtype: DataType | None = None) -> Column:

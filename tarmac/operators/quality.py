@@ -41,15 +41,20 @@ def _as_text(c: Column) -> Column:
     return c.cast("string")
 
 
-def accepted_values_violations(df: DataFrame, accepted: dict[str, Sequence[str]]) -> DataFrame:
-    """(column_name, value, n_records) for every non-NULL value outside its list,
-    compared as exact text; one scan, counted with a partial aggregate."""
+def unaccepted_values(accepted: dict[str, Sequence[str]]) -> Column:
+    """A row's (column_name, value) pairs whose non-NULL value, compared as exact text, is outside its column's list."""
     items = [
         F.when(F.col(c).isNotNull() & ~_as_text(F.col(c)).isin(list(values)),
                F.struct(F.lit(c).alias("column_name"), _as_text(F.col(c)).alias("value")))
         for c, values in accepted.items()
     ]
-    exploded = df.select(F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("v"))
+    return F.filter(F.array(*items), lambda x: x.isNotNull())
+
+
+def accepted_values_violations(df: DataFrame, accepted: dict[str, Sequence[str]]) -> DataFrame:
+    """(column_name, value, n_records) for every non-NULL value outside its list;
+    one scan, counted with a partial aggregate."""
+    exploded = df.select(F.explode(unaccepted_values(accepted)).alias("v"))
     return exploded.groupBy("v.column_name", "v.value").agg(F.count(F.lit(1)).alias("n_records"))
 
 

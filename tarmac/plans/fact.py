@@ -20,7 +20,7 @@ booking is 1 or 0 because the passenger is the booking's customer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.config import DEFAULT_RUN, RunContext
@@ -31,7 +31,8 @@ from tarmac.operators.joins import left_join_spreading_nulls
 from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL, latest_bookings
 from tarmac.plans.staging import STAGED_TABLE_SQL, live, staged
 from tarmac.session import fresh_location
-from tarmac.sources.sinks import publish_view, read_table, write_table
+from tarmac.sources.catalog import publish_table, publish_view
+from tarmac.sources.sinks import read_table, write_table
 
 BUSINESS_COLUMNS = [
     "dw_booking_id", "booking_id", "passenger_id", "ticket_id", "segment_id", "ticket_number", "flight_number",
@@ -153,13 +154,13 @@ def build_fact(inputs: FactInputs, run: RunContext = DEFAULT_RUN) -> DataFrame:
     return stamp_full_build(fact_business_rows(inputs), run)
 
 
+def fact_mart_columns() -> list[Column | str]:
+    """Columns of the mart view over the fact: hashed passenger and route keys prepended, no lookup."""
+    return [surrogate_key("passenger_id").alias("dw_passenger_id"), surrogate_key("departure_city", "arrival_city").alias("dw_route_id"), *FACT_COLUMNS]
+
+
 def fact_mart(fact: DataFrame) -> DataFrame:
-    """Mart view over the fact: hashed passenger and route keys prepended, no lookup."""
-    return fact.select(
-        surrogate_key("passenger_id").alias("dw_passenger_id"),
-        surrogate_key("departure_city", "arrival_city").alias("dw_route_id"),
-        *FACT_COLUMNS,
-    )
+    return fact.select(*fact_mart_columns())
 
 
 # ---- jobs -----------------------------------------------------------------------------
@@ -182,9 +183,12 @@ def curate_ticket_segments(spark: SparkSession, data_dir: str, run: RunContext =
 
 
 def fct_booking(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN, target: str | None = None) -> DataFrame:
-    """Booking fact mart: the view ``fct_booking`` over the stored curated fact,
+    """Booking fact mart: the view ``mart.fct_booking`` over the stored curated fact,
     hashed passenger and route keys first."""
-    return publish_view(fact_mart(curate_ticket_segments(spark, data_dir, run, target)), "fct_booking")
+    path = target or fresh_location(spark, "curation_segment_ticket")
+    fact = curate_ticket_segments(spark, data_dir, run, path)
+    publish_table(spark, "curation.curation_segment_ticket", path, fact.schema)
+    return publish_view(spark, "mart.fct_booking", fact_mart_columns(), "curation.curation_segment_ticket")
 
 
 def itinerary_flatten(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:

@@ -22,7 +22,8 @@ from tarmac.operators import history as hist
 from tarmac.plans.bookings import LATEST_BOOKING_STATE_SQL, latest_bookings
 from tarmac.plans.staging import STAGED_TABLE_SQL, staged
 from tarmac.session import fresh_location
-from tarmac.sources.sinks import publish_view, read_table, write_table
+from tarmac.sources.catalog import publish_table, publish_view
+from tarmac.sources.sinks import read_table, write_table
 
 KEY = "passenger_id"
 # Monthly snapshot schedule used to rebuild history from the change log.
@@ -187,9 +188,11 @@ def passenger_dimension(spark: SparkSession, data_dir: str, run: RunContext = DE
 def dim_passenger(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN, target: str | None = None) -> DataFrame:
     """The passenger dimension written in full as the table ``curation_passenger``
     at ``target`` (default: a new folder under the session's storage root) and
-    exposed unchanged as the view ``dim_passenger``."""
-    stored = _stored(passenger_dimension(spark, data_dir, run), target or fresh_location(spark, "curation_passenger"))
-    return publish_view(stored, "dim_passenger")
+    exposed unchanged as the view ``mart.dim_passenger``."""
+    path = target or fresh_location(spark, "curation_passenger")
+    stored = _stored(passenger_dimension(spark, data_dir, run), path)
+    publish_table(spark, "curation.curation_passenger", path, stored.schema)
+    return publish_view(spark, "mart.dim_passenger", stored.columns, "curation.curation_passenger")
 
 
 def current_passengers(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
@@ -10,6 +12,7 @@ from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.operators import quality
 from tarmac.plans.fact import FactInputs, build_fact
 from tarmac.plans.staging import STAGED_TABLE_SQL, staged
+from tarmac.session import storage_root
 
 NOT_NULL = ["passenger_id", "issue_date", "base_price"]
 RELATIONSHIPS = {"booking_id": "booking", "ticket_id": "ticket", "segment_id": "segment"}
@@ -53,36 +56,40 @@ def _fact(spark: SparkSession, data_dir: str, run: RunContext) -> DataFrame:
     return build_fact(FactInputs.read(spark, data_dir, run), run)
 
 
+def row_rules() -> dict[str, Column]:
+    """Whether a fact row fails each test that one row alone decides."""
+    rules = {f"not_null__{c}": F.col(c).isNull() for c in NOT_NULL}
+    for c, (low, high) in ACCEPTED_RANGES.items():
+        outside = [F.col(c) < low] * (low is not None) + [F.col(c) > high] * (high is not None)
+        rules[f"accepted_range__{c}"] = F.coalesce(reduce(Column.__or__, outside), F.lit(False))
+    return rules
+
+
 def quality_report_of(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
-    """All seventeen tests: row-level rules in one aggregation over the fact,
-    relationships as anti joins on pre-aggregated keys."""
-    measures = []
-    for c in NOT_NULL:
-        measures.append(F.count_if(F.col(c).isNull()).alias(f"not_null__{c}"))
-    for c, values in ACCEPTED_VALUES.items():
-        text = F.col(c).cast("string")
-        measures.append(F.count_distinct(F.when(F.col(c).isNotNull() & ~text.isin(values), text))
-                        .alias(f"accepted_values__{c}"))
-    for c, (lo, hi) in ACCEPTED_RANGES.items():
-        outside = F.lit(False)
-        if lo is not None:
-            outside = outside | (F.col(c) < lo)
-        if hi is not None:
-            outside = outside | (F.col(c) > hi)
-        measures.append(F.count_if(F.col(c).isNotNull() & outside).alias(f"accepted_range__{c}"))
-    row_level = fact.agg(*measures)
-    stacked = row_level.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("test_name"), F.col(m).cast("long").alias("failures")) for m in row_level.columns
-    ])).alias("t")).select("t.*")
-    parts = [stacked]
-    for c, table in RELATIONSHIPS.items():
-        orphans = quality.orphan_values(fact, c, parents[table], c)
-        parts.append(orphans.agg(F.lit(f"relationships__{c}").alias("test_name"),
-                                 F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("failures")))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.withColumn("passed", F.col("failures") == 0)
+    """All seventeen tests, with the fact built once.
+
+    Rules on single rows are counted while the keys and the values outside the accepted lists are stored. These few
+    columns then serve the relationship tests, as anti joins on pre-aggregated keys, and the counts of distinct values.
+    """
+    spark, counts = fact.sparkSession, Observation("row rules")
+    stored = (
+        fact.observe(counts, *(F.count_if(failed).alias(name) for name, failed in row_rules().items()))
+        .select(*RELATIONSHIPS, quality.unaccepted_values(ACCEPTED_VALUES).alias("unaccepted")).checkpoint()
+    )
+    by_row = spark.createDataFrame(sorted(counts.get.items()), "test_name string, failures long")
+    values = stored.select(F.explode("unaccepted").alias("v")).select("v.*").distinct().groupBy("column_name").agg(F.count("*").alias("failures"))
+    by_value = spark.createDataFrame([(c,) for c in ACCEPTED_VALUES], "column_name string").join(values, "column_name", "left").select(
+        F.concat(F.lit("accepted_values__"), "column_name").alias("test_name"), F.coalesce("failures", F.lit(0)).alias("failures"))
+    by_link = _orphans(stored, parents).groupBy("column_name").agg(F.sum("orphan_rows").alias("failures"))
+    by_link = spark.createDataFrame([(c,) for c in RELATIONSHIPS], "column_name string").join(by_link, "column_name", "left").select(
+        F.concat(F.lit("relationships__"), "column_name").alias("test_name"), F.coalesce("failures", F.lit(0)).alias("failures"))
+    return by_row.unionByName(by_value).unionByName(by_link).withColumn("passed", F.col("failures") == 0)
+
+
+def _orphans(keys: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (
+        quality.orphan_values(keys, c, parents[t], c).select(F.lit(c).alias("column_name"), "value", F.col("rows").alias("orphan_rows"))
+        for c, t in RELATIONSHIPS.items()))
 
 
 def _parents(spark: SparkSession, data_dir: str, run: RunContext) -> dict[str, DataFrame]:
@@ -91,6 +98,7 @@ def _parents(spark: SparkSession, data_dir: str, run: RunContext) -> dict[str, D
 
 def quality_report(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """Failures per declared data test of the curated fact."""
+    storage_root(spark)
     return quality_report_of(_fact(spark, data_dir, run), _parents(spark, data_dir, run))
 
 
@@ -101,14 +109,9 @@ def fact_not_null_violations(spark: SparkSession, data_dir: str, run: RunContext
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """Fact key values naming no staged booking, ticket or segment (deleted rows count)."""
-    fact = _fact(spark, data_dir, run)
-    parents = _parents(spark, data_dir, run)
-    parts = [
-        quality.orphan_values(fact, c, parents[t], c).select(
-            F.lit(c).alias("column_name"), F.col("value"), F.col("rows").alias("orphan_rows"))
-        for c, t in RELATIONSHIPS.items()
-    ]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    storage_root(spark)
+    keys = _fact(spark, data_dir, run).select(*RELATIONSHIPS).checkpoint()
+    return _orphans(keys, _parents(spark, data_dir, run))
 
 
 def fact_accepted_values_violations(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
@@ -131,19 +134,17 @@ CONTRACT_SCHEMA = StructType([StructField("rule", StringType()), StructField("co
 
 
 def contract_check_of(spark: SparkSession, fact: DataFrame) -> DataFrame:
-    """Declared types (from the schema), required columns and the unique key,
-    the row counts from one aggregation plus one grouped count."""
+    """Declared types (from the schema), required columns and the unique key, all row counts from one pass over the fact."""
     types = spark.createDataFrame(
         [("type", c, 0, ok) for c, _, ok in quality.type_findings(fact, CONTRACT_TYPES)], CONTRACT_SCHEMA)
-    nulls = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in CONTRACT_REQUIRED])
-    not_null = nulls.select(F.explode(F.array(*[
-        F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"), F.col(c).cast("long").alias("failing_rows"))
-        for c in CONTRACT_REQUIRED])).alias("r")).select("r.*")
-    dup = quality.duplicate_keys(fact, [CONTRACT_UNIQUE]).agg(
-        F.lit("unique").alias("rule"), F.lit(CONTRACT_UNIQUE).alias("column_name"),
-        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("failing_rows"))
-    rows = not_null.unionByName(dup).withColumn("passed", F.col("failing_rows") == 0)
-    return types.unionByName(rows)
+    per_key = fact.groupBy(CONTRACT_UNIQUE).agg(
+        F.count("*").alias("n_rows"), *(F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in CONTRACT_REQUIRED))
+    rule = lambda name, column, failing: F.struct(
+        F.lit(name).alias("rule"), F.lit(column).alias("column_name"), F.coalesce(failing, F.lit(0)).cast("long").alias("failing_rows"))
+    rules = F.array(*(rule("not_null", c, F.sum(f"null_{c}")) for c in CONTRACT_REQUIRED),
+                    rule("unique", CONTRACT_UNIQUE, F.sum(F.when(F.col("n_rows") > 1, F.col("n_rows")))))
+    rows = per_key.agg(rules.alias("rules")).select(F.explode("rules").alias("r")).select("r.*")
+    return types.unionByName(rows.withColumn("passed", F.col("failing_rows") == 0))
 
 
 def fact_contract_check(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:

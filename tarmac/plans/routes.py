@@ -23,7 +23,8 @@ from tarmac.functions import derive
 from tarmac.functions.keys import surrogate_key
 from tarmac.plans.staging import LIVE_SEGMENTS_SQL, live_segments
 from tarmac.session import fresh_location
-from tarmac.sources.sinks import publish_view, read_table, write_table
+from tarmac.sources.catalog import publish_table, publish_view
+from tarmac.sources.sinks import write_table
 
 ROUTE = ["departure_city", "arrival_city"]
 SEASON_COLUMNS = ["winter_flight_count", "spring_flight_count", "summer_flight_count", "autumn_flight_count"]
@@ -131,9 +132,13 @@ def curate_routes(legs: DataFrame, run: RunContext = DEFAULT_RUN) -> DataFrame:
     )
 
 
+def route_mart_columns(curated: list[str]) -> list[Column | str]:
+    """Columns of the mart view over the curated routes: the hashed route key first."""
+    return [surrogate_key("departure_city", "arrival_city").alias("dw_route_id"), *curated]
+
+
 def route_dimension(curated_routes: DataFrame) -> DataFrame:
-    """Mart view: the curated routes with the hashed route key first."""
-    return curated_routes.select(surrogate_key("departure_city", "arrival_city").alias("dw_route_id"), "*")
+    return curated_routes.select(*route_mart_columns(curated_routes.columns))
 
 
 # ---- jobs over the raw segment table ---------------------------------------------
@@ -243,11 +248,12 @@ def curation_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT
 def dim_route(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN, target: str | None = None) -> DataFrame:
     """Route dimension: the curated routes are written in full as the table
     ``curation_route`` at ``target`` (default: a new folder under the session's
-    storage root) and exposed as the view ``dim_route``, hashed route key first."""
+    storage root) and exposed as the view ``mart.dim_route``, hashed route key first."""
     curated = curation_route(spark, data_dir, run)
     path = target or fresh_location(spark, "curation_route")
     write_table(curated, path)
-    return publish_view(route_dimension(read_table(spark, path, curated.schema)), "dim_route")
+    publish_table(spark, "curation.curation_route", path, curated.schema)
+    return publish_view(spark, "mart.dim_route", route_mart_columns(curated.columns), "curation.curation_route")
 
 
 # ---- independent SQL (DuckDB) that tests compare with

@@ -36,14 +36,19 @@ def staged_columns(raw: DataFrame, table: str) -> list[Column]:
     return [PARSERS[t](F.col(r), types.get(r)).alias(s) for r, s, t in RAW_COLUMNS[table]]
 
 
-def stage(raw: DataFrame, table: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
-    """Typed projection of one raw table, change columns kept, load time stamped."""
-    return raw.select(
+def stage_columns(raw: DataFrame, table: str, run: RunContext = DEFAULT_RUN) -> list[Column]:
+    """Typed business columns, change columns and the load time of one raw table."""
+    return [
         *staged_columns(raw, table),
         F.col(DELETED).cast("boolean").alias(DELETED),
         F.col(SYNCED).cast("timestamp_ntz").alias(SYNCED),
-        F.lit(run.run_ts).cast("timestamp_ntz").alias(LOADED),
-    )
+        F.lit(run.run_ts.isoformat(" ")).cast("timestamp_ntz").alias(LOADED),
+    ]
+
+
+def stage(raw: DataFrame, table: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
+    """Typed projection of one raw table, change columns kept, load time stamped."""
+    return raw.select(*stage_columns(raw, table, run))
 
 
 def staged(spark: SparkSession, data_dir: str, table: str, run: RunContext = DEFAULT_RUN) -> DataFrame:

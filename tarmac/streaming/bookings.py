@@ -1,9 +1,8 @@
 """Current booking state maintained from the booking change stream.
 
-Each micro-batch is reduced to the newest row per booking and merged into a
-bucketed state table where the newest row per booking wins (NULL capture time
-counting as the run time; ties by column order). Deleted rows stay in the
-state table as tombstones, so a late live row can never revive a booking whose
+Each micro-batch is reduced to the newest row per booking and appended to a change log, where the newest row per booking wins
+(NULL capture time counting as the run time; ties by column order). Deleted rows stay in the
+log as tombstones, so a late live row can never revive a booking whose
 newer row is a delete; readers see only live rows.
 """
 
@@ -16,32 +15,35 @@ from pyspark.sql.types import StructType
 from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.operators.changes import DELETED, LOADED, latest_per_key
 from tarmac.plans.staging import stage
-from tarmac.streaming.common import BucketedTable, landing_stream, run_available
+from tarmac.streaming.common import ChangeLog, landing_stream, run_available
 
 KEY = "booking_id"
 
 
-def booking_state_table(spark: SparkSession, path: str, staged_schema: StructType, buckets: int = 64) -> BucketedTable:
-    return BucketedTable(spark, path, staged_schema, KEY, buckets)
+def newest_bookings(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows, [KEY])
 
 
-def upsert_batch(batch: DataFrame, table: BucketedTable) -> None:
-    """Merge one micro-batch of staged booking rows; safe to replay."""
-    newest = latest_per_key(batch, [KEY])
-    table.merge(newest, lambda rows: latest_per_key(rows, [KEY]))
+def booking_log(spark: SparkSession, path: str, staged_schema: StructType) -> ChangeLog:
+    return ChangeLog(spark, path, staged_schema, newest_bookings)
+
+
+def upsert_batch(batch: DataFrame, log: ChangeLog) -> None:
+    """Append one micro-batch of staged booking rows; safe to replay."""
+    log.append(newest_bookings(batch))
 
 
 def run_booking_upsert(spark: SparkSession, landing_dir: str, raw_schema: StructType, target: str,
-                       checkpoint: str, run: RunContext = DEFAULT_RUN, buckets: int = 64) -> BucketedTable:
-    """Process all landed booking files into the state table, then stop."""
+                       checkpoint: str, run: RunContext = DEFAULT_RUN) -> ChangeLog:
+    """Process all landed booking files into the log, then stop."""
     staged = stage(landing_stream(spark, landing_dir, raw_schema), "booking", run)
-    table = booking_state_table(spark, target, staged.schema, buckets)
-    writer = (staged.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, table))
+    log = booking_log(spark, target, staged.schema)
+    writer = (staged.writeStream.foreachBatch(lambda df, _epoch: upsert_batch(df, log))
               .option("checkpointLocation", checkpoint))
     run_available(writer)
-    return table
+    return log
 
 
-def current_state(table: BucketedTable) -> DataFrame:
-    """Live bookings of the state table (tombstones hidden), without load time."""
-    return table.read().where(~F.col(DELETED)).drop(LOADED)
+def current_state(log: ChangeLog) -> DataFrame:
+    """Live bookings of the log (tombstones hidden), without load time."""
+    return log.read().where(~F.col(DELETED)).drop(LOADED)

@@ -2,9 +2,8 @@
 
 Only delete flags close a passenger, and every capture time is a change, so a
 late row takes its place in capture order and splits history as if on time.
-The stream keeps a bucketed log of the deciding row per (passenger, capture
-time); each micro-batch merges its rows into the log and recomputes the
-history of the touched buckets from it.
+The stream appends the deciding row per (passenger, capture time) to a change log; the
+versions follow from the log when they are read.
 """
 
 from __future__ import annotations
@@ -17,8 +16,7 @@ from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.operators.changes import DELETED, SYNCED, latest_per_key
 from tarmac.operators.history import history_from_changes
 from tarmac.plans.staging import stage
-from tarmac.streaming.common import BUCKET, BucketedTable, landing_stream, run_available, with_bucket
-from tarmac.sources.sinks import read_table, rewrite_partitions
+from tarmac.streaming.common import ChangeLog, landing_stream, run_available
 
 KEY = "passenger_id"
 
@@ -28,30 +26,26 @@ def _deciding_rows(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, [KEY, SYNCED], order=F.col(SYNCED))
 
 
-class PassengerHistoryStore:
-    def __init__(self, spark: SparkSession, path: str, staged_schema: StructType, buckets: int = 64):
-        self.log = BucketedTable(spark, path + "/log", staged_schema, KEY, buckets)
-        history_schema = history_from_changes(spark.createDataFrame([], staged_schema), KEY).schema
-        self.history = BucketedTable(spark, path + "/history", history_schema, KEY, buckets)
+def passenger_log(spark: SparkSession, path: str, staged_schema: StructType) -> ChangeLog:
+    return ChangeLog(spark, path, staged_schema, _deciding_rows)
 
-    def apply(self, batch: DataFrame) -> None:
-        """Merge one micro-batch; safe to replay."""
-        rows = batch.where(F.col(SYNCED).isNotNull() & F.col(DELETED).isNotNull())
-        self.log.merge(_deciding_rows(rows), _deciding_rows)
-        touched = [r[0] for r in with_bucket(rows, KEY, self.log.buckets).select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        log_rows = read_table(self.log.spark, self.log.path, self.log.schema).where(F.col(BUCKET).isin(touched))
-        versions = with_bucket(history_from_changes(log_rows.drop(BUCKET), KEY), KEY, self.history.buckets)
-        rewrite_partitions(versions.select(*self.history.schema.fieldNames()), self.history.path, BUCKET, touched)
+
+def add_batch(batch: DataFrame, log: ChangeLog) -> None:
+    """Append one micro-batch of staged passenger rows; safe to replay."""
+    log.append(_deciding_rows(batch.where(F.col(SYNCED).isNotNull() & F.col(DELETED).isNotNull())))
+
+
+def streamed_history(log: ChangeLog) -> DataFrame:
+    """All passenger versions that follow from the log."""
+    return history_from_changes(log.read(), KEY)
 
 
 def run_passenger_history(spark: SparkSession, landing_dir: str, raw_schema: StructType, target: str,
-                          checkpoint: str, run: RunContext = DEFAULT_RUN, buckets: int = 64) -> PassengerHistoryStore:
-    """Process all landed passenger files into the history store, then stop."""
+                          checkpoint: str, run: RunContext = DEFAULT_RUN) -> ChangeLog:
+    """Process all landed passenger files into the log, then stop."""
     staged = stage(landing_stream(spark, landing_dir, raw_schema), "passenger", run)
-    store = PassengerHistoryStore(spark, target, staged.schema, buckets)
-    writer = (staged.writeStream.foreachBatch(lambda df, _epoch: store.apply(df))
+    log = passenger_log(spark, target, staged.schema)
+    writer = (staged.writeStream.foreachBatch(lambda df, _epoch: add_batch(df, log))
               .option("checkpointLocation", checkpoint))
     run_available(writer)
-    return store
+    return log

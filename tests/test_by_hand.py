@@ -72,10 +72,12 @@ def test_time_followed_by_a_line_break_is_no_time(spark):
     assert [r[0] for r in rows.collect()] == ["08:05:00", None]
 
 
-@pytest.mark.parametrize("stop", range(4))
-def test_a_stopped_table_swap_is_finished_by_the_next_reader(spark, monkeypatch, stop):
-    path = fresh_location(spark, "swap")
-    sinks.write_table(spark.range(3), path)
+@pytest.mark.parametrize("stop", range(8))
+def test_readers_see_all_of_a_stopped_partition_swap(spark, monkeypatch, stop):
+    """Day 1 gets new rows, day 2 loses its rows, day 3 appears and day 4 stays, wherever the renames stop."""
+    path, schema = fresh_location(spark, "swap"), "id int, day int"
+    before = [(1, 1), (2, 2), (4, 4)]
+    sinks.write_table(spark.createDataFrame(before, schema), path, "day")
     rename, done = sinks._Fs.rename, []
 
     def stopping(self, source, target):
@@ -84,14 +86,33 @@ def test_a_stopped_table_swap_is_finished_by_the_next_reader(spark, monkeypatch,
         done.append(target)
         rename(self, source, target)
 
+    read = lambda: sorted(map(tuple, sinks.read_table(spark, path, spark.createDataFrame([], schema).schema).collect()))
     monkeypatch.setattr(sinks._Fs, "rename", stopping)
-    if stop < 3:
+    swap = lambda rows, days: sinks.rewrite_partitions(spark.createDataFrame(rows, schema), path, "day", days)
+    if stop < 6:
         with pytest.raises(KeyboardInterrupt):
-            sinks.write_table(spark.range(5), path)
+            swap([(10, 1), (30, 3)], [1, 2, 3])
     else:
-        sinks.write_table(spark.range(5), path)
+        swap([(10, 1), (30, 3)], [1, 2, 3])
+    after = [(4, 4), (10, 1), (30, 3)]
+    renamed = len(done)
+    assert read() == (before if stop == 0 else after)
+    assert len(done) == renamed
     monkeypatch.undo()
-    assert sinks.read_table(spark, path).count() == (3 if stop == 0 else 5)
+    swap([(40, 4)], [4])
+    assert read() == ([(1, 1), (2, 2), (40, 4)] if stop == 0 else [(10, 1), (30, 3), (40, 4)])
+
+
+def test_replaced_versions_stay_readable_until_they_expire(spark):
+    path = fresh_location(spark, "versions")
+    sinks.write_table(spark.range(3), path)
+    early = sinks.read_table(spark, path)
+    sinks.write_table(spark.range(5), path)
+    assert (early.count(), sinks.read_table(spark, path).count()) == (3, 5)
+    stranger = f"{path}/v00000001-not-ours"
+    spark.range(1).write.parquet(stranger)
+    assert len(sinks.expire_versions(spark, path)) == 1
+    assert sinks.read_table(spark, path).count() == 5 and spark.read.parquet(stranger).count() == 1
 
 
 def test_unchanged_source_adds_no_passenger_versions(spark):

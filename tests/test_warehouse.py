@@ -8,6 +8,7 @@ from tarmac.sources.raw import RawSchemaError, assert_raw_schema, raw_schema_che
 from tarmac.plans.warehouse import build_warehouse, publish_all
 from tarmac.operators.quality import QualityError
 from tarmac.session import fresh_location
+from tarmac.sources.sinks import read_table
 
 
 def test_publication_is_repeatable(spark, small_dir):
@@ -27,7 +28,7 @@ def test_scheduled_runs_advance_history_and_withhold_marts_on_failed_tests(spark
     assert failed > 0 and set(statuses.values()) == {"skipped"}
     with pytest.raises(QualityError):
         build_warehouse(spark, small_dir, root, RunContext(dt.datetime(2026, 7, 2), "b"))
-    history = spark.read.parquet(f"{root}/snapshot/passenger_history")
+    history = read_table(spark, f"{root}/snapshot/passenger_history")
     assert history.groupBy("passenger_id").agg(F.count_if(F.col("_dbt_valid_to") == F.lit(
         dt.datetime(9999, 12, 31, 23, 59, 59))).alias("open")).where("open > 1").count() == 0
 
