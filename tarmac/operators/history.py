@@ -69,24 +69,29 @@ def snapshot_run(history: DataFrame | None, source: DataFrame, key: str, run_ts:
     run = _ts(run_ts)
     order = F.coalesce(F.col(updated_at), run) if null_updated_as_run else F.col(updated_at)
     rows = source if null_updated_as_run else source.where(F.col(updated_at).isNotNull())
-    newest = latest_per_key(rows, [key], order=order).withColumn("__upd", order)
-    present = newest.where(~F.col(deleted))
 
     if history is None:
-        return _with_meta(present, key, F.col("__upd"), open_end(), columns)
+        newest = latest_per_key(rows, [key], order=order).withColumn("__upd", order)
+        return _with_meta(newest.where(~F.col(deleted)), key, F.col("__upd"), open_end(), columns)
 
     is_open = F.col(VALID_TO) == open_end()
     opened = history.where(is_open)
     closed = history.where(~is_open)
     last_close = closed.groupBy(F.col(key).alias("__k")).agg(F.max(VALID_TO).alias("__last_close"))
 
-    src = newest.select(F.col(key).alias("__k"), F.struct(*columns).alias("__row"), "__upd",
-                        (~F.col(deleted)).alias("__present"))
+    # One ranking finds each key's newest row with and without a capture time; the newest of all is one of these two.
+    is_timed = F.col(updated_at).isNotNull()
+    kinds = latest_per_key(rows.withColumn("__is_timed", is_timed), [key, "__is_timed"], order=order, tie_columns=columns)
+    src = (
+        kinds.groupBy(F.col(key).alias("__k")).agg(
+            F.max(F.struct(order.alias("upd"), F.struct(*columns).alias("row"))).alias("__newest"),
+            F.max(F.when(F.col("__is_timed"), F.struct(*columns))).alias("__timed"))
+        .select("__k", F.col("__newest.row").alias("__row"), F.col("__newest.upd").alias("__upd"),
+                (~F.col(f"__newest.row.{deleted}")).alias("__present"), "__timed")
+    )
     cur = opened.select(F.col(key).alias("__k"), F.struct(*history.columns).alias("__ver"),
                         F.col(UPDATED_AT).alias("__ver_upd"))
-    timed = latest_per_key(source.where(F.col(updated_at).isNotNull()), [key], order=F.col(updated_at)).select(
-        F.col(key).alias("__k"), F.struct(*columns).alias("__timed"))
-    both = cur.join(src, "__k", "full").join(last_close, "__k", "left").join(timed, "__k", "left")
+    both = cur.join(src, "__k", "full").join(last_close, "__k", "left")
     has_open = F.col("__ver").isNotNull()
     timed_upd, untimed = F.col(f"__timed.{updated_at}"), F.col(f"__row.{updated_at}").isNull()
     stale = has_open & untimed & F.col("__row").isNotNull() & (timed_upd.isNull() | (timed_upd <= F.col("__ver_upd")))

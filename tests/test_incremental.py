@@ -3,7 +3,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tarmac.config import RunContext
-from tarmac.operators.merge import append_new_columns, delete_insert
+from tarmac.operators.joins import matching, possible_matches
+from tarmac.operators.merge import append_new_columns, delete_insert, merge_audit
 from tarmac.plans.fact import BUSINESS_COLUMNS, FactInputs, build_fact
 from tarmac.plans.incremental import FACT_INPUTS, FactStore, reconcile, refresh_fact
 from tarmac.plans.staging import staged
@@ -34,3 +35,21 @@ def test_delete_insert_and_new_columns(spark):
     assert merged == [("k1", 9, "x"), ("k1", 9, "x"), ("k2", 3, None), ("k3", 7, "y")]
     widened = append_new_columns(stored, batch)
     assert widened.columns == ["k", "v", "extra"] and widened.where("extra is not null").count() == 0
+
+
+def test_only_stored_rows_of_the_batch_are_shuffled(spark, small_dir):
+    stored = build_fact(FactInputs.read(spark, small_dir, R1), R1).checkpoint()
+    one = stored.where("ticket_id is not null").select("booking_id").limit(1).checkpoint()
+    batch = stored.join(one, "booking_id", "left_semi").drop("_dw_created_at", "_dbt_operation").checkpoint()
+    keys = batch.select("dw_booking_id").distinct()
+    passing = possible_matches(stored, "dw_booking_id", keys)
+    assert passing.count() == stored.join(keys, "dw_booking_id", "left_semi").count() < 0.1 * stored.count()
+    audited = merge_audit(batch, stored, "dw_booking_id", R2.run_ts)
+    assert {tuple(r) for r in audited.select("_dw_created_at", "_dbt_operation").collect()} == {(R1.run_ts, "UPDATE")}
+
+
+def test_matching_keeps_repeats_and_drops_nulls(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), ("b", 3), ("", 4)], "k string, v int")
+    keys = spark.createDataFrame([("a",), ("a",), (None,), ("",)], "id string")
+    assert sorted(map(tuple, matching(rows, "k", keys).collect())) == [("", 4), ("a", 1), ("a", 1)]
+    assert matching(rows, "k", keys.limit(0)).count() == 0
