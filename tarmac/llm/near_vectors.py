@@ -131,7 +131,7 @@ def link_near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         .select("node", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), F.coalesce("component", "node").alias("component"))
     )
     rows = named.select("vec_id", "node").join(described, "node", "left").checkpoint()
-    least = rows.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("least"))
+    least = rows.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("least")).checkpoint()  # so that the join below can be split
     component = F.coalesce("least", "vec_id")
     return rows.join(least, "component", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
