@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import os
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain, pairwise
 
+# Spark runs a task on each core already; more threads only take memory. The library reads this when it first encodes.
+os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 SLICE_TEXTS = 500
 
-#: Words whose ids a task keeps for later texts; beyond them it forgets those that came only once.
+#: Words, and their letters, whose ids a process keeps for later texts; beyond either it forgets words that came only once.
 KNOWN_WORDS = 250_000
+KNOWN_LETTERS = 4_000_000
 
 _MARK = "^"
 
 
+@cache
+def text_encoder(path: str) -> TextEncoder:
+    """This process's encoder for a tokenizer file; later tasks go on with the words that it knows."""
+    return TextEncoder(path)
+
+
 class TextEncoder:
     """Encodes texts without special tokens around them.
 
@@ -32,6 +45,7 @@ class TextEncoder:
             for whole in ("a b", " a  b ", "a\nb\n\n c", "A^ ^b 'S s", "é ́e, 12 3.")) and all(
             self._ids(word + stop) == self._ids(word) + self._ids(stop) for word in ("ab", "é") for stop in ",.")
         self.known: dict[str, int] = {}
+        self.letters = 0
         self.flat, self.ends, self.uses = np.zeros(0, np.uint32), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
     def _ids(self, text: str) -> list[int]:
@@ -39,12 +53,14 @@ class TextEncoder:
 
     def _forget(self) -> None:
         keep = np.flatnonzero(self.uses > 1)
-        if len(keep) > KNOWN_WORDS // 2:
+        words = list(self.known)
+        if len(keep) > KNOWN_WORDS // 2 or sum(len(words[k]) for k in keep.tolist()) > KNOWN_LETTERS // 2:
             keep = keep[:0]
-        words, sizes = list(self.known), np.diff(self.ends)[keep]
+        sizes = np.diff(self.ends)[keep]
         self.flat = self.flat[_ranges(self.ends[keep], sizes)]
         self.ends = np.concatenate([[0], np.cumsum(sizes)])
         self.known = {words[k]: i for i, k in enumerate(keep.tolist())}
+        self.letters = sum(map(len, self.known))
         self.uses = np.ones(len(keep), np.int64)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,7 +74,7 @@ class TextEncoder:
 
     def _from_words(self, texts: list[str]) -> Iterator[np.ndarray]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS or self.letters > KNOWN_LETTERS:
             self._forget()
         self._learn(list({w: None for words in split for w in words if w not in self.known}))
         which = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
@@ -71,7 +87,7 @@ class TextEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Learn new words; those that end in a comma or full stop from the word before it and the stop."""
-        ends_in_stop = [len(w) > 1 and w[-1] in ",." and w[-2].isalpha() for w in words]
+        ends_in_stop = [len(w) > 1 and w[-1] in ",." and _stays_a_letter(w[-2]) for w in words]
         bare = [w[:-1] if stop else w for w, stop in zip(words, ends_in_stop, strict=True)]
         self._encode_words(list(dict.fromkeys(w for w in chain(bare, ",.") if w not in self.known)))
         stopped = [w for w, stop in zip(words, ends_in_stop, strict=True) if stop]
@@ -80,6 +96,7 @@ class TextEncoder:
         self._add(stopped, self.flat[_ranges(self.ends[parts], sizes)], sizes.reshape(-1, 2).sum(axis=1))
 
     def _add(self, words: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.letters += sum(map(len, words))
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
         self.flat = np.concatenate([self.flat, ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
@@ -102,6 +119,12 @@ class TextEncoder:
         self._add([*plain, *marked], np.concatenate(pieces), np.concatenate(lengths))
 
 
+@cache
+def _stays_a_letter(character: str) -> bool:
+    """Whether normalising a character, as tokenizers do first, gives letters only. Some letters turn into one with a mark."""
+    return unicodedata.normalize("NFC", character.lower()).isalpha()
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Places start, start + 1, ... of each range, one range after the other."""
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,6 +24,7 @@ from tarmac.llm.quality import judge_quality
 from tarmac.llm.repeated_lines import remove_repeated_passages
 from tarmac.llm.subwords import learn
 from tarmac.llm.token_files import read_tokens, write_tokens
+from tarmac.llm.tokens import TextEncoder
 from tarmac.llm.toxicity import learn_toxicity, score_toxicity
 from tarmac.llm.url_filters import RULES, judge_pages, page_links
 from tarmac.session import fresh_location
@@ -268,3 +270,12 @@ def test_empty_tables(spark, varied):
     folder = fresh_location(spark, "tokens")
     write_tokens(none, folder, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
     assert read_tokens(spark, folder).count() == 0
+
+
+def test_words_are_encoded_as_in_whole_texts():
+    r, encoder = random.Random(1), TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    odd = "İıßŉǰΐẞſफ़́‍\u0085　한" * 9 + ".,'^ \n\t\r" * 20
+    pool = [*map(chr, range(32, 0x250)), *map(chr, range(0x250, 0xD7FF, 53)), *odd]
+    texts = ["".join(r.choice(pool) for _ in range(r.randrange(14))) for _ in range(20_000)]
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
