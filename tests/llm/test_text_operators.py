@@ -21,7 +21,7 @@ from tarmac.llm.language import identify_language, learn_languages
 from tarmac.llm.mixing import mix_documents, weighted_targets
 from tarmac.llm.near_duplicates import keep_one_of_each, ngram_jaccard_join
 from tarmac.llm.quality import judge_quality
-from tarmac.llm.repeated_lines import remove_repeated_passages
+from tarmac.llm.repeated_lines import remove_repeated_passages, without_lines
 from tarmac.llm.subwords import learn
 from tarmac.llm.token_files import read_tokens, write_tokens
 from tarmac.llm.tokens import TextEncoder
@@ -229,6 +229,39 @@ def test_passages_of_short_lines_go_whole(spark, lines):
     assert got == {i: f"{a}\n{passage}\n\n{b}" if i == 0 else f"{a}\n{b}" for i, (a, b) in enumerate(own)}
 
 
+def test_lines_of_different_passages_stay(spark):
+    """Document 3 has one line of document 1 and one of document 2 in a row, a passage that no other document holds."""
+    r = random.Random(8)
+    one, two, a, b = (" ".join(words(r, n)) for n in (20, 25, 9, 9))
+    docs = spark.createDataFrame([(1, f"{a}\n{one}\n{b}"), (2, f"{b}\n{two}"), (3, f"{one}\n{two}")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_passages(docs).collect()} == dict(map(tuple, docs.collect()))
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    r = random.Random(3)
+    lines = [" ".join(words(r, r.choice([1, 3, 8, 15, 30, 45, 70]))) for _ in range(14)] + ["", "  "]
+    texts = []
+    for _ in range(60):
+        start = r.randrange(10)
+        texts.append("\n".join(r.choices(lines, k=r.randrange(5)) + lines[start : start + r.randrange(6)] + [f"own line {r.random()}"] * r.randrange(2)))
+    texts += [None, "", texts[3], lines[4]]
+    full = [[(k, x) for k, x in enumerate((t or "").split("\n")) if x.strip()] for t in texts]
+    expected = {}
+    for i, own in enumerate(full):
+        gone = set()
+        for a in range(len(own)):
+            for b in range(a, len(own)):
+                run = [x for _, x in own[a : b + 1]]
+                if sum(len(x.split()) for x in run) >= 40 and any(
+                        run == [x for _, x in other[k : k + len(run)]] for other in full[:i] for k in range(len(other))):
+                    gone.update(k for k, _ in own[a : b + 1])
+        expected[i] = without_lines(texts[i], gone) if texts[i] else texts[i]
+    docs = spark.createDataFrame([*enumerate(texts), (3, texts[3])], "doc_id long, text string")
+    got = remove_repeated_passages(docs).collect()
+    assert len(got) == len(texts) + 1 and {x.doc_id: x.text for x in got} == expected
+    assert sum(expected[i] != t for i, t in enumerate(texts)) > 20
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|im_end|>"), (1, 2, "bob", None), (1, 3, "ann", "Bye"), (1, 3, "ann", "Bye"), (2, 0, "system", "x")]
     got = {r.participant: r for r in rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
