@@ -3,31 +3,38 @@
 Of all ways to reach the targets, the mix takes the one that departs least, in relative entropy, from
 one copy of each document. In it a document's rate is exponential in its size, tilted by one multiplier
 for its source and never above the most copies allowed. The multipliers solve the convex dual problem.
+
+Rates become whole copies from the largest documents to the smallest, so that short ones make up for what long ones leave.
+All of this happens on the few distinct sizes of a source; a hash then tells which documents of a size get a copy more.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.scratch import ScratchTables
 
-#: Pseudo-random roundings of the rates that compete to come nearest to a source's target.
-ROUNDINGS = 64
+#: Ways to round a source's rates that compete to come nearest to its target: ROUNDINGS, and more for sources with few distinct
+#: sizes, which are harder to meet, up to so many rows in all.
+ROUNDINGS = 16
+ROUNDED_ROWS = 20_000
+MOST_ROUNDINGS = 2_000
+
+#: Times that what is left of a target is given to the largest documents that fit in it. Each leaves less than a document's size.
+FILLS = 16
 
 #: Share of its target by which a source's expected size may miss it, and rounds of the search at most.
 TOLERANCE = 1e-6
 ROUNDS = 60
 
 
-#: Sources up to which their table is sent to all executors; with more, Spark joins by shuffling.
-FEW_SOURCES = 100_000
+#: Rows up to which a table about sources and sizes is sent to all executors; with more, Spark joins by shuffling.
+FEW_ROWS = 100_000
 
 
-def if_few(sources: DataFrame) -> DataFrame:
-    return F.broadcast(sources) if sources.count() <= FEW_SOURCES else sources
+def if_few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
 
 
 def word_count(text: Column) -> Column:
@@ -106,33 +113,74 @@ def balance(sizes: DataFrame, targets: DataFrame, most: float = 2.0) -> DataFram
     return solved
 
 
+def whole_copies(sizes: DataFrame, solved: DataFrame, most: float = 2.0) -> DataFrame:
+    """Copies that all documents of one source and size get together: (source, size, documents, copies)."""
+    rate = document_rate(F.col("size"), F.col("tilt"), F.col("unit"), most)
+    ways = F.greatest(F.lit(ROUNDINGS), F.least(F.lit(MOST_ROUNDINGS), F.floor(ROUNDED_ROWS / F.col("distinct_sizes")))).cast("int")
+    counts = sizes.groupBy(F.col("source").alias("in")).agg(F.count("*").alias("distinct_sizes"))
+    own = solved.join(counts, F.col("in").eqNullSafe(F.col("source"))).select(F.col("source").alias("of"), "tilt", "unit", "target", ways.alias("ways"))
+    # All roundings but the first begin with a copy less of some sizes, and leave some sizes a copy short of the most.
+    fewer, short = (F.when(F.col("rounding") > 0, F.pmod(F.xxhash64("source", "size", "rounding", F.lit(k)), F.lit(2))).otherwise(0) for k in range(2))
+    rows = (
+        sizes.join(own, F.col("of").eqNullSafe(F.col("source"))).withColumn("rounding", F.explode(F.sequence(F.lit(0), F.col("ways") - 1)))
+        .select("source", "size", "documents", "target", "rounding", F.greatest(F.floor(F.col("documents") * rate) - fewer, F.lit(0)).alias("copies"),
+                (F.floor(F.col("documents") * most) - short).alias("most"))
+    )
+    together = Window.partitionBy("source", "rounding")
+    larger = together.orderBy(F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("target") - F.sum(F.col("size") * F.col("copies")).over(together)
+    for _ in range(FILLS):
+        fits = (F.col("size") > 0) & (F.col("size") <= F.col("left"))
+        before = F.coalesce(F.sum(F.col("size") * F.col("room")).over(larger), F.lit(0))
+        more = F.greatest(F.lit(0), F.least(F.col("room"), F.floor((F.col("left") - F.col("before")) / F.col("size"))))
+        rows = (
+            rows.withColumn("left", left).withColumn("room", F.when(fits, F.greatest(F.lit(0), F.col("most") - F.col("copies"))).otherwise(0))
+            .withColumn("before", before).withColumn("copies", F.col("copies") + F.when(F.col("room") > 0, more).otherwise(0))
+        )
+    rows = rows.withColumn("left", F.abs(left)).select("source", "size", "documents", "copies", "rounding", "left").checkpoint()
+    best = rows.groupBy("source").agg(F.min(F.struct("left", "rounding")).alias("best")).select(F.col("source").alias("of"), "best.rounding")
+    chosen = F.col("of").eqNullSafe(F.col("source")) & (best["rounding"] == rows["rounding"])
+    return rows.join(best, chosen).select("source", "size", "documents", "copies")
+
+
+def _last_with_more(narrow: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add to `plan` the row hash (`last`) up to which documents of a source and size get a copy more than the others; null if none does.
+
+    Documents are ranked by hash, in ranges of hashes, so that no task ranks all documents of a frequent size.
+    """
+    some = plan.where("copies % documents > 0").select(F.col("source").alias("of"), F.col("size").alias("size_of"), (F.col("copies") % F.col("documents")).alias("more"))
+    same = F.col("of").eqNullSafe(F.col("source")) & (F.col("size_of") == F.col("size"))
+    rows = narrow.join(if_few(some), same).select("source", "size", "more", "row", F.shiftright("row", 56).alias("range"))
+    earlier = Window.partitionBy("source", "size").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("source", "size", "more", "range").agg(F.count("*").alias("rows")).withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    # Only the range in which the last such document lies has to be ranked.
+    ranges = ranges.where("before < more and more <= before + rows").select(
+        F.col("source").alias("of"), F.col("size").alias("size_of"), F.col("range").alias("range_of"), (F.col("more") - F.col("before")).alias("place"))
+    ranked = rows.join(ranges, same & (F.col("range") == F.col("range_of"))).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("source", "size").orderBy("row"))).where("rank = place")
+    last = ranked.select(F.col("source").alias("of"), F.col("size").alias("size_of"), F.col("row").alias("last"))
+    return plan.join(last, same, "left").drop("of", "size_of")
+
+
 def with_copies(docs: DataFrame, targets: DataFrame, most: float = 2.0) -> DataFrame:
     """Add to `docs` how many copies of each row the mix takes, and its size, source_size and target.
 
     `docs` has doc_id, text and source, `targets` (source, source_size, target) in words. Columns of the added
-    names are replaced. Sizes are words. Rates become copies by pseudo-random rounding from a hash of
-    doc_id and text. Each source takes the rounding, of ROUNDINGS, that comes nearest to its target, so
-    reruns agree and equal rows fare alike. Null and empty texts have size 0 and are taken once.
+    names are replaced, all others stay. Sizes are words. Which documents of a size get more copies is told by a hash of
+    doc_id and text, so reruns agree and equal rows fare alike. Null and empty texts have size 0 and are taken once at most.
     """
     docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
-    narrow = docs.select("source", "size", F.xxhash64("doc_id", "text").alias("row")).checkpoint()
-    solved = balance(narrow.groupBy("source", "size").agg(F.count("*").alias("documents")).checkpoint(), targets, most)
-    solved = solved.withColumnRenamed("source", "of")
-
-    def copies(row: Column, rounding: Column) -> Column:
-        chance = F.pmod(F.xxhash64(row, rounding), F.lit(1 << 40)) / F.lit(float(1 << 40))
-        return F.floor(document_rate(F.col("size"), F.col("tilt"), F.col("unit"), most) + chance).cast("int")
-
-    same = F.col("of").eqNullSafe(F.col("source"))
-    totals = narrow.join(if_few(solved), same).groupBy("of").agg(
-        F.first("target").alias("wanted"),
-        *(F.sum(F.col("size") * copies(F.col("row"), F.lit(k))).alias(f"total_{k}") for k in range(ROUNDINGS)))
-    nearest = reduce(F.least, [
-        F.struct(F.abs(F.col(f"total_{k}") - F.col("wanted")).alias("miss"), F.lit(k).alias("rounding")) for k in range(ROUNDINGS)])
-    chosen = totals.select(F.col("of").alias("source"), nearest["rounding"].alias("rounding"))
-    plan = solved.join(chosen, same).drop("source").checkpoint()
-    return docs.join(if_few(plan), same).withColumn(
-        "copies", copies(F.xxhash64("doc_id", "text"), F.col("rounding"))).drop("of", "tilt", "unit", "rounding")
+    row = F.xxhash64("doc_id", "text")
+    narrow = docs.select("source", "size", row.alias("row")).checkpoint()
+    sizes = narrow.groupBy("source", "size").agg(F.count("*").alias("documents")).checkpoint()
+    solved = balance(sizes, targets, most)
+    plan = _last_with_more(narrow, whole_copies(sizes, solved, most).checkpoint())
+    plan = plan.join(solved.select(F.col("source").alias("of"), "source_size", "target"), F.col("of").eqNullSafe(F.col("source"))).select(
+        F.struct("source", "size").alias("__of"), F.floor(F.col("copies") / F.col("documents")).cast("int").alias("__each"),
+        F.col("last").alias("__last"), "source_size", "target").checkpoint()
+    more = F.coalesce((row <= F.col("__last")).cast("int"), F.lit(0))
+    same = F.col("__of.source").eqNullSafe(F.col("source")) & (F.col("__of.size") == F.col("size"))
+    return docs.join(if_few(plan), same).withColumn("copies", F.col("__each") + more).drop("__of", "__each", "__last")
 
 
 def source_sizes(docs: DataFrame) -> DataFrame:
