@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.components import connected_components
 from tarmac.llm.hashing import U64, distinct_sets, hashed_words, lookup, mix, shingles
+from tarmac.llm.rows import ROW_KEY, row_key
 from tarmac.llm.signature_tree import SignatureTree, bitmap_bits, possible_pairs, similar
 
 #: Sets that one block of a candidate group compares among each other.
@@ -58,21 +59,17 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     Texts without words are all kept, but of rows with equal doc_id and text only one.
     """
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
     named = _with_components(docs, words, percent)
     first = named.where("component is not null").groupBy("component").agg(F.min(order).alias("first")).select("first.row_key")
-    keep = first.union(named.where("component is null").select("row_key")).distinct().checkpoint()
-    return docs.withColumn("row_key", _row_key()).join(keep, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
-
-
-def _row_key():
-    return F.xxhash64("doc_id", "text")
+    keep = first.union(named.where("component is null").select("row_key")).distinct().toDF("__row").checkpoint()
+    return docs.withColumn("__row", row_key()).join(keep, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def _with_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """(doc_id, row_key, n_shingles, node, component) of each row; the last two are null for empty sets."""
-    rows = docs.select("doc_id", "text", _row_key().alias("row_key"))
-    sets = rows.mapInArrow(_describe(words), "doc_id long, row_key long, n_shingles long, node long").checkpoint()
+    rows = docs.select("doc_id", "text", row_key().alias("row_key"))
+    sets = rows.mapInArrow(_describe(words), f"doc_id long, row_key {ROW_KEY}, n_shingles long, node long").checkpoint()
     candidates = connected_components(_sharing_a_part(rows, words, percent))
     components = connected_components(_links_within(rows, sets, candidates, words, percent))
     return sets.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).checkpoint()
@@ -308,7 +305,7 @@ def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     The bitmap has some 16 bits for each wanted key, up to a fixed size; beyond it more rows pass that a join then drops.
     """
     bits = min(FILTER_BITS, max(15, (16 * wanted.count()).bit_length()))
-    place = F.col("row_key").bitwiseAND(F.lit((1 << bits) - 1))
+    place = F.col("row_key.a").bitwiseAND(F.lit((1 << bits) - 1))
     marks = wanted.groupBy(F.shiftright(place, 15).alias("at")).agg(
         F.bitmap_construct_agg(place.bitwiseAND(F.lit((1 << 15) - 1))).alias("marks")).toArrow()
     table = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
@@ -318,7 +315,7 @@ def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def choose(batches):
         for batch in batches:
-            at = batch.column("row_key").to_numpy() & ((1 << bits) - 1)
+            at = batch.column("row_key").field("a").to_numpy() & ((1 << bits) - 1)
             yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
 
     return rows.mapInArrow(choose, rows.schema)

@@ -312,3 +312,32 @@ def test_words_are_encoded_as_in_whole_texts():
     texts = ["".join(r.choice(pool) for _ in range(r.randrange(14))) for _ in range(20_000)]
     for text, ids in zip(texts, encoder.encode(pa.array(texts)), strict=True):
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
+INTERNAL_NAMES = ("unit of row_key row node component candidate block head left room before more last range rounding place keeper final "
+                  "hash digest line words chunks first best tilt turn weight level full low high __rn copy lang_known url").split()
+
+
+def test_extra_columns_come_back_unchanged(spark, varied):
+    docs = varied.select("doc_id", "text", "lang", "source")
+    docs = docs.withColumns({name: F.concat(F.lit(name + " "), F.coalesce(F.col("doc_id"), F.lit(-1))) for name in INTERNAL_NAMES})
+    benchmark = spark.createDataFrame([("q", "some words of a benchmark item that no document has in it")], "item_id string, text string")
+    whole = {"mix": mix_documents(docs), "passages": remove_repeated_passages(docs), "quality": judge_quality(docs), "benchmark": find_passages(docs, benchmark),
+             "language": identify_language(docs, learn_languages(docs)), "toxicity": score_toxicity(docs, None)}
+    for name, result in {**whole, "near duplicates": keep_one_of_each(docs)}.items():
+        for row in result.select("doc_id", *INTERNAL_NAMES).collect():
+            assert all(row[c] == f"{c} {-1 if row.doc_id is None else row.doc_id}" for c in INTERNAL_NAMES), name
+    assert {name: result.count() for name, result in whole.items()} == dict.fromkeys(whole, docs.count())
+
+
+def test_very_long_texts(spark):
+    r = random.Random(6)
+    long = [" ".join(words(r, 200_000)) for _ in range(2)]
+    docs = spark.createDataFrame([(1, long[0], "en", "a"), (2, long[0] + " end", "en", "a"), (3, long[1].replace(" ", "\n"), "en", "b"), (4, "x" * 3_000_000, "en", "b")],
+                                 "doc_id long, text string, lang string, source string")
+    assert {r.doc_id: r.component_id for r in ngram_jaccard_join(docs).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+    found = find_passages(docs, spark.createDataFrame([("q", " ".join(long[0].split()[150_000:150_012]))], "item_id string, text string"))
+    assert {r.doc_id: r.n_hit for r in found.select("doc_id", "n_hit").collect()} == {1: 12, 2: 12, 3: 0, 4: 0}
+    assert {r.doc_id: r.n_words for r in judge_quality(docs.where("doc_id = 4")).collect()} == {4: 1}
+    assert remove_repeated_passages(docs).where("n_removed_lines > 0").count() == 0
+    assert {r["size"] for r in mix_documents(docs).collect()} == {200_000, 200_001, 1}
