@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.changes import DELETED, SYNCED
@@ -63,6 +65,39 @@ def source_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+#: Days that a day's volume is compared with, and deviations from their mean that make it an anomaly.
+TRAILING_DAYS, MOST_DEVIATIONS = 14, 3
+
+
+def volume_anomalies(captured: DataFrame) -> DataFrame:
+    """Rows per table and day, silent days included, against the two weeks before.
+
+    `captured` has table_name and capture_date, a row for each captured row. Only the counts of each day,
+    a row per table and day, are compared.
+    """
+    counts = captured.where(F.col("capture_date").isNotNull()).groupBy("table_name", "capture_date").agg(F.count("*").alias("rows"))
+    calendar = counts.groupBy("table_name").agg(F.explode(F.sequence(F.min("capture_date"), F.max("capture_date"))).alias("capture_date"))
+    daily = calendar.join(counts, ["table_name", "capture_date"], "left").select("table_name", "capture_date", F.coalesce("rows", F.lit(0)).alias("row_count"))
+    days = Window.partitionBy("table_name").orderBy("capture_date")
+    before = days.rowsBetween(-TRAILING_DAYS, -1)
+    # Sums of counts and of their squares are exact, and so is the comparison at the very edge of an anomaly.
+    count, days_before = F.col("row_count").cast("decimal(12,0)"), F.lit(TRAILING_DAYS)
+    sums = daily.withColumns({"__full": F.row_number().over(days) > TRAILING_DAYS, "__sum": F.sum(count).over(before), "__squares": F.sum(count * count).over(before)})
+    spread = (days_before * F.col("__squares") - F.col("__sum") * F.col("__sum")).cast("decimal(38,0)")
+    off = (days_before * count - F.col("__sum")).cast("decimal(17,0)")
+    in_full = lambda value: F.when(F.col("__full"), value)
+    return sums.select(
+        "table_name", "capture_date", "row_count", in_full(F.col("__sum").cast("double") / TRAILING_DAYS).alias("expected_rows"),
+        in_full(F.sqrt(spread.cast("double") / (TRAILING_DAYS * (TRAILING_DAYS - 1)))).alias("deviation"),
+        in_full((TRAILING_DAYS - 1) * (off * off) > MOST_DEVIATIONS**2 * TRAILING_DAYS * spread).alias("is_anomaly"))
+
+
+def source_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capture volume of the six feeds per day, with days that deviate strongly from the two weeks before."""
+    return volume_anomalies(reduce(DataFrame.unionByName, (
+        read_raw(spark, data_dir, t).select(F.lit(t).alias("table_name"), F.to_date(SYNCED).alias("capture_date")) for t in RAW_TABLES)))
+
+
 # ---- independent SQL (DuckDB) that tests compare with -----------------------------------
 
 SOURCE_FRESHNESS_PROFILE_SQL = " UNION ALL ".join(
@@ -76,3 +111,10 @@ SOURCE_ORPHAN_REFERENCES_SQL = " UNION ALL ".join(
     f"SELECT '{c}.{col}->{p}.{k}' AS link, count(*) AS orphan_rows, count(DISTINCT {col}) AS orphan_values "
     f"FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {k} FROM {p} WHERE {k} IS NOT NULL)"
     for c, col, p, k in RAW_LINKS)
+
+SOURCE_VOLUME_ANOMALIES_SQL = (
+    "WITH r AS (" + " UNION ALL ".join(f"SELECT '{t}' AS t, CAST(_fivetran_synced AS DATE) AS d FROM {t} WHERE _fivetran_synced IS NOT NULL" for t in RAW_TABLES)
+    + "), c AS (SELECT t, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM r GROUP BY t), "
+    "n AS (SELECT c.t, c.d, (SELECT count(*) FROM r WHERE r.t = c.t AND r.d = c.d) AS n FROM c), "
+    "s AS (SELECT a.t, a.d, a.n, avg(b.n) AS m, stddev_samp(b.n) AS v, count(b.n) AS k FROM n a LEFT JOIN n b ON a.t = b.t AND b.d BETWEEN a.d - 14 AND a.d - 1 GROUP BY ALL) "
+    "SELECT t, d, n, CASE WHEN k = 14 THEN m END, CASE WHEN k = 14 THEN v END, CASE WHEN k = 14 THEN abs(n - m) > 3 * v END FROM s")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tarmac.plans import bookings, fact, passengers, profiling, quality, routes, staging
+from tarmac.plans import bookings, fact, journeys, passengers, profiling, quality, reports, revenue, routes, staging
 from tests.conftest import assert_same_rows, duck_rows
 
 P = passengers.PASSENGER_SQL
@@ -28,6 +28,15 @@ CASES = {
                                            fact.CONFIRMED_BOOKING_PASSENGER_COUNTS_SQL),
     "source_freshness_profile": (profiling.source_freshness_profile, profiling.SOURCE_FRESHNESS_PROFILE_SQL),
     "source_orphan_references": (profiling.source_orphan_references, profiling.SOURCE_ORPHAN_REFERENCES_SQL),
+    "source_volume_anomalies": (profiling.source_volume_anomalies, profiling.SOURCE_VOLUME_ANOMALIES_SQL),
+    "ticket_segment_fact": (revenue.ticket_segment_fact, revenue.TICKET_SEGMENT_FACT_SQL),
+    "route_revenue": (revenue.route_revenue, revenue.ROUTE_REVENUE_SQL),
+    "booking_status_transitions": (reports.booking_status_transitions, reports.BOOKING_STATUS_TRANSITIONS_SQL),
+    "month_end_booking_position": (reports.month_end_booking_position, reports.MONTH_END_BOOKING_POSITION_SQL),
+    "passenger_cohort_retention": (reports.passenger_cohort_retention, reports.PASSENGER_COHORT_RETENTION_SQL),
+    "booking_ticket_reconciliation": (reports.booking_ticket_reconciliation, reports.BOOKING_TICKET_RECONCILIATION_SQL),
+    "traveller_trip_metrics": (journeys.traveller_trip_metrics, journeys.TRAVELLER_TRIP_METRICS_SQL),
+    "broken_connections": (journeys.broken_connections, journeys.BROKEN_CONNECTIONS_SQL),
     "passenger_snapshot": (passengers.passenger_snapshot, P["passenger_snapshot"]),
     "passenger_history_replay": (passengers.passenger_history_replay, P["passenger_history_replay"]),
     "passenger_version_metrics": (passengers.passenger_version_metrics, P["passenger_version_metrics"]),
