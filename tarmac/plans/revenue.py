@@ -6,6 +6,8 @@ ticket once.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,10 +27,9 @@ def share(amount: Column, place: Column, parts: Column) -> Column:
     What an equal split leaves over goes to the first rows, a thousandth each, so the shares add up to the amount,
     also to a negative one.
     """
-    units = (amount * 1000).cast("decimal(21,0)").cast("long")
+    units = (amount * 1000).cast("decimal(18,0)").cast("long")
     left_over = F.when(place <= F.abs(units % parts), F.signum(units.cast("double"))).otherwise(0).cast("long")
-    whole = ((units - units % parts) / parts).cast("decimal(21,0)")
-    return ((whole + left_over) / F.lit(1000).cast("decimal(4,0)")).cast("decimal(18,3)")
+    return ((F.call_function("div", units, parts) + left_over).cast("decimal(18,0)") * F.lit(Decimal("0.001"))).cast("decimal(18,3)")
 
 
 def allocate(rows: DataFrame, amounts: list[str], key: str, order: str) -> DataFrame:
