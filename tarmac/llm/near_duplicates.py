@@ -33,6 +33,9 @@ CLASS_RATIO = 1.6
 COMMON = 25
 MOST_COMMON = 2_000_000
 
+#: Texts whose signatures are packed together.
+SIGNED_AT_ONCE = 2500
+
 #: Most bits (a power of two) of the filter that spares texts without a candidate the way to a join.
 FILTER_BITS = 28
 
@@ -188,7 +191,8 @@ def _sharing_a_part(rows: DataFrame, words: int, percent: int) -> DataFrame:
     buckets = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sign(batches):
-        for batch in batches:
+        # A text has hundreds of signatures, so few texts are held at a time.
+        for batch in (b.slice(first, SIGNED_AT_ONCE) for b in batches for first in range(0, b.num_rows, SIGNED_AT_ONCE)):
             signatures, nodes = [np.zeros(0, U64)], [np.zeros(0, U64)]
             for _, _, hashes, offsets in _text_sets(batch.column("text"), words):
                 found, owners = part_signatures(hashes, offsets, percent, common.value)
