@@ -200,9 +200,16 @@ def itinerary_flatten(spark: SparkSession, data_dir: str, run: RunContext = DEFA
 
 def booking_ticket_segment_counts(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """The fact's window counts per booking and ticket."""
-    rows = flatten_itinerary(FactInputs.read(spark, data_dir, run))
-    return rows.select("booking_id", "ticket_id", "pax_per_booking", "tickets_per_booking",
-                       "segments_per_ticket").dropDuplicates(["booking_id", "ticket_id"])
+    inputs = FactInputs.read(spark, data_dir, run)
+    per_ticket = inputs.ticket_segments.groupBy("ticket_id").agg(F.count_distinct("segment_id").alias("segments_per_ticket"))
+    tickets = inputs.tickets.select("booking_id", F.col("ticket_id").alias("tk_ticket_id")).distinct().join(
+        per_ticket, F.col("tk_ticket_id") == F.col("ticket_id"), "left")
+    # Only tickets with legs are named; the others of a booking are one row.
+    pairs = tickets.groupBy("booking_id", "ticket_id").agg(F.max("segments_per_ticket").alias("segments_per_ticket"))
+    per_booking = pairs.groupBy("booking_id").agg(F.count("ticket_id").alias("tickets_per_booking"))
+    rows = inputs.bookings.select("booking_id", "passenger_id").join(per_booking, "booking_id", "left").join(pairs, "booking_id", "left")
+    return rows.select("booking_id", "ticket_id", F.when(F.col("passenger_id").isNotNull(), 1).otherwise(0).cast("long").alias("pax_per_booking"),
+                       F.coalesce("tickets_per_booking", F.lit(0)).alias("tickets_per_booking"), F.coalesce("segments_per_ticket", F.lit(0)).alias("segments_per_ticket"))
 
 
 def booking_lead_time_bands(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:

@@ -250,8 +250,8 @@ def passenger_metrics_as_of(spark: SparkSession, data_dir: str, as_of: dt.dateti
 def booking_passenger_version_join(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN) -> DataFrame:
     """Each latest booking with the passenger version valid at its creation.
 
-    The join is on passenger plus validity; a passenger with very many bookings
-    is split across tasks by salting (its few versions are copied per salt).
+    The join is on passenger plus validity; adaptive execution splits a passenger with very many bookings
+    over several tasks.
     """
     bookings = _bookings(spark, data_dir, run).select("booking_id", KEY, "created_at")
     versions = passenger_history(spark, data_dir, run).select(

@@ -15,6 +15,8 @@ Leg statistics (mean duration, first and last date) ride along as partial sums.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from tarmac.sources.sinks import write_table
 ROUTE = ["departure_city", "arrival_city"]
 SEASON_COLUMNS = ["winter_flight_count", "spring_flight_count", "summer_flight_count", "autumn_flight_count"]
 KIND_SEGMENT, KIND_BOOKING, KIND_AIRLINE, KIND_FLIGHT = 0, 1, 2, 3
+COUNTED = {KIND_SEGMENT: "segment_id", KIND_BOOKING: "booking_id", KIND_AIRLINE: "airline", KIND_FLIGHT: "flight_number"}
 
 
 def _season_bit(date: Column) -> Column:
@@ -44,17 +47,15 @@ def route_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in ROUTE]
 
 
-def route_measures(legs: DataFrame) -> DataFrame:
+def route_measures(legs: DataFrame, kinds: Sequence[int] = tuple(COUNTED)) -> DataFrame:
     """Per route: distinct segment, booking, airline and flight-number counts,
-    distinct segments per season, mean duration and first and last departure."""
-    tagged = F.array(
-        F.struct(F.lit(KIND_SEGMENT).alias("kind"), F.col("segment_id").alias("value")),
-        F.struct(F.lit(KIND_BOOKING).alias("kind"), F.col("booking_id").alias("value")),
-        F.struct(F.lit(KIND_AIRLINE).alias("kind"), F.col("airline").alias("value")),
-        F.struct(F.lit(KIND_FLIGHT).alias("kind"), F.col("flight_number").alias("value")),
-    )
-    # Segment entries are kept even with a NULL id so that every leg feeds the statistics.
-    kept = F.filter(tagged, lambda t: (t["kind"] == KIND_SEGMENT) | t["value"].isNotNull())
+    distinct segments per season, mean duration and first and last departure.
+
+    Only the ``kinds`` of value asked for are shuffled; counts of others are 0, and the statistics need segments.
+    """
+    tagged = F.array(*(F.struct(F.lit(k).alias("kind"), F.col(COUNTED[k]).alias("value")) for k in kinds))
+    # Entries of the first kind are kept even with a NULL value, so that every leg feeds the statistics and every route is there.
+    kept = F.filter(tagged, lambda t: (t["kind"] == kinds[0]) | t["value"].isNotNull())
     exploded = legs.select(
         *ROUTE,
         F.explode(kept).alias("t"),
@@ -80,7 +81,7 @@ def route_measures(legs: DataFrame) -> DataFrame:
     return per_value.groupBy(*ROUTE).agg(
         F.count_if(segment).alias("segment_count"),
         *seasons,
-        F.count_if(kind == KIND_BOOKING).alias("total_booking_count"),
+        F.count_if((kind == KIND_BOOKING) & F.col("value").isNotNull()).alias("total_booking_count"),
         F.count_if(kind == KIND_AIRLINE).alias("airline_count"),
         F.count_if(kind == KIND_FLIGHT).alias("flight_number_count"),
         F.when(duration_n > 0, F.sum("duration_sum").cast("double") / duration_n).alias("avg_duration_minutes"),
@@ -166,24 +167,25 @@ def route_traffic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct live legs per route departing in each northern season."""
-    return route_measures(live_segments(spark, data_dir)).select(*ROUTE, *SEASON_COLUMNS)
+    return route_measures(live_segments(spark, data_dir), [KIND_SEGMENT]).select(*ROUTE, *SEASON_COLUMNS)
 
 
 def route_service_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean scheduled duration and first and last departure date per route."""
-    return route_measures(live_segments(spark, data_dir)).select(
-        *ROUTE, "avg_duration_minutes", "first_service_date", "last_service_date")
+    return live_segments(spark, data_dir).groupBy(*ROUTE).agg(
+        F.avg("duration_minutes").alias("avg_duration_minutes"), F.min("departure_date").alias("first_service_date"),
+        F.max("departure_date").alias("last_service_date"))
 
 
 def route_haul_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, medium or long haul from the mean scheduled duration."""
-    m = route_measures(live_segments(spark, data_dir))
+    m = route_service_stats(spark, data_dir)
     return m.select(*ROUTE, "avg_duration_minutes", derive.haul_category("avg_duration_minutes").alias("distance_category"))
 
 
 def route_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the busiest season holds over 40% of a route's legs, and which."""
-    m = route_measures(live_segments(spark, data_dir))
+    m = route_measures(live_segments(spark, data_dir), [KIND_SEGMENT])
     seasons = [F.col(c) for c in SEASON_COLUMNS]
     return m.select(*ROUTE, derive.is_seasonal(seasons, F.col("segment_count")).alias("is_seasonal_route"),
                     derive.peak_season(seasons).alias("peak_season"))
@@ -191,13 +193,13 @@ def route_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routes numbered by distinct bookings, most popular first."""
-    m = route_measures(live_segments(spark, data_dir)).select(*ROUTE, "total_booking_count")
+    m = route_measures(live_segments(spark, data_dir), [KIND_BOOKING]).select(*ROUTE, "total_booking_count")
     return with_popularity_rank(m)
 
 
 def top_routes_by_bookings(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` most-booked routes (a top-k report: Spark keeps only k rows per task)."""
-    m = route_measures(live_segments(spark, data_dir)).select(*ROUTE, "total_booking_count")
+    m = route_measures(live_segments(spark, data_dir), [KIND_BOOKING]).select(*ROUTE, "total_booking_count")
     best = m.orderBy(F.col("total_booking_count").desc(), *route_order()).limit(top)
     w = Window.orderBy(F.col("total_booking_count").desc(), *route_order())
     return best.select(
