@@ -10,9 +10,12 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.operators import quality
-from tarmac.plans.fact import FactInputs, build_fact
+from tarmac.operators.joins import left_join_spreading_nulls
+from tarmac.plans.fact import FactInputs, build_fact, fact_mart_columns
 from tarmac.plans.staging import STAGED_TABLE_SQL, staged
-from tarmac.session import storage_root
+from tarmac.session import fresh_location, storage_root
+from tarmac.sources.catalog import publish_table, publish_view
+from tarmac.sources.sinks import read_table, write_table
 
 NOT_NULL = ["passenger_id", "issue_date", "base_price"]
 RELATIONSHIPS = {"booking_id": "booking", "ticket_id": "ticket", "segment_id": "segment"}
@@ -92,6 +95,22 @@ def _orphans(keys: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
         for c, t in RELATIONSHIPS.items()))
 
 
+def with_failed_tests(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Add to each fact row the names of the tests it breaks (failed_tests, in order) and whether it breaks none (is_published).
+
+    The fact is read once per relationship and once for the result, so it should be stored.
+    """
+    rules, rows = row_rules(), fact
+    for c, values in ACCEPTED_VALUES.items():
+        rules[f"accepted_values__{c}"] = F.coalesce(~F.col(c).cast("string").isin(values), F.lit(False))
+    for c, table in RELATIONSHIPS.items():
+        orphans = quality.orphan_values(fact, c, parents[table], c).select(F.col("value").alias(f"__orphan_{c}"))
+        rows = left_join_spreading_nulls(rows, orphans, c, f"__orphan_{c}", spread="booking_id")
+        rules[f"relationships__{c}"] = F.col(f"__orphan_{c}").isNotNull()
+    broken = F.filter(F.array(*(F.when(rules[name], F.lit(name)) for name in sorted(rules))), lambda name: name.isNotNull())
+    return rows.select(*fact.columns, broken.alias("failed_tests")).withColumn("is_published", F.size("failed_tests") == 0)
+
+
 def _parents(spark: SparkSession, data_dir: str, run: RunContext) -> dict[str, DataFrame]:
     return {t: staged(spark, data_dir, t, run) for t in set(RELATIONSHIPS.values())}
 
@@ -129,6 +148,24 @@ def fact_key_duplicates(spark: SparkSession, data_dir: str, run: RunContext = DE
     return quality.duplicate_keys(_fact(spark, data_dir, run), ["dw_booking_id"])
 
 
+def fact_quarantine_release(spark: SparkSession, data_dir: str, run: RunContext = DEFAULT_RUN, root: str | None = None) -> DataFrame:
+    """Give consumers the fact without its faulty rows, and hold those back with the reasons.
+
+    The tested fact is stored under ``root`` with the passing rows apart from the others. The view ``mart.fct_booking_released`` has the
+    former in the columns of the fact mart, ``quarantine.fct_booking`` the latter. Returns the verdict on each row.
+    """
+    root = root or fresh_location(spark, "released-fact")
+    built = _fact(spark, data_dir, run)
+    write_table(built, f"{root}/built")
+    fact = read_table(spark, f"{root}/built", built.schema)
+    tested = with_failed_tests(fact, _parents(spark, data_dir, run))
+    write_table(tested, f"{root}/tested", "is_published")
+    publish_table(spark, "curation.tested_fact", f"{root}/tested", tested.schema)
+    publish_view(spark, "mart.fct_booking_released", fact_mart_columns(), "curation.tested_fact WHERE is_published")
+    publish_view(spark, "quarantine.fct_booking", [*fact.columns, "failed_tests"], "curation.tested_fact WHERE NOT is_published")
+    return read_table(spark, f"{root}/tested", tested.schema).select("dw_booking_id", "booking_id", "ticket_id", "segment_id", "failed_tests", "is_published")
+
+
 CONTRACT_SCHEMA = StructType([StructField("rule", StringType()), StructField("column_name", StringType()),
                               StructField("failing_rows", LongType()), StructField("passed", BooleanType())])
 

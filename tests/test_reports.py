@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.plans import quality
 from tarmac.plans.current import tickets_of_bookings
+from tarmac.plans.fact import curated_fact
 from tarmac.plans.journeys import journeys_of
 from tarmac.plans.profiling import volume_anomalies
 from tarmac.plans.revenue import AMOUNTS, route_revenue, share
@@ -77,3 +78,14 @@ def test_quality_tests_build_the_fact_once(spark, small_dir):
     assert scans(quality.fact_contract_check(spark, small_dir)) == 1
     for stored in (quality.quality_report(spark, small_dir), quality.fact_orphan_keys(spark, small_dir)):
         assert scans(stored) == 0 and "Expand" not in plan_text(stored)
+
+
+def test_faulty_fact_rows_are_held_back_with_reasons(spark, data_root):
+    verdicts = quality.fact_quarantine_release(spark, f"{data_root}/odd").cache()
+    named = dict(verdicts.select(F.explode("failed_tests").alias("t")).groupBy("t").count().collect())
+    for r in quality.quality_report(spark, f"{data_root}/odd").collect():
+        if not r.test_name.startswith("accepted_values"):
+            assert named.get(r.test_name, 0) == r.failures
+    released, held = spark.table("mart.fct_booking_released"), spark.table("quarantine.fct_booking")
+    assert released.count() == verdicts.where("is_published").count() > 0 and held.where("size(failed_tests) = 0").count() == 0
+    assert released.count() + held.count() == verdicts.count() == curated_fact(spark, f"{data_root}/odd").count()
