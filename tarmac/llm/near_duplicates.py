@@ -2,7 +2,8 @@
 
 1. Each text becomes the set of its distinct n-gram hashes. Equal sets are one *node* from then on.
 2. Similar sets differ in few hashes. Cut into more parts than that, by hash value, they agree in a
-   whole part. Sets that share a part form candidate groups, joined through connected components.
+   whole part, and mostly in several. Sets that share as many parts as similar ones must form candidate
+   groups, joined through connected components.
 3. Signature trees find the similar pairs of each group, and an exact comparison confirms them. Groups
    are dealt out in blocks; what may link across blocks is compared in a second round.
 """
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from tarmac.llm.components import connected_components
 from tarmac.llm.hashing import U64, distinct_sets, hashed_words, lookup, mix, shingles
 from tarmac.llm.rows import ROW_KEY, row_key
+from tarmac.llm.scratch import ScratchTables
 from tarmac.llm.signature_tree import SignatureTree, bitmap_bits, possible_pairs, similar
+from tarmac.operators.joins import with_possible_match
 
 #: Sets that one block of a candidate group compares among each other.
 BLOCK = 1024
@@ -33,6 +36,9 @@ CLASS_RATIO = 1.6
 COMMON = 25
 MOST_COMMON = 2_000_000
 
+#: Most sets with the same part that are paired with each other.
+PAIRED = 16
+
 #: Texts whose signatures are packed together.
 SIGNED_AT_ONCE = 2500
 
@@ -65,8 +71,15 @@ def keep_one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
     named = _with_components(docs, words, percent)
     first = named.where("component is not null").groupBy("component").agg(F.min(order).alias("first")).select("first.row_key")
-    keep = first.union(named.where("component is null").select("row_key")).distinct().toDF("__row").checkpoint()
-    return docs.withColumn("__row", row_key()).join(keep, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
+    keep = first.union(named.where("component is null").select("row_key")).distinct().toDF("__name").checkpoint()
+    # Most rows stay and come once. Only the others, and the few that a filter can't tell from them, are sent to a join.
+    doubtful = (
+        named.groupBy(F.col("row_key").alias("__name")).count()
+        .join(keep.withColumn("kept", F.lit(True)), "__name", "left").where("kept is null or count > 1").select("__name").checkpoint()
+    )
+    rows = with_possible_match(docs.withColumn("__name", row_key()), "__name", doubtful, "__maybe")
+    checked = rows.where("__maybe").join(keep, "__name", "left_semi").dropDuplicates(["__name"])
+    return rows.where("not __maybe").union(checked.select(*(F.col(f"`{c}`") for c in rows.columns))).drop("__name", "__maybe")
 
 
 def _with_components(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -143,8 +156,10 @@ def _common_ngrams(rows: DataFrame, words: int) -> np.ndarray:
 
 
 def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int, common: np.ndarray = np.zeros(0, U64)
-                    ) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of the parts of each set, with the set's number. Similar sets that aren't equal share one at least.
+                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of the parts of each set, with the set's number and its spare parts.
+
+    Similar sets that aren't equal share one signature at least, and as many as either set has spare parts.
 
     A set signs the parts of its own size class, and of the next if a similar set can be in it. It leaves out parts
     of `common` hashes alone, and empty ones, unless they are so many that a similar set might agree in no others.
@@ -156,7 +171,7 @@ def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int, commo
     content = mix(hashes + U64(1))
     telling = ~lookup(common, hashes)[1]
     place = lambda classes, parts: mix((classes.astype(U64) << U64(44)) + parts.astype(U64))
-    signatures, owners = [], []
+    signatures, owners, spares = [], [], []
     for step in (0, 1):
         at = np.minimum(own + step, len(classes) - 1)
         signs = (sizes > 0) & (differ[at] > 0) & ((step == 0) | (100 * sizes >= percent * low[at]))
@@ -167,22 +182,29 @@ def part_signatures(hashes: np.ndarray, offsets: np.ndarray, percent: int, commo
         part = ((hashes[members] >> U64(32)) * parts[at][owner].astype(U64)) >> U64(32)
         starts = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])]))
         part, owner, tells = part[starts], owner[starts], np.logical_or.reduceat(telling[members], starts)
-        few = np.bincount(owner[tells], minlength=len(sizes)) <= differ[at]
+        spare = np.clip(np.bincount(owner[tells], minlength=len(sizes)) - differ[at], 0, 255)
+        few = spare == 0
         signed = tells | few[owner]
         signatures.append(mix(np.add.reduceat(content[members], starts) + place(at[owner], part))[signed])
         owners.append(owner[signed])
+        spares.append(spare[owner[signed]])
         bare = np.bincount(owner, minlength=len(sizes)) <= differ[at]
         for i in np.flatnonzero(signs & bare):
             empty = np.setdiff1d(np.arange(parts[at[i]], dtype=U64), part[owner == i])
             signatures.append(mix(place(np.full(len(empty), at[i]), empty)))
             owners.append(np.full(len(empty), i))
+            spares.append(np.zeros(len(empty), np.int64))
     if not signatures:
-        return np.zeros(0, U64), np.zeros(0, np.int64)
-    return np.concatenate(signatures), np.concatenate(owners)
+        return np.zeros(0, U64), np.zeros(0, np.int64), np.zeros(0, np.uint8)
+    return np.concatenate(signatures), np.concatenate(owners), np.concatenate(spares).astype(np.uint8)
 
 
 def _sharing_a_part(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges between sets that share a part: each set with the least node that has the same part.
+    """Edges between sets that share as many parts as similar sets do.
+
+    Sets with a part that few have are paired, and their common parts counted. A frequent part is not: each of its sets has
+    one spare part less. Only sets that have none left are linked by frequent parts, each with the least such node.
+    So texts that have a passage in common, but little else, don't chain up to ever larger groups.
 
     Signatures travel in packed bundles, one for each bucket and batch. A frequent part fills no bucket:
     every set has many parts, and they fall into as many buckets.
@@ -193,37 +215,64 @@ def _sharing_a_part(rows: DataFrame, words: int, percent: int) -> DataFrame:
     def sign(batches):
         # A text has hundreds of signatures, so few texts are held at a time.
         for batch in (b.slice(first, SIGNED_AT_ONCE) for b in batches for first in range(0, b.num_rows, SIGNED_AT_ONCE)):
-            signatures, nodes = [np.zeros(0, U64)], [np.zeros(0, U64)]
+            signatures, nodes, spares = [np.zeros(0, U64)], [np.zeros(0, U64)], [np.zeros(0, np.uint8)]
             for _, _, hashes, offsets in _text_sets(batch.column("text"), words):
-                found, owners = part_signatures(hashes, offsets, percent, common.value)
+                found, owners, spare = part_signatures(hashes, offsets, percent, common.value)
                 signatures.append(found)
                 nodes.append(_nodes(hashes, offsets)[owners])
-            signature, node = np.concatenate(signatures), np.concatenate(nodes)
+                spares.append(spare)
+            signature, node, spare = np.concatenate(signatures), np.concatenate(nodes), np.concatenate(spares)
             bucket = (signature >> U64(32)) % U64(buckets)
             order = np.argsort(bucket, kind="stable")
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=U64))
             full = np.flatnonzero(np.diff(ends))
             pack = lambda values: pa.array([values[order[ends[k] : ends[k + 1]]].tobytes() for k in full], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(full, pa.int32()), pack(signature), pack(node)], ["bucket", "signatures", "nodes"])
+                [pa.array(full, pa.int32()), pack(signature), pack(node), pack(spare)], ["bucket", "signatures", "nodes", "spares"])
 
     def meet(batches):
         for _, bundle in grouped(batches, 1):
-            signature, node = (np.frombuffer(b"".join(bundle.column(k).to_pylist()), U64) for k in (1, 2))
+            signature, node, spare = (np.frombuffer(b"".join(bundle.column(k).to_pylist()), t) for k, t in ((1, U64), (2, U64), (3, np.uint8)))
             order = np.lexsort((node, signature))
-            signature, node = signature[order], node[order]
+            signature, node, spare = signature[order], node[order], spare[order]
+            new = np.concatenate([[True], (signature[1:] != signature[:-1]) | (node[1:] != node[:-1])])
+            signature, node, spare = signature[new], node[new].view(np.int64), spare[new]
             starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
-            first = np.repeat(node[starts], np.diff(np.append(starts, len(node))))
-            edges = np.unique(np.stack([first, node], axis=1)[first != node], axis=0).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
-
-    return (
+            sizes = np.diff(np.append(starts, len(node)))
+            frequent = np.repeat(sizes > PAIRED, sizes)
+            many = np.flatnonzero(frequent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(node[many]), pa.nulls(len(many), pa.int64()), pa.array(signature[many].view(np.int64)),
+                 pa.array(spare[many], pa.int32()), pa.nulls(len(many), pa.int32())], names)
+            for apart in range(1, min(PAIRED, len(node))):
+                at = np.flatnonzero((signature[apart:] == signature[:-apart]) & ~frequent[apart:])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(node[at]), pa.array(node[at + apart]), pa.nulls(len(at), pa.int64()),
+                     pa.array(spare[at], pa.int32()), pa.array(spare[at + apart], pa.int32())], names)
+
+    names = ["a", "b", "frequent", "a_spare", "b_spare"]
+    scratch = ScratchTables(rows.sparkSession, "parts")
+    met = scratch.keep(
         rows.select("text")
-        .mapInArrow(sign, "bucket int, signatures binary, nodes binary")
+        .mapInArrow(sign, "bucket int, signatures binary, nodes binary, spares binary")
         .repartition("bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(meet, "a long, b long")
+        .mapInArrow(meet, "a long, b long, frequent long, a_spare int, b_spare int")
+        .groupBy("a", "b", "frequent")
+        .agg(F.count("*").alias("shared"), F.max("a_spare").alias("a_spare"), F.max("b_spare").alias("b_spare"))
+    )
+    frequent = met.where("frequent is not null").select("frequent", "a", "a_spare")
+    lost = scratch.keep(frequent.groupBy("a").agg(F.count("*").alias("lost")))
+    pairs = (
+        met.where("b is not null")
+        .join(lost.withColumnRenamed("lost", "a_lost"), "a", "left").join(lost.toDF("b", "b_lost"), "b", "left")
+        .where("shared >= a_spare - coalesce(a_lost, 0) and shared >= b_spare - coalesce(b_lost, 0)")
     )
+    poor = frequent.join(lost, "a").where("a_spare <= lost").select("frequent", "a")
+    first = poor.groupBy("frequent").agg(F.min("a").alias("b"))
+    edges = pairs.select("a", "b").union(poor.join(first, "frequent").where("a <> b").select("a", "b").distinct()).checkpoint()
+    scratch.remove()
+    return edges
 
 
 def grouped(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, pa.Table]]:

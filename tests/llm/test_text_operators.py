@@ -94,6 +94,21 @@ def test_half_similar_sets_of_unlike_sizes_are_linked(spark):
     assert sorted(map(tuple, ngram_jaccard_join(docs, 1, 50).collect())) == brute_components(rows, 1, 50)
 
 
+@pytest.mark.parametrize("paired", [2, 4])
+def test_frequent_parts_lose_no_link(varied, monkeypatch, paired):
+    monkeypatch.setattr(near_duplicates, "PAIRED", paired)
+    rows = [tuple(r) for r in varied.select("doc_id", "text").collect()]
+    got = sorted((tuple(r) for r in ngram_jaccard_join(varied, 3, 80).collect()), key=str)
+    assert got == brute_components(rows, 3, 80)
+
+
+def test_texts_that_share_a_passage_with_the_next_are_no_candidates(spark):
+    passages = [" ".join(f"p{i}w{k}" for k in range(50)) for i in range(41)]
+    chain = [f"{passages[i]} {' '.join(f'd{i}w{k}' for k in range(100))} {passages[i + 1]}" for i in range(40)]
+    rows = spark.createDataFrame([(t,) for t in [*chain, chain[0] + " more"]], "text string")
+    assert near_duplicates._sharing_a_part(rows, 5, 80).count() == 1
+
+
 def test_one_of_each_component_stays(varied):
     rows = [tuple(r) for r in varied.select("doc_id", "text").collect()]
     components = brute_components(rows, 5, 80)
