@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tarmac.config import RunContext
-from tarmac.operators.joins import matching, possible_matches
+from tarmac.operators.joins import matching, not_matching, possible_matches
 from tarmac.operators.merge import append_new_columns, delete_insert, merge_audit
 from tarmac.plans.fact import BUSINESS_COLUMNS, FactInputs, build_fact
 from tarmac.plans.incremental import FACT_INPUTS, FactStore, reconcile, refresh_fact
@@ -53,3 +53,11 @@ def test_matching_keeps_repeats_and_drops_nulls(spark):
     keys = spark.createDataFrame([("a",), ("a",), (None,), ("",)], "id string")
     assert sorted(map(tuple, matching(rows, "k", keys).collect())) == [("", 4), ("a", 1), ("a", 1)]
     assert matching(rows, "k", keys.limit(0)).count() == 0
+
+
+def test_rows_without_a_key_stay_unshuffled_and_whole(spark):
+    rows = spark.createDataFrame([(i % 50 if i % 7 else None, i) for i in range(300)], "k int, n int")
+    keys = spark.createDataFrame([(3,), (9,), (None,), (77,)], "key int").checkpoint()
+    expected = rows.join(keys.toDF("k"), "k", "left_anti").select("k", "n")
+    got = not_matching(rows, "k", keys)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
