@@ -61,3 +61,12 @@ def test_rows_without_a_key_stay_unshuffled_and_whole(spark):
     expected = rows.join(keys.toDF("k"), "k", "left_anti").select("k", "n")
     got = not_matching(rows, "k", keys)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_reconciliation_shuffles_once_and_tells_where_values_are_missing(spark):
+    schema = "dw_booking_id string, booking_id string, x string, y string"
+    stored = spark.createDataFrame([("d", "b", "v", None), ("d", "b", "same", "same"), ("e", None, None, None), ("e", None, None, None)], schema)
+    full = spark.createDataFrame([("d", "b", None, "v"), ("d", "b", "same", "same"), ("e", None, None, None)], schema)
+    found = reconcile(stored, full, stored.columns)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, found.collect())) == [("d", "b", "full", 1), ("d", "b", "incremental", 1), ("e", None, "incremental", 1)]
