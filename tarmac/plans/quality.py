@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 
 from tarmac.config import DEFAULT_RUN, RunContext
 from tarmac.operators import quality
-from tarmac.operators.joins import left_join_spreading_nulls
+from tarmac.operators.joins import left_join_spreading_nulls, with_possible_match
 from tarmac.plans.fact import FactInputs, build_fact, fact_mart_columns
 from tarmac.plans.staging import STAGED_TABLE_SQL, staged
 from tarmac.session import fresh_location, storage_root
@@ -98,15 +98,22 @@ def _orphans(keys: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
 def with_failed_tests(fact: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """Add to each fact row the names of the tests it breaks (failed_tests, in order) and whether it breaks none (is_published).
 
-    The fact is read once per relationship and once for the result, so it should be stored.
+    The fact is read once per relationship and twice for the result, so it should be stored. Only rows that may have a key without
+    a parent are joined with those keys.
     """
     rules, rows = row_rules(), fact
     for c, values in ACCEPTED_VALUES.items():
         rules[f"accepted_values__{c}"] = F.coalesce(~F.col(c).cast("string").isin(values), F.lit(False))
+    orphans: dict[str, DataFrame] = {}
     for c, table in RELATIONSHIPS.items():
-        orphans = quality.orphan_values(fact, c, parents[table], c).select(F.col("value").alias(f"__orphan_{c}"))
-        rows = left_join_spreading_nulls(rows, orphans, c, f"__orphan_{c}", spread="booking_id")
+        orphans[c] = quality.orphan_values(fact, c, parents[table], c).select(F.col("value").alias(f"__orphan_{c}")).checkpoint()
+        rows = with_possible_match(rows, c, orphans[c], f"__maybe_{c}")
         rules[f"relationships__{c}"] = F.col(f"__orphan_{c}").isNotNull()
+    doubtful = reduce(Column.__or__, (F.col(f"__maybe_{c}") for c in orphans))
+    sound, rows = rows.where(~doubtful), rows.where(doubtful)
+    for c, values in orphans.items():
+        rows = left_join_spreading_nulls(rows, values, c, f"__orphan_{c}", spread="booking_id")
+    rows = rows.unionByName(sound, allowMissingColumns=True)
     broken = F.filter(F.array(*(F.when(rules[name], F.lit(name)) for name in sorted(rules))), lambda name: name.isNotNull())
     return rows.select(*fact.columns, broken.alias("failed_tests")).withColumn("is_published", F.size("failed_tests") == 0)
 
