@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.ans import Coder, scaled_frequencies
-from tarmac.llm.tokens import text_encoder
-from tarmac.session import fresh_location
+from tarmac.llm.tokens import SLICE_BYTES, text_encoder
+from tarmac.session import fresh_location, python_batches
 
 BLOCK = 1 << 20
 
@@ -41,26 +42,29 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end_id: int) -> N
     def encode(batches):
         encoder = text_encoder(tokenizer)
         for batch in batches:
+            ids = encoder.encode(batch.column("text"))
             for first in range(0, batch.num_rows, 500):
                 some = batch.slice(first, 500)
-                ids = [np.append(i, np.uint32(end_id)) for i in encoder.encode(some.column("text"))]
-                small = [i.astype("<u2") if i.max() < 1 << 16 else i.astype("<u4") for i in ids]
+                own = [np.append(i, np.uint32(end_id)) for i in islice(ids, some.num_rows)]
+                small = [i.astype("<u2") if i.max() < 1 << 16 else i.astype("<u4") for i in own]
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("doc_id"), some.column("tie"), pa.array([len(i) for i in ids], pa.int32()),
+                    [some.column("doc_id"), some.column("tie"), pa.array([len(i) for i in own], pa.int32()),
                      pa.array([i.tobytes() for i in small], pa.binary())], ["doc_id", "tie", "n_tokens", "ids"])
 
-    encoded = docs.select("doc_id", F.xxhash64("text").alias("tie"), "text").mapInArrow(
-        encode, "doc_id long, tie long, n_tokens int, ids binary").checkpoint()
-    frequencies = _count(encoded)
-    frequencies.write.parquet(f"{folder}/frequencies")
-    shared = encoded.sparkSession.sparkContext.broadcast(_table(frequencies))
-    (
-        encoded.repartitionByRange(F.col("doc_id").asc_nulls_first())
-        .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "tie")
-        .mapInArrow(_pack(shared), "part int, block int, doc_ids array<long>, lengths array<int>, ids_crc32 long, n_tokens long, payload binary")
-        .write.parquet(f"{folder}/blocks")
-    )
-    _block_starts(encoded.sparkSession.read.parquet(f"{folder}/blocks")).write.parquet(f"{folder}/starts")
+    spark = docs.sparkSession
+    with python_batches(spark, SLICE_BYTES):
+        encoded = docs.select("doc_id", F.xxhash64("text").alias("tie"), "text").mapInArrow(
+            encode, "doc_id long, tie long, n_tokens int, ids binary").checkpoint()
+        frequencies = _count(encoded)
+        frequencies.write.parquet(f"{folder}/frequencies")
+        shared = spark.sparkContext.broadcast(_table(frequencies))
+        (
+            encoded.repartitionByRange(F.col("doc_id").asc_nulls_first())
+            .sortWithinPartitions(F.col("doc_id").asc_nulls_first(), "tie")
+            .mapInArrow(_pack(shared), "part int, block int, doc_ids array<long>, lengths array<int>, ids_crc32 long, n_tokens long, payload binary")
+            .write.parquet(f"{folder}/blocks")
+        )
+    _block_starts(spark.read.parquet(f"{folder}/blocks")).write.parquet(f"{folder}/starts")
 
 
 def _ids(packed: bytes, count: int) -> np.ndarray:

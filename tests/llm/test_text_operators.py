@@ -27,7 +27,7 @@ from tarmac.llm.token_files import read_tokens, write_tokens
 from tarmac.llm.tokens import TextEncoder
 from tarmac.llm.toxicity import learn_toxicity, score_toxicity
 from tarmac.llm.url_filters import RULES, judge_pages, page_links
-from tarmac.session import fresh_location
+from tarmac.session import configure, fresh_location
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, component string"
 VOCABULARY = [a + b for a in "ba ce di fo gu".split() for b in "lan mer nos pit rux".split()]
@@ -329,6 +329,28 @@ def test_words_are_encoded_as_in_whole_texts():
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_words_of_letters_are_encoded_once_in_any_case_and_with_any_stop():
+    encoder, seen = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    tokenizer = encoder.tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            seen.extend(word for text in texts for word in text.split())
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer, text = Watched(), "The river, the River. THE RIVER the école École,"
+    assert [i.tolist() for i in encoder.encode(pa.array([text, None, text]))] == [
+        tokenizer.encode(t, add_special_tokens=False).ids for t in (text, "", text)]
+    assert sorted(w for w in seen if w.isalpha()) == ["river", "the", "école"]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    configure(spark)
+    docs = spark.range(0, 300, 1, 1).select(F.repeat(F.lit("word "), F.lit(20_000) + F.col("id").cast("int")).alias("text"))
+    sizes = docs.mapInArrow(lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert sum(r.size for r in sizes) > 30_000_000 and max(r.size for r in sizes) < 5_000_000
+
+
 INTERNAL_NAMES = ("unit of row_key row node component candidate block head left room before more last range rounding place keeper final "
                   "hash digest line words chunks first best tilt turn weight level full low high __rn copy lang_known url").split()
 
