@@ -4,6 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tarmac.functions import parsing
+from tarmac.sources.catalog import sql_text
 
 
 def one_column(spark, values, dtype="string"):
@@ -40,3 +41,13 @@ def test_times_of_day(spark):
     df = one_column(spark, ["08:05", "8:05", "08:05:09", "23:59:59", "25:00", "24:61", "7:5", "noon", "", None, "12:60"])
     got = [r[0] for r in df.select(parsing.lenient_time_of_day(F.col("v"))).collect()]
     assert got == ["08:05:00", "08:05:00", "08:05:09", "23:59:59"] + [None] * 7
+
+
+def test_times_of_day_are_matched_against_one_pattern(spark):
+    df = one_column(spark, ["8:05:09", "0:00", "10:00"])
+    times = df.select(parsing.lenient_time_of_day(F.col("v")).alias("t"))
+    assert [r.t for r in times.collect()] == ["08:05:09", "00:00:00", "10:00:00"]
+    # Views keep expressions as SQL text, so it has to parse back.
+    assert df.selectExpr(sql_text(parsing.lenient_time_of_day(F.col("v")))).exceptAll(times).isEmpty()
+    plan = times._jdf.queryExecution().analyzed().toString()
+    assert plan.lower().count("rlike") == 1 and "regexp" not in plan
