@@ -102,7 +102,7 @@ def raw_path(data_dir: str, table: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one raw table as landed (Parquet)."""
-    configure(spark)
+    configure(spark, wide_tables=True)
     return spark.read.parquet(raw_path(data_dir, table))
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.config import RunContext
-from tarmac.sources.raw import RawSchemaError, assert_raw_schema, raw_schema_check
+from tarmac.sources.raw import RawSchemaError, assert_raw_schema, raw_schema_check, read_raw
 from tarmac.plans.warehouse import build_warehouse, publish_all
 from tarmac.operators.quality import QualityError
 from tarmac.session import fresh_location
@@ -45,3 +45,9 @@ def test_raw_schema_check_stops_before_staging(spark, small_dir, tmp_path):
     assert failing == {("segment", "departure_date"), ("segment", "_fivetran_deleted")}
     with pytest.raises(RawSchemaError):
         assert_raw_schema(spark, bad)
+
+
+def test_raw_tables_set_up_the_session_for_wide_tables(spark, small_dir):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    read_raw(spark, small_dir, "booking")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) == 8000
